@@ -1,0 +1,35 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="viewcast-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once, for several later uses or to cut a growing lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint rows and evaluate aggregates over them in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return checkpointed(rows.observe(observation, *named)), observation.get
