@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from viewcast.columns import COUNTERS, UNKNOWN
 from viewcast.functions.dates import day_of, month_of
 from viewcast.operators.joins import join_lookup
-from viewcast.operators.sketches import QUANTILE_ACCURACY
 from viewcast.operators.statistics import correlations, profile_columns
 from viewcast.sources.checkpoints import checkpointed
 
@@ -44,6 +43,7 @@ ALERTS = {
 }
 
 _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
+_QUANTILE_DIGITS = 3
 _FREQUENT_VALUES = 10
 
 
@@ -89,11 +89,12 @@ def as_markdown(report: DataFrame) -> str:
 
 
 def _overview(sightings: DataFrame) -> DataFrame:
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*sightings.columns)), 256))
+    # Two independent hashes stand in for the row. They skip nulls, so the pattern is hashed too.
+    digest = [F.xxhash64(F.lit(seed), _absent(sightings), *sightings.columns) for seed in (1, 2)]
     n_rows, n_distinct = F.sum("count"), F.count("*")
     return _findings(
         "overview",
-        sightings.groupBy(digest)
+        sightings.groupBy(*digest)
         .count()
         .agg(
             F.lit("sightings").alias("subject"),
@@ -118,22 +119,28 @@ def _columns(sightings: DataFrame, n_rows: int) -> DataFrame:
 
 
 def _distributions(sightings: DataFrame) -> DataFrame:
-    quantiles = F.percentile_approx("x", list(_QUANTILES.values()), QUANTILE_ACCURACY)
-    return _findings(
-        "distributions",
-        sightings.select(_per_subject(_measures(), "x", "double"))
-        .dropna()
+    """Exact moments, and quantiles of the values cut to their leading digits."""
+    x = F.col("x")
+    values = sightings.select(_per_subject(_measures(), "x", "double")).dropna()
+    moments = values.groupBy("subject").agg(
+        F.avg(x).alias("mean"),
+        F.stddev_pop(x).alias("deviation"),
+        F.skewness(x).alias("skewness"),
+        F.avg((x == 0).cast("int")).alias("zero_share"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+    )
+    # Cutting leaves a few thousand different values at most, however many rows there are.
+    unit = F.pow(10.0, F.floor(F.log10(F.abs(x))) - (_QUANTILE_DIGITS - 1))
+    cut = F.when(F.abs(x) < 10**_QUANTILE_DIGITS, x).otherwise(F.floor(x / unit) * unit)
+    estimates = F.percentile("cut", list(_QUANTILES.values()), F.col("count"))
+    quantiles = (
+        values.groupBy("subject", cut.alias("cut"))
+        .count()
         .groupBy("subject")
-        .agg(
-            F.avg("x").alias("mean"),
-            F.stddev_pop("x").alias("deviation"),
-            F.skewness("x").alias("skewness"),
-            F.avg((F.col("x") == 0).cast("int")).alias("zero_share"),
-            F.min("x").alias("min"),
-            *[quantiles[slot].alias(name) for slot, name in enumerate(_QUANTILES)],
-            F.max("x").alias("max"),
-        ),
+        .agg(*[estimates[slot].alias(name) for slot, name in enumerate(_QUANTILES)])
     )
+    return _findings("distributions", moments.join(quantiles, "subject"))
 
 
 def _frequent_values(sightings: DataFrame, n_rows: int) -> DataFrame:
@@ -190,7 +197,7 @@ def _correlations(sightings: DataFrame) -> DataFrame:
 
 
 def _missing_patterns(sightings: DataFrame, n_rows: int) -> DataFrame:
-    absent = F.concat_ws(", ", *[F.when(F.isnull(name), name) for name in sightings.columns])
+    absent = _absent(sightings)
     pattern = F.when(absent == "", "(none)").otherwise(absent).alias("subject")
     return _findings(
         "missing_patterns",
@@ -224,6 +231,11 @@ def _measures() -> dict[str, Column]:
     }
 
 
+def _absent(sightings: DataFrame) -> Column:
+    """The names of a row's null columns."""
+    return F.concat_ws(", ", *[F.when(F.isnull(name), name) for name in sightings.columns])
+
+
 def _order_of_magnitude(number: Column) -> Column:
     exponent = F.lpad((F.length(number.cast("string")) - 1).cast("string"), 2, "0")
     return (

@@ -23,6 +23,9 @@ def side_by_side(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan before costly work per row, but only if it would leave cores idle."""
+    """Repartition a small scan before costly work per row; leave a large one as it is.
+
+    The few splits of a small scan are uneven, since a row group cannot be divided.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan

@@ -12,6 +12,10 @@ SESSION_CONFIG = {
     # Intermediate results are checkpointed: compress them, and let Spark drop the unused ones.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs run many short queries of similar shape: compile each once, and build it cheaply.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

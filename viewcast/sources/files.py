@@ -10,28 +10,35 @@ from pyspark.sql import functions as F
 from viewcast.functions import csv_text
 from viewcast.operators.cleaning import SIGHTING_COLUMNS, name_categories
 from viewcast.operators.deliveries import REQUIRED_HEADERS, VALUE_READERS, category_items
+from viewcast.parallel import spread
+from viewcast.sources.checkpoints import checkpointed
 from viewcast.sources.tables import SCHEMAS, read_parquet, require_columns, require_path
 
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
 
 
 def read_facts(spark: SparkSession, sightings_path: str, categories_path: str) -> DataFrame:
-    """Sightings with their category titles, from CSV or Parquet and from JSON or Parquet.
+    """Sightings from CSV or Parquet, with their category titles.
 
-    A missing file or column fails here, before any job has started on the data.
+    A missing file or column fails here, before any work on the sightings.
     """
+    categories = read_categories(spark, categories_path)
     if _has_extension(sightings_path, "csv"):
-        sightings = read_sightings_csv(spark, sightings_path)
+        # The jobs pass over the facts several times; the text is parsed only once.
+        sightings = checkpointed(spread(read_sightings_csv(spark, sightings_path)))
     else:
         schema = {name: SCHEMAS["trending_videos"][name] for name in SIGHTING_COLUMNS}
         sightings = read_parquet(spark, sightings_path, schema)
-    if _has_extension(categories_path, "json"):
-        categories = read_categories_json(spark, categories_path)
-    else:
-        categories = read_parquet(spark, categories_path, SCHEMAS["video_categories"])
     return name_categories(sightings, categories)
 
 
+def read_categories(spark: SparkSession, path: str) -> DataFrame:
+    """Category ids and titles from a JSON document or from Parquet."""
+    if _has_extension(path, "json"):
+        return read_categories_json(spark, path)
+    return read_parquet(spark, path, SCHEMAS["video_categories"])
+
+
 def read_sightings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed sightings from CSV files with one header. An unreadable value fails the job.
 

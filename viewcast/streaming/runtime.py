@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from viewcast.sources.tables import SCHEMAS, ddl, read_table
+from viewcast.sources.tables import read_table
 from viewcast.sources.workspace import CommitLog, Workspace
 
 # The arguments of ``DataStreamWriter.trigger``. The default works off the backlog and stops.
@@ -29,21 +30,28 @@ _STATE_ON_DISK = {
 }
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, read with the fixed schema of an input table."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def watch(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, read with a fixed schema."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file that is a week older than the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
 def replay(
-    workspace: Workspace, data_dir: str, table: str, batches: int = REPLAY_BATCHES
+    workspace: Workspace,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
     A table of enough files is read in place; a smaller one is first cut into files, once.
     """
     spark, folder = workspace.spark, f"{data_dir}/{table}.parquet"
-    rows = read_table(spark, data_dir, table)
+    rows = read_table(spark, data_dir, table).select(*columns)
     if len(rows.inputFiles()) < max(batches, 2):
         log = workspace.log(f"replay/{table}")
         if log.is_empty():
@@ -51,7 +59,7 @@ def replay(
                 rows_per_file = math.ceil(rows.count() / batches)
                 rows.write.option("maxRecordsPerFile", rows_per_file).parquet(commit.path("rows"))
         folder, rows = log.commits()[0].path("rows"), log.read_latest("rows")
-    return watch(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return watch(spark, folder, rows.schema, math.ceil(len(rows.inputFiles()) / batches))
 
 
 def start(
