@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewcast.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
+from viewcast.small_tables import small_table
 from viewcast.sources.tables import SCHEMAS, ddl
+from viewcast.sources.workspace import Workspace
 
 # Makes small tables take the paths of large ones: no broadcasts, salted keys, many slices.
 AS_IF_LARGE = {
@@ -41,6 +48,58 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def running(calls: dict[Hashable, Callable[[], object]]) -> Iterator[dict[Hashable, Future]]:
+    """Start slow, independent calls side by side; each test then waits for the one it is about."""
+    with ThreadPoolExecutor(4) as pool:
+        try:
+            yield {key: pool.submit(call) for key, call in calls.items()}
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_before_writing(table: str, occurrence: int = 1) -> Iterator[None]:
+    """Make a job fail at the moment when it is about to write a table of this name."""
+    write, seen = Workspace.write, []
+
+    def write_or_stop(workspace: Workspace, name: str, *args: object) -> DataFrame:
+        seen.append(name)
+        if name == table and seen.count(table) == occurrence:
+            raise Stopped(f"stopped before {table}")
+        return write(workspace, name, *args)
+
+    with patch.object(Workspace, "write", write_or_stop):
+        with pytest.raises(Exception, match=f"stopped before {table}"):
+            yield
+
+
+def table_of(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows with the schema of an input table. Columns that a row leaves out are null."""
+    schema = SCHEMAS[table]
+    return small_table(spark, [[row.get(name) for name in schema] for row in rows], ddl(schema))
+
+
+def facts_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Facts from tuples of channel, ISO time, category, likes, comments and views."""
+    schema = (
+        "channel_title string, trending_date timestamp_ntz, category string,"
+        " likes bigint, comment_count bigint, view_count bigint"
+    )
+    timed = [(name, time and datetime.fromisoformat(time), *rest) for name, time, *rest in rows]
+    return small_table(spark, timed, schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """Write rows with the schema of an input table. Columns that a row leaves out are null."""
     schema = to_arrow_schema(StructType.fromDDL(ddl(SCHEMAS[table])))
@@ -101,9 +160,7 @@ def _flat(row: Sequence) -> tuple:
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in the others rarely changes the order."""
     exact = [str(value) for value in row if not isinstance(value, (int, float))]
-    numbers = [
-        -math.inf if math.isnan(value) else value for value in row if isinstance(value, (int, float))
-    ]
+    numbers = [-math.inf if math.isnan(x) else x for x in row if isinstance(x, (int, float))]
     return exact, [round(float(f"{value:.12g}"), 6) for value in numbers], numbers
 
 

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per production job, one for streams and one for named queries."""
+"""The command line: a subcommand per production job, one for streams and one for queries."""
 
 from __future__ import annotations
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed_with
 from viewcast.columns import TOTALS
 from viewcast.operators.cleaning import distinct_usable
 from viewcast.operators.incremental import revised_totals, unseen_rows
 from viewcast.operators.rolling import DAY
-from viewcast.sources.checkpoints import checkpointed_with
 from viewcast.sources.keyed_table import KeyedTable
 from viewcast.sources.workspace import Workspace
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.columns import OK
 from viewcast.operators.deliveries import (
     accepted_records,
@@ -16,7 +17,6 @@ from viewcast.operators.deliveries import (
 )
 from viewcast.operators.joins import join_lookup
 from viewcast.parallel import spread
-from viewcast.sources.checkpoints import checkpointed
 from viewcast.sources.workspace import Workspace
 
 

@@ -13,10 +13,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.columns import LABEL
 from viewcast.operators.encoding import collect_categories
-from viewcast.sources.checkpoints import checkpointed
-from viewcast.sources.workspace import small_table
+from viewcast.small_tables import small_table
 
 _SCHEMA = "entity string, name string, n_rows bigint, log_views double"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewcast.columns import LABEL
 from viewcast.functions.names import column_named
 from viewcast.models.matrix import feature_vector
-from viewcast.sources.workspace import small_table
+from viewcast.small_tables import small_table
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.columns import LABEL
 from viewcast.functions.names import column_named
-from viewcast.sources.checkpoints import checkpointed
 
 # A fit runs hundreds of short stages. Smaller tasks than this cost more to launch than to run,
 # and larger ones no longer fit into an executor's cache.

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from viewcast.models.boosting import BoostedModel
 from viewcast.models.ensemble import Node, TreeEnsemble
 from viewcast.models.matrix import FeatureMatrix
+from viewcast.small_tables import small_table
 from viewcast.sources.tables import SCHEMAS, ddl
-from viewcast.sources.workspace import Workspace, small_table
+from viewcast.sources.workspace import Workspace
 
 PRODUCTION = "production"
 ARCHIVED = "archived"
@@ -57,7 +58,7 @@ def load_production(versions: DataFrame) -> ModelVersion:
 
 
 class ModelRegistry:
-    """A workspace's model versions. A promotion is one commit, so it happens fully or not at all."""
+    """A workspace's model versions. A promotion is one commit, so it cannot half happen."""
 
     def __init__(self, workspace: Workspace) -> None:
         self._log = workspace.log("registry")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.columns import ENTITIES, ENTITY_KEYS, TOTALS, frame_feature_names
 from viewcast.functions.dates import day_of, next_run_day
 from viewcast.operators.cleaning import clean_with_arrival, fill_unknown, usable
@@ -18,7 +19,6 @@ from viewcast.operators.rolling import (
     totals_by_day,
     with_real_counters,
 )
-from viewcast.sources.checkpoints import checkpointed
 
 
 def features_at_request_time(requests: DataFrame, facts: DataFrame, days: int) -> DataFrame:

@@ -45,7 +45,7 @@ def fill_unknown(facts: DataFrame) -> DataFrame:
 
 
 def clean(facts: DataFrame) -> DataFrame:
-    """Drop repeated and incomplete rows, then fill missing names. Works on streams too.
+    """Drop repeated and incomplete rows, then fill missing names.
 
     Names are filled last, so a row without a name is no repeat of one that is called ``unk``.
     """

@@ -6,12 +6,12 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.columns import one_hot_name
 from viewcast.functions.numbers import finite
-from viewcast.sources.workspace import small_table
+from viewcast.small_tables import small_table
 
 # Every category becomes a column of the training set, which bounds how many there can be.
 MAX_CATEGORIES = 10_000

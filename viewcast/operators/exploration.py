@@ -14,11 +14,11 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.columns import COUNTERS, UNKNOWN
 from viewcast.functions.dates import day_of, month_of
 from viewcast.operators.joins import join_lookup
 from viewcast.operators.statistics import correlations, profile_columns
-from viewcast.sources.checkpoints import checkpointed
 
 SECTIONS = (
     "alerts",

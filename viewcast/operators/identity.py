@@ -7,9 +7,9 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed, checkpointed_with
 from viewcast.columns import UNKNOWN
 from viewcast.operators.joins import join_lookup
-from viewcast.sources.checkpoints import checkpointed, checkpointed_with
 
 
 def identity_groups(sightings: DataFrame) -> DataFrame:

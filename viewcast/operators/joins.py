@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from viewcast.checkpoints import checkpointed, checkpointed_with
 from viewcast.functions.names import column_named
 from viewcast.functions.numbers import total
-from viewcast.sources.checkpoints import checkpointed, checkpointed_with
 
 # Session settings, and their values where the session has none.
 BROADCAST_BYTES = "spark.viewcast.join.broadcastBytes"

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewcast.sources.checkpoints import checkpointed
+from viewcast.checkpoints import checkpointed
 
 _SLICE = "_slice"
 

@@ -1,4 +1,4 @@
-"""What happened after a request: the sightings of its channel and category in the week it asked for.
+"""A request's outcome: the sightings of its channel and category in the week that it asked for.
 
 Requests and sightings are each reduced to one row per channel, category and day before they meet,
 so a popular pair does not multiply its requests by its sightings.

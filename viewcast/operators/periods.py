@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed_with
 from viewcast.columns import TRAIN, VALIDATION
 from viewcast.functions.dates import days_before, instant
 from viewcast.settings import FeatureSettings
-from viewcast.sources.checkpoints import checkpointed_with
 
 
 def latest_time(rows: DataFrame, column: str = "trending_date") -> Column:

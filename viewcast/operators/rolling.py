@@ -60,7 +60,9 @@ def summed_totals() -> list[Column]:
     return [total(name).alias(name) for name in TOTALS]
 
 
-def totals_by_day(facts: DataFrame, keys: Sequence[str], counted: Column | None = None) -> DataFrame:
+def totals_by_day(
+    facts: DataFrame, keys: Sequence[str], counted: Column | None = None
+) -> DataFrame:
     """One row of totals per key and calendar day with sightings."""
     return with_day(facts).groupBy(*keys, DAY).agg(*sighting_totals(counted))
 

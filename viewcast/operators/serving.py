@@ -162,6 +162,27 @@ def daily_coverage(requests: DataFrame, stores: FeatureStores) -> DataFrame:
     )
 
 
+def near_misses(requests: DataFrame, channel_store: DataFrame) -> DataFrame:
+    """The unknown channels that differ from stored titles only in case and white space.
+
+    ``stored_title`` is the first such title, and ``n_titles`` says how many there are.
+    """
+
+    def spelling(name: str) -> Column:
+        return F.lower(F.regexp_replace(name, r"\s+", "")).alias("spelling")
+
+    unknown = (
+        requests.groupBy("channel")
+        .agg(F.count("*").alias("n_requests"))
+        .join(channel_store, F.col("channel") == F.col("channel_title"), "left_anti")
+    )
+    titles = channel_store.groupBy(spelling("channel_title")).agg(
+        F.min("channel_title").alias("stored_title"), F.count("*").alias("n_titles")
+    )
+    matched = join_lookup(unknown.select("*", spelling("channel")), titles, ["spelling"], "inner")
+    return matched.drop("spelling")
+
+
 def every_request(stores: FeatureStores, as_of: Column) -> DataFrame:
     """A request for each stored channel under each stored category.
 

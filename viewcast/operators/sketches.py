@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small, mergeable summaries, where the exact answer needs a big shuffle."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed_with
 from viewcast.functions.dates import month_of
 from viewcast.operators.joins import join_lookup
 from viewcast.operators.rolling import DAY, trailing_frame, with_day
-from viewcast.sources.checkpoints import checkpointed_with
 
 VIEW_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.columns import CALENDAR_FEATURES, ENTITIES, LABEL, TRAIN, VALIDATION
 from viewcast.functions.dates import day_of
 from viewcast.functions.names import column_named
@@ -17,7 +18,6 @@ from viewcast.operators.imputation import impute_by_split, impute_from
 from viewcast.operators.periods import latest_time, on_days, split_rows, with_split
 from viewcast.operators.rolling import with_rolling_features
 from viewcast.settings import FeatureSettings
-from viewcast.sources.checkpoints import checkpointed
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,7 @@ def trending_runs(sightings: DataFrame) -> DataFrame:
 
 
 def label_subtotals(clean_facts: DataFrame) -> DataFrame:
-    """Sightings, channels and mean log views for all subsets of category, month and weekday flag."""
+    """Sightings, channels and mean log views per subset of category, month and weekday flag."""
     dimensions = ["category", "trending_month", "is_weekday"]
     # The cube makes eight rows of each, so sightings are first summed per channel.
     per_channel = (

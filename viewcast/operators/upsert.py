@@ -36,11 +36,10 @@ def upsert(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
     change_kind = (
         F.when(F.every("_is_new"), "insert").when(F.some("_is_new"), "replace").otherwise("keep")
     )
-    return (
-        both.groupBy(key)
-        .agg(F.max_by(F.struct(*values), "_is_new").alias("_kept"), change_kind.alias("change_kind"))
-        .select(key, "_kept.*", "change_kind")
+    merged = both.groupBy(key).agg(
+        F.max_by(F.struct(*values), "_is_new").alias("_kept"), change_kind.alias("change_kind")
     )
+    return merged.select(key, "_kept.*", "change_kind")
 
 
 def split_by_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

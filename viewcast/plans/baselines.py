@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.columns import TRAIN, VALIDATION
+from viewcast.columns import LABEL, TRAIN, VALIDATION
 from viewcast.jobs.training import record_baselines, record_predictions
 from viewcast.jobs.training_set import baseline_tables, read_baseline_inputs
 from viewcast.models.additive import fit_additive
 from viewcast.models.linear import RidgeModel
-from viewcast.operators.baselines import errors_by_segment, weekly_errors
+from viewcast.operators.baselines import errors_by_segment, weekly_errors, with_train_means
 from viewcast.operators.periods import split_rows
 from viewcast.operators.training_rows import labelled_rows, prepare_training_rows
 from viewcast.plans.inputs import facts_in
@@ -46,6 +46,16 @@ def baseline_report(
     return record_baselines(workspace, record=workspace)
 
 
+def baseline_predictions(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
+) -> DataFrame:
+    """Each validation row beside train's mean label overall, of its category and of its channel."""
+    rows = labelled_rows(facts_in(spark, data_dir), settings)
+    return with_train_means(split_rows(rows, TRAIN), split_rows(rows, VALIDATION)).select(
+        "channel_title", "category", LABEL, "global_mean", "category_mean", "channel_mean"
+    )
+
+
 def baseline_backtest(
     spark: SparkSession,
     data_dir: str,

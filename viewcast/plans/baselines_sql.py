@@ -22,7 +22,8 @@ means AS (
 ),
 baselines AS (SELECT unnest(['global', 'category', 'channel']) AS baseline),
 errors AS (
-    SELECT *, CASE baseline WHEN 'category' THEN of_category WHEN 'channel' THEN of_channel END AS own,
+    SELECT *,
+           CASE baseline WHEN 'category' THEN of_category WHEN 'channel' THEN of_channel END AS own,
            coalesce(own, overall) - log_view_count AS error
     FROM means, baselines
 )"""
@@ -31,6 +32,13 @@ _METRICS = "avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse"
 
 BASELINE_INPUTS = f"WITH {_LATEST_WEEK} SELECT * EXCLUDE (weeks_back) FROM labelled"
 
+BASELINE_PREDICTIONS = f"""
+WITH {_LATEST_WEEK}, {_ERRORS}
+SELECT channel_title, category, log_view_count, overall AS global_mean,
+       of_category AS category_mean, of_channel AS channel_mean
+FROM means
+"""
+
 BASELINE_REPORT = f"""
 WITH {_LATEST_WEEK}, {_ERRORS}
 SELECT baseline, count(split) AS n_rows,

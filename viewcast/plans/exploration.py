@@ -22,7 +22,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploratory_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write distributions, interactions, missing-value patterns and alerts as table and Markdown."""
+    """Write distributions, interactions, patterns of nulls and alerts as table and Markdown."""
     findings = explore(
         read_table(spark, data_dir, "trending_videos"),
         read_table(spark, data_dir, "video_categories"),

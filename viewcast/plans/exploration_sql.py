@@ -57,7 +57,7 @@ GROUP BY CUBE (category, trending_month, is_weekday)
 HAVING count(*) > 0
 """
 
-FREQUENT_CHANNELS = """
+APPROX_FREQUENT_CHANNELS = """
 SELECT channel, count(*) AS est_requests, sum(count(*)) OVER ()::BIGINT AS n_total
 FROM prediction_requests WHERE channel IS NOT NULL GROUP BY channel
 QUALIFY est_requests >= 0.002 * n_total

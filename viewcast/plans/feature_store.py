@@ -7,17 +7,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.columns import ENTITY_KEYS, LABEL
 from viewcast.jobs.feature_store import apply_channel_updates, feature_tables, refresh_features
 from viewcast.jobs.training_set import has_state, load_state, save_state
 from viewcast.operators.quality import reconcile_channels
-from viewcast.operators.serving import daily_coverage, feature_values, lookup_with_fallback
+from viewcast.operators.serving import (
+    daily_coverage,
+    feature_values,
+    lookup_with_fallback,
+    near_misses,
+)
 from viewcast.operators.snapshot import feature_table, name_list, names_seen, snapshot_rows
 from viewcast.operators.training_rows import fit_state
 from viewcast.operators.upsert import validity_periods
 from viewcast.plans.inputs import facts_in, requests_in, stores_in
 from viewcast.settings import DEFAULT_FEATURES, FeatureSettings
-from viewcast.sources.checkpoints import checkpointed
 from viewcast.sources.tables import CHANNEL_FEATURES, read_table
 from viewcast.sources.workspace import Workspace
 
@@ -128,6 +133,12 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_coverage(requests_in(spark, data_dir).distinct(), stores_in(spark, data_dir))
 
 
+def near_miss_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused channel names that case or white space alone keeps from a stored title."""
+    store = read_table(spark, data_dir, "channel_store")
+    return near_misses(requests_in(spark, data_dir).distinct(), store)
+
+
 def _facts_and_saved_state(
     spark: SparkSession, data_dir: str, output: str | None, settings: FeatureSettings
 ) -> tuple[DataFrame, Workspace]:

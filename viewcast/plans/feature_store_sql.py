@@ -173,3 +173,14 @@ LEFT JOIN channel_store h ON h.channel_title = r.channel
 LEFT JOIN category_store c ON c.category = r.category
 WHERE as_of IS NOT NULL GROUP BY as_of
 """
+
+NEAR_MISS_CHANNELS = rf"""
+WITH {REQUESTS}
+SELECT channel, count(DISTINCT request_id) AS n_requests, min(channel_title) AS stored_title,
+       count(DISTINCT channel_title) AS n_titles
+FROM requests JOIN channel_store
+  ON lower(regexp_replace(channel, '\s', '', 'g'))
+   = lower(regexp_replace(channel_title, '\s', '', 'g'))
+WHERE channel NOT IN (SELECT channel_title FROM channel_store)
+GROUP BY channel
+"""

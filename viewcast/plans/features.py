@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewcast.checkpoints import checkpointed
 from viewcast.functions.dates import days_before
 from viewcast.jobs.channel_totals import RollingChannelTotals
 from viewcast.operators.as_known import features_at_request_time, weekly_channel_features
@@ -22,7 +23,6 @@ from viewcast.operators.snapshot import padding_effect
 from viewcast.operators.training_rows import featured_rows
 from viewcast.plans.inputs import facts_in, requests_in
 from viewcast.settings import DEFAULT_FEATURES, FeatureSettings
-from viewcast.sources.checkpoints import checkpointed
 from viewcast.sources.tables import read_table
 from viewcast.sources.workspace import Workspace
 

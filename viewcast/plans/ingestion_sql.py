@@ -6,7 +6,8 @@ items AS (
            CASE WHEN json_type(item, '$.snippet.title') = 'VARCHAR'
                 THEN item ->> '$.snippet.title' END AS category
     FROM (
-        SELECT delivery_id, unnest(json_extract(try_cast(categories_json AS JSON), '$.items[*]')) AS item
+        SELECT delivery_id,
+               unnest(json_extract(try_cast(categories_json AS JSON), '$.items[*]')) AS item
         FROM raw_deliveries
     )
 ),
@@ -37,7 +38,8 @@ tokens AS (
 ),
 fields AS (
     SELECT delivery_id, line, row_number() OVER (record ORDER BY place) AS slot,
-           CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END AS text
+           CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"')
+                ELSE field END AS text
     FROM tokens
     WINDOW record AS (PARTITION BY delivery_id, line)
     QUALIFY field <> '' OR count(*) OVER record > 1

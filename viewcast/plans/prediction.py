@@ -11,23 +11,15 @@ from pyspark.sql import functions as F
 from viewcast.columns import ENTITIES, OK
 from viewcast.jobs.feature_store import feature_tables, read_feature_tables
 from viewcast.jobs.prediction import predict_requests
-from viewcast.jobs.training import new_run_id
-from viewcast.models.boosting import BoostedModel
+from viewcast.jobs.training import best_known_params, fit_final_model, new_run_id
 from viewcast.models.forecast import compare_versions, count_questions, with_forecast, with_output
-from viewcast.models.matrix import FeatureMatrix
 from viewcast.models.registry import ModelRegistry, load_production
 from viewcast.operators.outcomes import weekly_forecast_errors
 from viewcast.operators.serving import every_request
 from viewcast.operators.training_rows import prepare_training_rows
 from viewcast.parallel import spread
 from viewcast.plans.inputs import facts_in, production_model_in, requests_in, stores_in
-from viewcast.settings import (
-    DEFAULT_FEATURES,
-    DEFAULT_TRAINING,
-    DEFAULT_TREES,
-    FeatureSettings,
-    TreeParams,
-)
+from viewcast.settings import DEFAULT_FEATURES, FeatureSettings, TreeParams
 from viewcast.sources.tables import read_table
 from viewcast.sources.workspace import Workspace
 
@@ -37,7 +29,7 @@ def batch_predict(
     data_dir: str,
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
-    params: TreeParams = DEFAULT_TREES,
+    params: TreeParams | None = None,
 ) -> DataFrame:
     """Forecast every request with a newly trained, saved and reloaded model and fresh features."""
     facts, workspace = facts_in(spark, data_dir), Workspace.at(spark, output)
@@ -45,8 +37,7 @@ def batch_predict(
     tables = feature_tables(facts, prepared.state, settings)
     workspace.write_all(**{f"{entity}_features": tables[entity] for entity in ENTITIES})
 
-    matrix = FeatureMatrix.of(prepared.rows, prepared.features)
-    model = BoostedModel.fit(matrix, DEFAULT_TRAINING.final_rounds, params)
+    model, matrix = fit_final_model(prepared, params or best_known_params(workspace))
     registry = ModelRegistry(workspace)
     registry.promote(model, matrix, new_run_id())
 
@@ -71,6 +62,21 @@ def production_predict(spark: SparkSession, data_dir: str, output: str | None =
     return answers.select("request_id", "status", "version_id", "predicted_views")
 
 
+def fallback_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Forecast every request that has a date, answering unknown names from the fallback records."""
+    answers = predict_requests(
+        requests_in(spark, data_dir),
+        stores_in(spark, data_dir),
+        production_model_in(spark, data_dir),
+        Workspace.at(spark, output),
+        on_unknown="fallback",
+        require_features=False,
+    )
+    return answers.select(
+        "request_id", "status", "channel_fallback", "category_fallback", "predicted_views"
+    )
+
+
 def score_all_pairs(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = date(2024, 3, 17)
 ) -> DataFrame:
@@ -93,7 +99,7 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the deployed model's forecasts with the views that followed, per week and category."""
+    """Compare the deployed model's forecasts with the views that followed, week by week."""
     model = production_model_in(spark, data_dir)
     questions = count_questions(requests_in(spark, data_dir).distinct())
     forecasts = with_output(questions, stores_in(spark, data_dir), model.ensemble)

@@ -1,12 +1,6 @@
 """DuckDB SQL for the forecasts of the registered models."""
 
-from viewcast.plans.inputs_sql import (
-    CATEGORY_FEATURES,
-    CHANNEL_FEATURES,
-    CLEAN,
-    REQUESTS,
-    calendar,
-)
+from viewcast.plans.inputs_sql import CATEGORY_FEATURES, CHANNEL_FEATURES, CLEAN, REQUESTS, calendar
 
 SERVING = """
 serving AS (
@@ -57,6 +51,21 @@ SELECT request_id, status, (SELECT version_id FROM serving) AS version_id,
 FROM looked_up LEFT JOIN outputs USING (request_id)
 """
 
+FALLBACK_PREDICT = f"""
+WITH RECURSIVE
+requests AS (
+    SELECT DISTINCT request_id, coalesce(h.channel_title, 'unk') AS channel,
+           coalesce(c.category, 'unk') AS category, as_of,
+           h.channel_title IS NULL AS channel_fallback, c.category IS NULL AS category_fallback
+    FROM prediction_requests r
+    LEFT JOIN channel_store h ON h.channel_title = r.channel
+    LEFT JOIN category_store c ON c.category = r.category
+),
+{SERVED}
+SELECT request_id, status, channel_fallback, category_fallback, exp(output) AS predicted_views
+FROM looked_up LEFT JOIN outputs USING (request_id)
+"""
+
 SCORE_ALL_PAIRS = f"""
 WITH RECURSIVE
 requests AS MATERIALIZED (

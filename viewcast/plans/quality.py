@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.functions.dates import month_of
 from viewcast.operators.cleaning import KEPT_OUTCOMES, clean, cleaning_outcomes
 from viewcast.operators.identity import identity_groups
 from viewcast.operators.quality import consistency_checks, late_arrivals
 from viewcast.plans.inputs import facts_in
-from viewcast.sources.checkpoints import checkpointed
 from viewcast.sources.tables import read_table
 from viewcast.sources.workspace import Workspace
 
@@ -46,5 +46,5 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group channel ids by shared titles, to find histories that keying by title splits or mixes."""
+    """Group channel ids by shared titles, to find the histories that titles split or mix."""
     return identity_groups(read_table(spark, data_dir, "trending_videos"))

@@ -1,14 +1,16 @@
-"""DuckDB SQL for what the streaming jobs hold once all rows have arrived.
-
-The landed and the clean table equal those of the batch queries, and share their statements.
-"""
+"""DuckDB SQL for what the streaming jobs hold once all rows have arrived."""
 
 from viewcast.plans.feature_store_sql import UPSERTED
-from viewcast.plans.ingestion_sql import CALLS
+from viewcast.plans.ingestion_sql import CALLS, LAND_DELIVERIES
 from viewcast.plans.inputs_sql import CHANNEL_FEATURES, CLEAN, REQUESTS, frame_features
 from viewcast.plans.prediction_sql import OUTCOMES, SERVED
+from viewcast.plans.quality_sql import CLEAN_FACTS
+
+STREAM_LAND_DELIVERIES = LAND_DELIVERIES
+
+STREAM_CLEAN_FACTS = CLEAN_FACTS
 
-CATEGORY_FEATURES_BY_DAY = f"""
+STREAM_CATEGORY_FEATURES = f"""
 WITH {CLEAN}
 SELECT d.category, d.trending_day, {frame_features("category")}
 FROM (SELECT DISTINCT category, trending_day FROM clean) d
@@ -17,7 +19,7 @@ JOIN clean c ON c.category = d.category
 GROUP BY d.category, d.trending_day
 """
 
-CHANNEL_SNAPSHOT = f"""
+STREAM_CHANNEL_SNAPSHOT = f"""
 WITH {CLEAN}
 SELECT channel_title, last_day, {frame_features("channel")}
 FROM (SELECT *, max(trending_day) OVER (PARTITION BY channel_title) AS last_day FROM clean)
@@ -25,11 +27,11 @@ WHERE trending_day >= last_day - 6
 GROUP BY channel_title, last_day
 """
 
-LIVE_CHANNEL_STORE = f"""
+STREAM_FEATURE_UPSERT = f"""
 WITH {UPSERTED} SELECT channel_title, {CHANNEL_FEATURES}, update_id, written_at FROM upserted
 """
 
-ANSWERED_CALLS = f"""
+STREAM_PREDICT = f"""
 WITH RECURSIVE {CALLS},
 requests AS (
     SELECT body_id AS request_id, channel, category, received_at::DATE AS as_of
@@ -40,4 +42,4 @@ SELECT body_id, coalesce(l.status, calls.status) AS status, exp(output) AS predi
 FROM calls LEFT JOIN looked_up l ON l.request_id = body_id LEFT JOIN outputs USING (request_id)
 """
 
-REQUEST_OUTCOMES = f"WITH {CLEAN}, {REQUESTS}, {OUTCOMES} FROM outcomes"
+STREAM_REQUEST_OUTCOMES = f"WITH {CLEAN}, {REQUESTS}, {OUTCOMES} FROM outcomes"

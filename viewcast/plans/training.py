@@ -11,11 +11,12 @@ from viewcast.columns import LABEL, SPLITS
 from viewcast.functions.dates import days_before
 from viewcast.functions.numbers import rmse
 from viewcast.jobs.training import (
+    best_known_params,
+    fit_final_model,
     new_run_id,
     record_predictions,
     record_rounds,
     record_search,
-    run_record,
     train_and_promote,
 )
 from viewcast.jobs.training_set import build_training_set
@@ -37,8 +38,9 @@ from viewcast.settings import (
     TrainingSettings,
     TreeParams,
 )
+from viewcast.small_tables import small_table
 from viewcast.sources.tables import read_table
-from viewcast.sources.workspace import Workspace, small_table
+from viewcast.sources.workspace import Workspace
 
 _CURVE_SCHEMA = (
     "boosting_round int, n_train bigint, n_validation bigint,"
@@ -85,7 +87,7 @@ def parameter_search(
     """Try parameter sets on the holdout and mark the best. MLlib has no leaf penalties to try."""
     prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
     sets = {split: prepared.table(split) for split in SPLITS}
-    trials = record_search(sets, training, run_record(Workspace.at(spark, output), new_run_id()))
+    trials = record_search(sets, training, Workspace.at(spark, output), new_run_id())
     return trials_table(spark, trials).select(
         "trial",
         "n_trees",
@@ -132,13 +134,17 @@ def final_model(
     data_dir: str,
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
-    params: TreeParams = DEFAULT_TREES,
+    params: TreeParams | None = None,
 ) -> DataFrame:
-    """Fit on both splits together, save the model, and show its error after each boosting round."""
-    model, matrix = _fit_on_both_splits(spark, data_dir, settings, params)
-    folder = Workspace.at(spark, output).folder("final_model")
-    model.save(folder)
-    return record_rounds(model.rmse_by_round(matrix), matrix, folder)
+    """Fit on both splits together, save the model, and show its error after each boosting round.
+
+    Without ``params``, it takes the best ones of a search in the same workspace, if there was one.
+    """
+    workspace = Workspace.at(spark, output)
+    prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
+    model, matrix = fit_final_model(prepared, params or best_known_params(workspace))
+    saved = model.save(workspace.folder("final_model"))
+    return record_rounds(model.rmse_by_round(matrix), matrix, saved.folder)
 
 
 def feature_importance(
@@ -146,11 +152,13 @@ def feature_importance(
     data_dir: str,
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
-    params: TreeParams = DEFAULT_TREES,
+    params: TreeParams | None = None,
 ) -> DataFrame:
     """Each feature's share of the error reduction that the final model achieves."""
-    model, _ = _fit_on_both_splits(spark, data_dir, settings, params)
-    return model.save(Workspace.at(spark, output).folder("final_model")).importances()
+    workspace = Workspace.at(spark, output)
+    prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
+    model, _ = fit_final_model(prepared, params or best_known_params(workspace))
+    return model.save(workspace.folder("final_model")).importances()
 
 
 def boosting_rounds_curve(
@@ -195,11 +203,3 @@ def model_backtest(
         return weeks_back, train.n_rows, *metrics
 
     return small_table(spark, side_by_side(spark, replay, range(weeks)), _BACKTEST_SCHEMA)
-
-
-def _fit_on_both_splits(
-    spark: SparkSession, data_dir: str, settings: FeatureSettings, params: TreeParams
-) -> tuple[BoostedModel, FeatureMatrix]:
-    prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
-    matrix = FeatureMatrix.of(prepared.rows, prepared.features)
-    return BoostedModel.fit(matrix, DEFAULT_TRAINING.final_rounds, params), matrix

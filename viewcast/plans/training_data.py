@@ -13,7 +13,8 @@ from viewcast.operators.statistics import correlations, drift, profile_datasets
 from viewcast.operators.training_rows import featured_rows, fit_state, prepare_training_rows
 from viewcast.plans.inputs import facts_in
 from viewcast.settings import DEFAULT_FEATURES, FeatureSettings
-from viewcast.sources.workspace import Workspace, small_table
+from viewcast.small_tables import small_table
+from viewcast.sources.workspace import Workspace
 
 
 def training_set(
@@ -22,7 +23,7 @@ def training_set(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Store the train and validation sets; show their rows, with one column for the one-hot ones."""
+    """Store the train and validation sets; show their rows, naming each one's hot column."""
     built = build_training_set(facts_in(spark, data_dir), Workspace.at(spark, output), settings)
     return built.rows.select(
         "split", "channel_title", "trending_date", *built.numeric_features, LABEL, "hot_column"

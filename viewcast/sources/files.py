@@ -7,11 +7,11 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.functions import csv_text
 from viewcast.operators.cleaning import SIGHTING_COLUMNS, name_categories
 from viewcast.operators.deliveries import REQUIRED_HEADERS, VALUE_READERS, category_items
 from viewcast.parallel import spread
-from viewcast.sources.checkpoints import checkpointed
 from viewcast.sources.tables import SCHEMAS, read_parquet, require_columns, require_path
 
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
@@ -90,9 +90,14 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_or_fail(name: str) -> Column:
+    """Read any ISO time as its clock time, and a whole number also if it is written as ``12.0``."""
     text = F.col(name)
+    if name == "trending_date":
+        value = text.try_cast("timestamp_ntz")
+    else:
+        value = F.regexp_replace(text, r"\.0*\z", "").try_cast("bigint")
     failure = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(VALUE_READERS[name](text), failure))
+    return F.when(text.isNotNull(), F.coalesce(value, failure))
 
 
 def _has_extension(path: str, extension: str) -> bool:

@@ -3,31 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from viewcast.checkpoints import shared_folder
 from viewcast.functions.names import column_named
 from viewcast.parallel import side_by_side
 from viewcast.sources import filesystem
-from viewcast.sources.checkpoints import shared_folder
 
 _COMMITTED = "_COMMITTED"
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few fitted values or metrics into a table, without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, schema=to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A folder of named Parquet tables."""

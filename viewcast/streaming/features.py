@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewcast.columns import ENTITY_KEYS, frame_feature_names
-from viewcast.operators.cleaning import clean
 from viewcast.operators.rolling import (
     DAY,
     frame_features,
@@ -23,6 +22,7 @@ from viewcast.operators.rolling import (
 from viewcast.operators.upsert import UPDATE_ORDER, newest_per_key, split_by_key
 from viewcast.sources.keyed_table import KeyedTable
 from viewcast.sources.workspace import Workspace
+from viewcast.streaming.repeats import clean_stream
 from viewcast.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, once_per_batch, start
 
 
@@ -30,7 +30,7 @@ def revised_frames(facts: DataFrame, entity: str, days: int) -> DataFrame:
     """In update mode, the features of each name and day with sightings whose frame has changed."""
     key = ENTITY_KEYS[entity]
     return (
-        with_day(with_real_counters(clean(facts)))
+        with_day(with_real_counters(clean_stream(facts)))
         .withColumn("frame_end", frames_holding(DAY, days))
         .groupBy(key, "frame_end")
         .agg(*sighting_totals(), F.max(DAY).alias(DAY))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from viewcast.jobs.landing import LandingZone
-from viewcast.operators.cleaning import clean
 from viewcast.sources.workspace import Workspace
+from viewcast.streaming.repeats import clean_stream
 from viewcast.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start
 
 
@@ -34,7 +34,7 @@ class CleanFactsStream:
         self._workspace = workspace
 
     def start(self, facts: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        writer = clean(facts).writeStream.format("parquet")
+        writer = clean_stream(facts).writeStream.format("parquet")
         writer = writer.option("path", self._workspace.path("clean_facts"))
         return start(writer, self._workspace, "clean_facts", trigger)
 

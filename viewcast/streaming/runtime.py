@@ -65,7 +65,7 @@ def replay(
 def start(
     writer: DataStreamWriter, workspace: Workspace, name: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a query whose progress is kept in the workspace, so that it resumes where it stopped."""
+    """Start a query that keeps its progress in the workspace, and so resumes where it stopped."""
     writer = writer.option("checkpointLocation", workspace.path(f"stream_progress/{name}"))
     with _unless_configured(workspace.spark, _STATE_ON_DISK):
         return writer.trigger(**trigger).start()
