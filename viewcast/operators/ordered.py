@@ -77,7 +77,6 @@ class OrderedRows:
         running = (
             self.sliced.withColumn(name, fold.aggregate(value).over(rows_before))
             .join(F.broadcast(carries), [self.key, _SLICE], "left")
-            .withColumn(name, fold.merge(F.col("_carry"), F.col(name)))
-            .drop("_carry")
+            .select(*self.sliced.columns, fold.merge(F.col("_carry"), F.col(name)).alias(name))
         )
         return replace(self, sliced=running)

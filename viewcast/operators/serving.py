@@ -32,8 +32,11 @@ class FeatureStores:
         return [name for name, kind in self.of(entity).dtypes if kind == "double"]
 
     def require(self, features: Sequence[str]) -> None:
-        """Fail unless each feature comes from the calendar or is a column of a store."""
+        """Fail unless each feature comes from the calendar or from a store."""
         offered = {*CALENDAR_FEATURES}.union(*map(self.feature_columns, ENTITIES))
+        if "encoded" in self.category.columns:
+            encoded = F.explode(F.array_intersect("encoded.feature", F.lit(list(features))))
+            offered.update(name for (name,) in self.category.select(encoded).distinct().collect())
         absent = [name for name in features if name not in offered]
         if absent:
             raise ValueError(f"the feature tables lack model features: {', '.join(absent)}")

@@ -14,8 +14,8 @@ from viewcast.operators.rolling import DAY, trailing_frame, with_day
 
 VIEW_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size returns values of the data, with a rank error below 0.1%.
+_KLL_SIZE = 4096
 
 # 2**14 registers count distinct values with a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -23,7 +23,8 @@ _HLL_LOG_REGISTERS = 14
 
 def view_quantiles(clean_facts: DataFrame) -> DataFrame:
     """The median and upper quantiles of views per category and month."""
-    estimates = F.percentile_approx("view_count", list(VIEW_QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("view_count", _KLL_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(VIEW_QUANTILES.values())))
     return clean_facts.groupBy("category", month_of("trending_date").alias("trending_month")).agg(
         F.count("*").alias("n_rows"),
         *[estimates[slot].alias(name) for slot, name in enumerate(VIEW_QUANTILES)],
