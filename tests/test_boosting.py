@@ -75,8 +75,9 @@ def test_the_reloaded_model_predicts_exactly_as_the_fitted_one(model, saved, row
     assert saved.load().predict(other_order).select("prediction").collect() == before
 
 
-def test_exported_nodes_predict_as_the_model_does_also_at_the_thresholds(spark, model, saved):
+def test_exported_nodes_predict_as_the_model_does_on_thresholds_and_nulls(spark, model, saved):
     grid = [(signal / 2, weak / 2, 7.0) for signal in range(-2, 22) for weak in range(6)]
+    grid += [(None, 0.0, 7.0), (1.0, None, None)]
     points = small_table(spark, grid, "a double, b double, c double").toDF(*FEATURES)
     output = saved.export().output({name: column_named(name) for name in FEATURES})
     for fitted, exported in model.predict(points).select("prediction", output).collect():

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.columns import OK
-from viewcast.models.forecast import with_forecast
+from viewcast.models.forecast import as_views, with_output
 from viewcast.models.registry import ModelVersion
-from viewcast.operators.serving import FeatureStores, fall_back_to_unknown
+from viewcast.operators.serving import FeatureStores
 from viewcast.sources.workspace import Workspace
 
 UNKNOWN_NAME_POLICIES = ("refuse", "fallback", "error")
@@ -36,13 +36,10 @@ def predict_requests(
         raise ValueError(f"on_unknown must be one of {UNKNOWN_NAME_POLICIES}, not {on_unknown!r}")
     if require_features:
         stores.require(version.features)
-    rows = requests.distinct()
-    if on_unknown == "fallback":
-        rows = fall_back_to_unknown(rows, stores)
-    scored = with_forecast(rows, stores, version.ensemble, exact_inverse)
-    answers = workspace.write(
-        "predictions", scored.withColumn("version_id", F.lit(version.version_id).cast("bigint"))
-    )
+    scored = with_output(
+        requests.distinct(), stores, version.ensemble, fallback=on_unknown == "fallback"
+    ).withColumn("version_id", F.lit(version.version_id).cast("bigint"))
+    answers = workspace.write("predictions", as_views(scored, exact_inverse))
     refused = workspace.write(
         "refused_requests", answers.where(F.col("status") != OK).drop("predicted_views")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewcast.columns import LABEL
 from viewcast.functions.names import column_named
-from viewcast.models.matrix import feature_vector
+from viewcast.models.matrix import feature_array
 from viewcast.small_tables import small_table
 
 
@@ -28,7 +28,8 @@ class RidgeModel:
 
         It takes two passes: one for the means and ranges, one for the normal equations.
         """
-        summary = Summarizer.metrics("mean", "min", "max").summary(feature_vector(features))
+        vector = array_to_vector(feature_array(features))
+        summary = Summarizer.metrics("mean", "min", "max").summary(vector)
         (((means, lows, highs), label_mean, label_deviation),) = train.agg(
             summary, F.avg(LABEL), F.stddev_pop(LABEL)
         ).collect()

@@ -19,6 +19,9 @@ from viewcast.functions.names import column_named
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
+# MLlib's trees know no missing values; this number takes their place.
+_ABOVE_ALL = 1e30
+
 
 def feature_names(stored_set: DataFrame) -> list[str]:
     """Every column of a stored train or validation set, except the label."""
@@ -35,8 +38,9 @@ def feature_array(features: Sequence[str]) -> Column:
     return F.array(*map(filled, features))
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(feature_array(features))
+def tree_inputs(features: Sequence[str]) -> Column:
+    """The features in order, as doubles. A null goes to the upper side of every split."""
+    return F.array(*[F.coalesce(column_named(name), F.lit(_ABOVE_ALL)) for name in features])
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ class FeatureMatrix:
         )
         # Placing and ordering rows by their content makes seeded fits repeatable.
         arrays = (
-            rows.select(feature_array(features).alias("features"), F.col(LABEL).alias("label"))
+            rows.select(tree_inputs(features).alias("features"), F.col(LABEL).alias("label"))
             .withColumn("place", F.xxhash64("label", F.col("features").cast("array<float>")))
             .repartition(tasks, "place")
             .sortWithinPartitions("place")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,16 @@ class FeatureStores:
     def feature_columns(self, entity: str) -> list[str]:
         return [name for name, kind in self.of(entity).dtypes if kind == "double"]
 
+    def locate(self, feature: str) -> tuple[str, Column]:
+        """The entity whose records hold a feature, and its value in that entity's store."""
+        for entity in ENTITIES:
+            if feature in self.feature_columns(entity):
+                return entity, column_named(feature)
+        if "encoded" not in self.category.columns:
+            return "category", F.lit(None).cast("double")
+        entries = F.filter("encoded", lambda entry: entry["feature"] == feature)
+        return "category", F.get(entries, 0)["weight"]
+
     def require(self, features: Sequence[str]) -> None:
         """Fail unless each feature comes from the calendar or from a store."""
         offered = {*CALENDAR_FEATURES}.union(*map(self.feature_columns, ENTITIES))
@@ -65,94 +77,112 @@ def feature_values(records: DataFrame, *keep: Column | str) -> DataFrame:
     return records.select(*keep, F.inline(entries).alias("feature", "feature_value"))
 
 
-def with_record(
-    requests: DataFrame, store: DataFrame, entity: str, fields: Sequence[Column | str] = ()
-) -> DataFrame:
-    """Add ``<entity>_record``: the ``fields`` of the requested name's record, null without one."""
-    record = F.struct(F.lit(True).alias("found"), *fields).alias(f"{entity}_record")
-    records = store.select(F.col(ENTITY_KEYS[entity]).alias(entity), record)
-    return join_lookup(requests, records, [entity])
-
+@dataclass(frozen=True)
+class Records:
+    """The stores cut down to what a job reads: per entity, its name and an ``<entity>_record``."""
+
+    tables: dict[str, DataFrame]
+
+    @classmethod
+    def of(cls, stores: FeatureStores, **fields: Sequence[Column | str]) -> Records:
+        """Keep the given ``channel`` and ``category`` fields."""
+        tables = {}
+        for entity, key in ENTITY_KEYS.items():
+            record = F.struct(F.lit(True).alias("found"), *fields.get(entity, ()))
+            tables[entity] = stores.of(entity).select(key, record).toDF(entity, f"{entity}_record")
+        return cls(tables)
+
+    @classmethod
+    def for_features(
+        cls, stores: FeatureStores, features: Sequence[str]
+    ) -> tuple[Records, dict[str, Column]]:
+        """The records that a model needs, and each feature's value on a row that has them.
+
+        A feature that neither the calendar nor a record has is null.
+        """
+        values = calendar_features("as_of")
+        fields = {entity: [] for entity in ENTITIES}
+        for number, name in enumerate(features):
+            if name not in values:
+                entity, value = stores.locate(name)
+                # Feature names may differ by case alone, which Spark's field names may not.
+                fields[entity].append(value.alias(f"slot_{number}"))
+                values[name] = F.col(f"{entity}_record.slot_{number}")
+        return cls.of(stores, **fields), values
+
+    def attach(self, requests: DataFrame, fallback: bool = False) -> DataFrame:
+        """Give requests both records; that of a name which is not stored is null.
+
+        With ``fallback`` it is the whole ``unk`` record instead, and ``<entity>_fallback`` says so.
+        """
+        rows = requests
+        for entity in reversed(ENTITIES):
+            rows = join_lookup(rows, self.tables[entity], [entity])
+            if fallback:
+                rows = self._fall_back(rows, entity)
+        return rows
+
+    def every_combination(self) -> DataFrame:
+        """Each channel's record beside each category's.
+
+        The categories are a short list of checked length, so the result is linear in the channels
+        and needs no shuffle of them.
+        """
+        categories = self.tables["category"]
+        names = [row.category for row in collect_categories(categories.select("category"))]
+        each_name = F.explode(F.lit(names).cast("array<string>"))
+        channels = self.tables["channel"].withColumn("category", each_name)
+        return join_lookup(channels, categories, ["category"])
+
+    def _fall_back(self, rows: DataFrame, entity: str) -> DataFrame:
+        record = f"{entity}_record"
+        is_missing = F.isnull(record)
+        # Names are unique, so this is one row at most.
+        spare = self.tables[entity].where(F.col(entity) == UNKNOWN).toDF("_wanted", "_spare")
+        return (
+            rows.withColumn("_wanted", F.when(is_missing, UNKNOWN))
+            .join(F.broadcast(spare), "_wanted", "left")
+            .withColumns({record: F.coalesce(record, "_spare"), f"{entity}_fallback": is_missing})
+            .drop("_wanted", "_spare")
+        )
 
-def model_inputs(
-    requests: DataFrame, stores: FeatureStores, features: Sequence[str]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Look requests up. Return them with a ``status``, and an expression for each feature.
 
-    A feature that neither the calendar nor a record has is null.
-    """
-    values = calendar_features("as_of")
-    wanted = {entity: {} for entity in ENTITIES}
-    for name in features:
-        owner = next((e for e in ENTITIES if name in stores.feature_columns(e)), None)
-        if owner is not None:
-            wanted[owner][name] = column_named(name)
-        elif name not in values:
-            wanted["category"][name] = _encoded_weight(stores.category, name)
-
-    rows = requests
-    for entity in reversed(ENTITIES):
-        # Feature names may differ by case alone, which Spark's field names may not.
-        slots = {name: f"slot_{slot}" for slot, name in enumerate(wanted[entity])}
-        fields = [value.alias(slots[name]) for name, value in wanted[entity].items()]
-        rows = with_record(rows, stores.of(entity), entity, fields)
-        values.update({name: F.col(f"{entity}_record")[slot] for name, slot in slots.items()})
-
-    status = (
-        F.when(F.isnull("channel") | F.isnull("category") | F.isnull("as_of"), "invalid")
+def request_status(required: Sequence[str] = ("channel", "category", "as_of")) -> Column:
+    """Whether a request with its records attached can be answered, or the first reason why not."""
+    return (
+        F.when(reduce(or_, map(F.isnull, required)), "invalid")
         .when(F.isnull("channel_record"), "unknown_channel")
         .when(F.isnull("category_record"), "unknown_category")
         .otherwise(OK)
     )
-    return rows.withColumn("status", status), values
 
 
 def lookup_with_fallback(requests: DataFrame, stores: FeatureStores) -> DataFrame:
     """Each request's features side by side; an unknown name takes the whole ``unk`` record."""
-    rows = fall_back_to_unknown(requests, stores)
     fields = {entity: stores.feature_columns(entity) for entity in ENTITIES}
-    rows = with_record(rows, stores.channel, "channel", fields["channel"])
     weights = F.col("encoded.weight").alias("encoded_weights")
-    rows = with_record(rows, stores.category, "category", [*fields["category"], weights])
-    return rows.withColumns(calendar_features("as_of")).select(
-        "request_id",
-        "channel_fallback",
-        "category_fallback",
-        *CALENDAR_FEATURES,
-        *[f"{entity}_record.{name}" for entity in ENTITIES for name in fields[entity]],
-        "category_record.encoded_weights",
-    )
-
-
-def fall_back_to_unknown(requests: DataFrame, stores: FeatureStores) -> DataFrame:
-    """Ask for ``unk`` wherever a name is not stored, and flag that in ``<entity>_fallback``."""
-    rows = with_known_flags(requests, stores)
-    for entity in ENTITIES:
-        known = F.col(f"{entity}_known")
-        rows = rows.withColumns(
-            {entity: F.when(known, F.col(entity)).otherwise(UNKNOWN), f"{entity}_fallback": ~known}
-        ).drop(f"{entity}_known")
-    return rows
-
-
-def with_known_flags(requests: DataFrame, stores: FeatureStores) -> DataFrame:
-    """Add ``channel_known`` and ``category_known``."""
-    rows = requests
-    for entity in reversed(ENTITIES):
-        rows = (
-            with_record(rows, stores.of(entity), entity)
-            .withColumn(f"{entity}_known", F.isnotnull(f"{entity}_record"))
-            .drop(f"{entity}_record")
+    records = Records.of(stores, channel=fields["channel"], category=[*fields["category"], weights])
+    return (
+        records.attach(requests, fallback=True)
+        .withColumns(calendar_features("as_of"))
+        .select(
+            "request_id",
+            "channel_fallback",
+            "category_fallback",
+            *CALENDAR_FEATURES,
+            *[f"{entity}_record.{name}" for entity in ENTITIES for name in fields[entity]],
+            "category_record.encoded_weights",
         )
-    return rows
+    )
 
 
 def daily_coverage(requests: DataFrame, stores: FeatureStores) -> DataFrame:
     """Per day, how many requests the stores can answer and how many name what they lack."""
-    has_channel, has_category = F.col("channel_known"), F.col("category_known")
+    has_channel, has_category = F.isnotnull("channel_record"), F.isnotnull("category_record")
     asks_unknown = (F.col("channel") == UNKNOWN) | (F.col("category") == UNKNOWN)
     return (
-        with_known_flags(requests.dropna(subset=["as_of"]), stores)
+        Records.of(stores)
+        .attach(requests.dropna(subset=["as_of"]))
         .groupBy("as_of")
         .agg(
             F.count("*").alias("n_requests"),
@@ -184,22 +214,3 @@ def near_misses(requests: DataFrame, channel_store: DataFrame) -> DataFrame:
     )
     matched = join_lookup(unknown.select("*", spelling("channel")), titles, ["spelling"], "inner")
     return matched.drop("spelling")
-
-
-def every_request(stores: FeatureStores, as_of: Column) -> DataFrame:
-    """A request for each stored channel under each stored category.
-
-    The categories are a short list of checked length, so the result is linear in the channels.
-    """
-    names = [row.category for row in collect_categories(stores.category.select("category"))]
-    return stores.channel.select(
-        F.col("channel_title").alias("channel"),
-        F.explode(F.lit(names).cast("array<string>")).alias("category"),
-        as_of.alias("as_of"),
-    )
-
-
-def _encoded_weight(category_store: DataFrame, feature: str) -> Column:
-    if "encoded" not in category_store.columns:
-        return F.lit(None).cast("double")
-    return F.get(F.filter("encoded", lambda entry: entry["feature"] == feature), 0)["weight"]

@@ -12,10 +12,9 @@ from viewcast.columns import ENTITIES, OK
 from viewcast.jobs.feature_store import feature_tables, read_feature_tables
 from viewcast.jobs.prediction import predict_requests
 from viewcast.jobs.training import best_known_params, fit_final_model, new_run_id
-from viewcast.models.forecast import compare_versions, count_questions, with_forecast, with_output
+from viewcast.models.forecast import compare_versions, count_questions, forecast_table, with_output
 from viewcast.models.registry import ModelRegistry, load_production
 from viewcast.operators.outcomes import weekly_forecast_errors
-from viewcast.operators.serving import every_request
 from viewcast.operators.training_rows import prepare_training_rows
 from viewcast.parallel import spread
 from viewcast.plans.inputs import facts_in, production_model_in, requests_in, stores_in
@@ -82,10 +81,8 @@ def score_all_pairs(
 ) -> DataFrame:
     """Write the forecast for one date of every channel and category that a user can choose."""
     model, stores = production_model_in(spark, data_dir), stores_in(spark, data_dir)
-    requests = every_request(replace(stores, channel=spread(stores.channel)), F.lit(as_of))
-    forecasts = with_forecast(requests, stores, model.ensemble).select(
-        F.col("channel").alias("channel_title"), "category", "predicted_views"
-    )
+    stores = replace(stores, channel=spread(stores.channel))
+    forecasts = forecast_table(stores, model.ensemble, as_of)
     return Workspace.at(spark, output).write("forecasts", forecasts)
 
 

@@ -130,5 +130,6 @@ DEFAULT_FEATURES = FeatureSettings()
 DEFAULT_TREES = TreeParams()
 DEFAULT_TRAINING = TrainingSettings()
 
-# A search that is short enough to wait for. The final model keeps its full size.
-QUICK_TRAINING = TrainingSettings(trials=4, trial_rounds=10)
+# A search that is short enough to wait for: few small trials, with a seed whose first draws are
+# shallow trees. The final model keeps its full number of trees.
+QUICK_TRAINING = TrainingSettings(trials=4, trial_rounds=10, seed=7)

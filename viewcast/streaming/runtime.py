@@ -67,7 +67,11 @@ def start(
 ) -> StreamingQuery:
     """Start a query that keeps its progress in the workspace, and so resumes where it stopped."""
     writer = writer.option("checkpointLocation", workspace.path(f"stream_progress/{name}"))
-    with _unless_configured(workspace.spark, _STATE_ON_DISK):
+    settings, context = dict(_STATE_ON_DISK), workspace.spark.sparkContext
+    if context.master.startswith("local"):
+        # Spark's default would open two hundred state stores on this one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _unless_configured(workspace.spark, settings):
         return writer.trigger(**trigger).start()
 
 
