@@ -69,7 +69,7 @@ def test_overlapping_batches_give_the_totals_of_a_full_recompute(spark, odd_dir,
     assert_same_rows([row[:-1] for row in merged], [row[:-1] for row in recomputed])
 
     totals.fold_in(facts)
-    assert_same_rows(totals.read(), merged)
+    assert_same_rows(totals.read(), [(*row[:-1], "same") for row in merged])
 
 
 def test_applying_updates_again_keeps_all_values(spark, odd_dir, workspace):

@@ -1,4 +1,4 @@
-"""References to columns whose names come from the data."""
+"""Columns whose names come from the data."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.checkpoints import checkpointed_with
+from viewcast.checkpoints import checkpointed
 from viewcast.columns import TOTALS
 from viewcast.operators.cleaning import distinct_usable
 from viewcast.operators.incremental import revised_totals, unseen_rows
+from viewcast.operators.periods import checkpointed_with_days, on_days
 from viewcast.operators.rolling import DAY
 from viewcast.sources.keyed_table import KeyedTable
 from viewcast.sources.workspace import Workspace
@@ -28,16 +29,16 @@ class RollingChannelTotals:
         Only the new sightings and the changed totals are written, in one commit.
         """
         revision = self._log.next_number()
-        rows, stored = distinct_usable(facts), None
+        fresh, first_day, last_day = checkpointed_with_days(distinct_usable(facts), "trending_date")
+        stored = None
         if revision > 0:
-            rows, stored = unseen_rows(rows, self._log.read_all("sightings")), self._table.read()
-        fresh, seen = checkpointed_with(rows, n_rows=F.count("*"))
-        if seen["n_rows"] or revision == 0:
-            changes = revised_totals(fresh, stored, self._days)
-            self._table.upsert(changes.withColumn("revision", F.lit(revision)), sightings=fresh)
+            seen = on_days(self._log.read_all("sightings"), first_day, last_day)
+            fresh, stored = checkpointed(unseen_rows(fresh, seen)), self._table.versions()
+        changes = revised_totals(fresh, stored, self._days).withColumn("revision", F.lit(revision))
+        self._table.upsert(changes, sightings=fresh)
 
     def read(self) -> DataFrame:
-        """The totals. ``change_kind`` says what the last batch with news did to each row."""
+        """The totals. ``change_kind`` says what the last batch did to each row."""
         is_latest = F.col("revision") == self._log.next_number() - 1
         change_kind = F.when(is_latest, F.col("change_kind")).otherwise("same")
         return self._table.read().select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -40,30 +41,48 @@ class TreeEnsemble:
         """The model's output in log views. A null or NaN feature goes to ``no_node``.
 
         Nested ``CASE`` expressions would outgrow the JVM's method size at a few dozen trees.
-        Instead each Arrow batch is sifted down the trees, one array comparison per split.
+        Instead all rows of an Arrow batch step down each tree together, a level at a time. Tasks
+        receive four flat arrays, whose size is set by the trees' number and depth alone.
         """
         features, base_score = self.features, self.base_score
         if not features:
             return F.lit(base_score + sum(node.leaf for node in self.nodes if node.node == 0))
-        # The function holds plain values only, so executors need not import this package.
-        nodes = {(node.tree, node.node): tuple(node[2:]) for node in self.nodes}
-        trees = sorted({node.tree for node in self.nodes}, reverse=True)
+        slots, thresholds, children, leaves = self._arrays(features)
+        roots = [place for place, node in enumerate(self.nodes) if node.node == 0]
+        depths = {root: _depth(root, children) for root in roots}
 
+        # The function holds plain values only, so executors need not import this package.
         @F.arrow_udf("double")
         def boosted_trees(*columns: pa.Array) -> pa.Array:
-            inputs = {n: c.to_numpy(zero_copy_only=False) for n, c in zip(features, columns)}
-            outputs = np.full(len(columns[0]), base_score)
-            every_row = np.arange(len(outputs))
-            pending = [(tree, 0, every_row) for tree in trees]
-            while pending:
-                tree, node, rows = pending.pop()
-                feature, threshold, yes_node, no_node, leaf = nodes[tree, node]
-                if leaf is not None:
-                    outputs[rows] += leaf
-                elif len(rows):
-                    below = inputs[feature].take(rows) < threshold
-                    pending.append((tree, yes_node, rows.compress(below)))
-                    pending.append((tree, no_node, rows.compress(~below)))
+            n_rows = len(columns[0])
+            inputs = np.concatenate([column.to_numpy(zero_copy_only=False) for column in columns])
+            rows, outputs = np.arange(n_rows), np.full(n_rows, base_score)
+            for place, depth in depths.items():
+                for _ in range(depth):
+                    below = inputs.take(slots.take(place) * n_rows + rows) < thresholds.take(place)
+                    place = children.take(2 * place + below)
+                outputs += leaves.take(place)
             return pa.array(outputs)
 
         return boosted_trees(*[values[name].cast("double") for name in features])
+
+    def _arrays(self, features: list[str]) -> list[np.ndarray]:
+        """Each node's feature slot, threshold, no and yes child, and leaf. Leaves loop back."""
+        slot_of = {name: slot for slot, name in enumerate(features)}
+        place_of = {(node.tree, node.node): place for place, node in enumerate(self.nodes)}
+
+        def flat(place: int, node: Node) -> tuple:
+            if node.leaf is not None:
+                return 0, 0.0, (place, place), node.leaf
+            children = place_of[node.tree, node.no_node], place_of[node.tree, node.yes_node]
+            return slot_of[node.feature], node.threshold, children, 0.0
+
+        return [np.array(column) for column in zip(*starmap(flat, enumerate(self.nodes)))]
+
+
+def _depth(root: int, children: np.ndarray) -> int:
+    """The number of steps after which every path from a root rests on a leaf."""
+    reached, depth = np.array([root]), 0
+    while (children[reached, 0] != reached).any():
+        reached, depth = np.unique(children[reached]), depth + 1
+    return depth

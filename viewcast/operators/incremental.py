@@ -15,6 +15,7 @@ from viewcast.operators.rolling import (
     totals_over,
     trailing_frame,
 )
+from viewcast.operators.upsert import newest_per_key
 
 _KEY = "channel_title"
 
@@ -35,6 +36,7 @@ def revised_totals(fresh: DataFrame, stored: DataFrame | None, days: int) -> Dat
     """The channel days whose trailing totals fresh sightings create or change.
 
     Each row keeps its own day's totals in ``daily``, from which later batches rebuild frames.
+    ``stored`` holds such rows, perhaps in several revisions; only those near a fresh day move.
     """
     parts = totals_by_day(fill_unknown(fresh), [_KEY]).withColumn("is_fresh", F.lit(True))
     if stored is not None:
@@ -45,8 +47,9 @@ def revised_totals(fresh: DataFrame, stored: DataFrame | None, days: int) -> Dat
         nearby = join_lookup(stored, reach, [_KEY], "inner").where(
             F.col(DAY).between(F.col("first_needed"), F.col("last_needed"))
         )
+        current = newest_per_key(nearby, [_KEY, DAY], ["revision"])
         parts = parts.unionByName(
-            nearby.select(_KEY, DAY, "daily.*", F.lit(False).alias("is_fresh"))
+            current.select(_KEY, DAY, "daily.*", F.lit(False).alias("is_fresh"))
         )
     daily = parts.groupBy(_KEY, DAY).agg(
         *summed_totals(), F.some("is_fresh").alias("has_fresh"), F.every("is_fresh").alias("is_new")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewcast.checkpoints import checkpointed_with
 from viewcast.columns import TRAIN, VALIDATION
-from viewcast.functions.dates import days_before, instant
+from viewcast.functions.dates import day_of, days_before, instant
 from viewcast.settings import FeatureSettings
 
 
@@ -25,8 +25,9 @@ def checkpointed_with_latest(rows: DataFrame) -> tuple[DataFrame, Column]:
     return stored, instant(seen["latest"])
 
 
-def checkpointed_with_days(rows: DataFrame, day: str) -> tuple[DataFrame, Column, Column]:
-    """Checkpoint rows and find the first and the last value of a date column in the same pass."""
+def checkpointed_with_days(rows: DataFrame, column: str) -> tuple[DataFrame, Column, Column]:
+    """Checkpoint rows and find the first and the last day in a column in the same pass."""
+    day = day_of(column)
     stored, seen = checkpointed_with(
         rows, first=F.min(day).cast("string"), last=F.max(day).cast("string")
     )

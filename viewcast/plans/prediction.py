@@ -12,7 +12,13 @@ from viewcast.columns import ENTITIES, OK
 from viewcast.jobs.feature_store import feature_tables, read_feature_tables
 from viewcast.jobs.prediction import predict_requests
 from viewcast.jobs.training import best_known_params, fit_final_model, new_run_id
-from viewcast.models.forecast import compare_versions, count_questions, forecast_table, with_output
+from viewcast.models.forecast import (
+    compare_versions,
+    count_questions,
+    forecast_table,
+    version_errors,
+    with_output,
+)
 from viewcast.models.registry import ModelRegistry, load_production
 from viewcast.operators.outcomes import weekly_forecast_errors
 from viewcast.operators.training_rows import prepare_training_rows
@@ -95,6 +101,15 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_version_errors(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
+) -> DataFrame:
+    """Each registered model's error on today's validation rows, to see if the right one serves."""
+    versions = read_table(spark, data_dir, "model_versions")
+    prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
+    return version_errors(prepared.validation, prepared.features, versions)
+
+
 def prediction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the deployed model's forecasts with the views that followed, week by week."""
     model = production_model_in(spark, data_dir)

@@ -1,13 +1,32 @@
 """DuckDB SQL for the forecasts of the registered models."""
 
 from viewcast.plans.inputs_sql import CATEGORY_FEATURES, CHANNEL_FEATURES, CLEAN, REQUESTS, calendar
+from viewcast.plans.training_data_sql import TRAINING
 
 SERVING = """
 serving AS (
     FROM model_versions WHERE stage = 'production' ORDER BY created_at DESC, version_id DESC LIMIT 1
 )"""
 
-# Walks the trees of ``models`` for each of ``requests``, one level per step of the recursion.
+# Walks the trees of ``models`` for each row of ``looked_up``, one level per step of the recursion.
+_WALK = """
+tree_nodes AS MATERIALIZED (SELECT version_id, unnest(nodes, recursive := true) FROM models),
+walk AS (
+    SELECT request_id, n.* FROM looked_up, tree_nodes n WHERE status = 'ok' AND n.node = 0
+    UNION ALL
+    SELECT request_id, n.*
+    FROM (
+        SELECT request_id, version_id, tree, if(value < threshold, yes_node, no_node) AS node
+        FROM walk LEFT JOIN inputs USING (request_id, feature) WHERE leaf IS NULL
+    ) JOIN tree_nodes n USING (version_id, tree, node)
+),
+outputs AS (
+    SELECT request_id, version_id, base_score + coalesce(leaves, 0) AS output
+    FROM (SELECT request_id, version_id, base_score FROM looked_up, models WHERE status = 'ok')
+    LEFT JOIN (SELECT request_id, version_id, sum(leaf) AS leaves FROM walk GROUP BY ALL)
+    USING (request_id, version_id)
+)"""
+
 OUTPUTS = f"""
 looked_up AS (
     SELECT r.*, {calendar("as_of")}, {CATEGORY_FEATURES}, {CHANNEL_FEATURES}, encoded,
@@ -25,22 +44,7 @@ inputs AS MATERIALIZED (
     UNION ALL
     SELECT request_id, unnest(encoded, recursive := true) FROM looked_up
 ),
-tree_nodes AS MATERIALIZED (SELECT version_id, unnest(nodes, recursive := true) FROM models),
-walk AS (
-    SELECT request_id, n.* FROM looked_up, tree_nodes n WHERE status = 'ok' AND n.node = 0
-    UNION ALL
-    SELECT request_id, n.*
-    FROM (
-        SELECT request_id, version_id, tree, if(value < threshold, yes_node, no_node) AS node
-        FROM walk LEFT JOIN inputs USING (request_id, feature) WHERE leaf IS NULL
-    ) JOIN tree_nodes n USING (version_id, tree, node)
-),
-outputs AS (
-    SELECT request_id, version_id, base_score + coalesce(leaves, 0) AS output
-    FROM (SELECT request_id, version_id, base_score FROM looked_up, models WHERE status = 'ok')
-    LEFT JOIN (SELECT request_id, version_id, sum(leaf) AS leaves FROM walk GROUP BY ALL)
-    USING (request_id, version_id)
-)"""
+{_WALK}"""
 
 SERVED = f"{SERVING}, models AS (FROM serving), {OUTPUTS}"
 
@@ -91,6 +95,27 @@ SELECT version_id, version_id = (SELECT version_id FROM serving) AS is_serving,
 FROM models LEFT JOIN gaps USING (version_id) GROUP BY version_id
 """
 
+MODEL_VERSION_ERRORS = f"""
+WITH RECURSIVE {TRAINING}, {SERVING}, models AS (FROM model_versions),
+looked_up AS MATERIALIZED (
+    SELECT row_number() OVER () AS request_id, 'ok' AS status, *
+    FROM training WHERE split = 'validation'
+),
+inputs AS MATERIALIZED (
+    SELECT request_id, feature, value FROM looked_up UNPIVOT (
+        value FOR feature IN (is_weekday, year, month, {CATEGORY_FEATURES}, {CHANNEL_FEATURES})
+    )
+    UNION ALL
+    SELECT request_id, v.hot_column, (l.hot_column IS NOT DISTINCT FROM v.hot_column)::DOUBLE
+    FROM looked_up l, vocabulary v
+),
+{_WALK}
+SELECT version_id, version_id = (SELECT version_id FROM serving) AS is_serving, count(*) AS n_rows,
+       avg(output - log_view_count) AS bias, avg(abs(output - log_view_count)) AS mae,
+       sqrt(avg((output - log_view_count) ^ 2)) AS rmse
+FROM outputs JOIN looked_up USING (request_id) GROUP BY version_id
+"""
+
 OUTCOMES = """
 outcomes AS (
     SELECT request_id, count(view_count) AS n_rows, avg(ln(1 + view_count)) AS mean_log_views,

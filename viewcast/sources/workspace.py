@@ -35,6 +35,10 @@ class Workspace:
     def has(self, name: str) -> bool:
         return filesystem.exists(self.spark, self.path(name))
 
+    def mark(self, name: str) -> None:
+        """Leave an empty file, whose presence is the message."""
+        filesystem.write_text(self.spark, self.path(name), "")
+
     def folder(self, name: str) -> Workspace:
         return Workspace(self.spark, self.path(name))
 
@@ -93,15 +97,17 @@ class CommitLog:
         number = self.next_number() if number is None else number
         attempt = self.home.folder(f"{number:010d}-{uuid.uuid4().hex[:8]}")
         yield attempt
-        filesystem.write_text(attempt.spark, attempt.path(_COMMITTED), "")
+        attempt.mark(_COMMITTED)
 
     def read_latest(self, table: str) -> DataFrame:
         """A table of which each commit holds a whole new version."""
-        return self.read_all(table, skip=-1)
+        return self.read(table, list(self.commits().values())[-1:])
+
+    def read_all(self, table: str) -> DataFrame:
+        """A table to which each commit adds rows."""
+        return self.read(table, list(self.commits().values()))
 
-    def read_all(self, table: str, skip: int = 0) -> DataFrame:
-        """A table to which each commit adds rows, leaving out the first ``skip`` commits."""
-        commits = list(self.commits().values())[skip:]
+    def read(self, table: str, commits: Sequence[Workspace]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.home.root} yet")
         return self.home.spark.read.parquet(*[commit.path(table) for commit in commits])
