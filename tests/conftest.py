@@ -20,10 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, which a quick compiler serves best.
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             # A join that has lost its condition fails instead of multiplying rows.
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -51,7 +51,7 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 @contextmanager
 def running(calls: dict[Hashable, Callable[[], object]]) -> Iterator[dict[Hashable, Future]]:
     """Start slow, independent calls side by side; each test then waits for the one it is about."""
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         try:
             yield {key: pool.submit(call) for key, call in calls.items()}
         finally:

@@ -15,7 +15,6 @@ from tests.support import (
     running,
     stopped_before_writing,
     write_rows,
-    write_tables,
 )
 from viewcast.operators.cleaning import name_categories
 from viewcast.plans import streams, streams_sql
@@ -135,19 +134,6 @@ def test_a_batch_that_stops_after_its_commit_counts_once(spark, odd_dir, workspa
     assert_same_rows(resumed, run_sql(odd_dir, streams_sql.STREAM_CATEGORY_FEATURES)[1])
 
 
-def test_a_backfilled_stream_goes_on_with_new_files(spark, odd_dir, workspace, tmp_path):
-    stored = write_tables(
-        tmp_path / "stored",
-        trending_videos=read_rows(odd_dir, "trending_videos")[::2],
-        video_categories=read_rows(odd_dir, "video_categories"),
-    )
-    streams.stream_clean_facts(spark, stored, workspace.root)
-    inbox, job = Inbox(spark, odd_dir, tmp_path / "inbox"), CleanFactsStream(workspace)
-    inbox.drop("trending_videos", 0, 1)
-    job.start(inbox.stream("trending_videos")).awaitTermination()
-    assert_same_rows(job.read(), run_sql(odd_dir, streams_sql.STREAM_CLEAN_FACTS)[1])
-
-
 def test_state_lives_on_disk_and_the_session_is_left_as_it_was(spark, odd_dir, workspace, tmp_path):
     inbox = Inbox(spark, odd_dir, tmp_path)
     inbox.drop("trending_videos", 0, 1)

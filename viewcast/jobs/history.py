@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.columns import COUNTERS
+from viewcast.operators.joins import join_lookup
 from viewcast.operators.upsert import newest_per_key, split_by_key
 from viewcast.sources.workspace import Workspace
 
@@ -39,8 +41,18 @@ def merge_history(versions: DataFrame, workspace: Workspace) -> DataFrame:
     """Commit the history with these versions merged in; those without a key are quarantined."""
     log = workspace.log("history")
     keyed, keyless = split_by_key(versions, _KEY)
+    merged = newest_per_key(keyed, _KEY, _NEWEST)
     if not log.is_empty():
-        keyed = log.read_latest("sightings").unionByName(keyed)
+        merged = _merged_into(log.read_latest("sightings"), checkpointed(merged))
     with log.commit() as commit:
-        commit.write_all(sightings=newest_per_key(keyed, _KEY, _NEWEST), quarantine=keyless)
+        commit.write_all(sightings=merged, quarantine=keyless)
     return log.read_latest("sightings")
+
+
+def _merged_into(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Only the keys of the batch compete, so a small batch does not shuffle the history."""
+    keys = batch.select(*_KEY, F.lit(True).alias("contested"))
+    marked = join_lookup(history, keys, _KEY)
+    rivals = marked.where("contested").drop("contested").unionByName(batch)
+    untouched = marked.where(F.isnull("contested")).drop("contested")
+    return untouched.unionByName(newest_per_key(rivals, _KEY, _NEWEST))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from viewcast.checkpoints import checkpointed, checkpointed_with
 from viewcast.functions.names import column_named
 from viewcast.functions.numbers import total
+from viewcast.parallel import side_by_side
 
 # Session settings, and their values where the session has none.
 BROADCAST_BYTES = "spark.viewcast.join.broadcastBytes"
@@ -32,9 +33,26 @@ def join_lookup(
     where they are. Otherwise both sides are shuffled, and the rows of a hot key are spread over
     several tasks. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    keys = list(keys)
-    lookup, measured = checkpointed_with(lookup, size=total(_row_bytes(lookup)))
-    if measured["size"] <= _setting(rows, BROADCAST_BYTES):
+    return _join_measured(rows, *_measured(lookup), list(keys), how)
+
+
+def join_lookups(rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """Left-join several lookups, given by their keys, in turn. They are computed side by side."""
+    measured = side_by_side(rows.sparkSession, _measured, lookups.values())
+    for keys, (lookup, size) in zip(lookups, measured):
+        rows = _join_measured(rows, lookup, size, list(keys), "left")
+    return rows
+
+
+def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
+    stored, seen = checkpointed_with(lookup, size=total(_row_bytes(lookup)))
+    return stored, seen["size"]
+
+
+def _join_measured(
+    rows: DataFrame, lookup: DataFrame, size: int, keys: list[str], how: str
+) -> DataFrame:
+    if size <= _setting(rows, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         # A stream cannot be sampled in advance; the size of its batches bounds each key.

@@ -21,7 +21,7 @@ from viewcast.columns import (
 )
 from viewcast.functions.dates import calendar_features, day_of
 from viewcast.functions.numbers import ratio, total
-from viewcast.operators.joins import join_lookup
+from viewcast.operators.joins import join_lookups
 from viewcast.settings import FeatureSettings
 
 DAY = "trending_day"
@@ -133,11 +133,12 @@ def with_rolling_features(
 
     ``facts`` is read once per entity and once more for the result, so it should be checkpointed.
     """
-    rows = with_day(facts).drop("likes", "comment_count")
     # Channels go first: if their join has to shuffle, the rows are still narrow.
-    for entity in reversed(entities):
-        frames = features_by_day(facts, entity, settings)
-        rows = join_lookup(rows, frames, [ENTITY_KEYS[entity], DAY])
+    frames = {
+        (ENTITY_KEYS[entity], DAY): features_by_day(facts, entity, settings)
+        for entity in reversed(entities)
+    }
+    rows = join_lookups(with_day(facts).drop("likes", "comment_count"), frames)
     return rows.withColumns(calendar_features(DAY)).select(
         "channel_title",
         "trending_date",

@@ -14,7 +14,7 @@ from viewcast.columns import CALENDAR_FEATURES, ENTITIES, ENTITY_KEYS, OK, UNKNO
 from viewcast.functions.dates import calendar_features
 from viewcast.functions.names import column_named
 from viewcast.operators.encoding import collect_categories
-from viewcast.operators.joins import join_lookup
+from viewcast.operators.joins import join_lookup, join_lookups
 
 
 @dataclass(frozen=True)
@@ -115,12 +115,9 @@ class Records:
 
         With ``fallback`` it is the whole ``unk`` record instead, and ``<entity>_fallback`` says so.
         """
-        rows = requests
-        for entity in reversed(ENTITIES):
-            rows = join_lookup(rows, self.tables[entity], [entity])
-            if fallback:
-                rows = self._fall_back(rows, entity)
-        return rows
+        lookups = {(entity,): self.tables[entity] for entity in reversed(ENTITIES)}
+        rows = join_lookups(requests, lookups)
+        return reduce(self._fall_back, ENTITIES, rows) if fallback else rows
 
     def every_combination(self) -> DataFrame:
         """Each channel's record beside each category's.

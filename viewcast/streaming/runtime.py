@@ -46,7 +46,7 @@ def replay(
     columns: Sequence[str] = ("*",),
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of about ``batches`` batches, with its rows unchanged.
 
     A table of enough files is read in place; a smaller one is first cut into files, once.
     """
