@@ -70,6 +70,22 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def tables_with_signal(seed: int = 1) -> dict[str, list[dict]]:
+    """The odd tables, outnumbered by channels whose views depend on channel and category."""
+    pick, tables = random.Random(seed), odd_tables(seed)
+    for number in range(120):
+        channel, size = f"Regular {number}", pick.uniform(2, 16)
+        for age in pick.sample(range(200), 50):
+            category = pick.choice(list(CATEGORIES))
+            views = int(math.exp(size + category / 4 + pick.gauss(0, 0.3)))
+            planted = {"channel_title": channel, "category_id": category, "view_count": views}
+            sighting = _sighting(pick, LATEST - timedelta(days=age))
+            tables["trending_videos"].append({**sighting, **planted})
+        for request_id in range(1_000 + number, 11_000, 1_000):
+            tables["prediction_requests"].append({**_request(pick, request_id), "channel": channel})
+    return tables
+
+
 def _sightings(pick: random.Random) -> list[dict]:
     edges = [0, 1, 6, 7, 8, 14, 21, 28, 171, 178, 185]
     ages = [pick.choice([*edges, *pick.sample(range(260), 6), *range(30)]) for _ in range(420)]

@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import assert_same_rows, facts_of
+from tests.support import assert_same_rows, facts_of, run_sql
 from viewcast.operators import sketches
+from viewcast.plans.exploration import approx_active_channels, approx_view_quantiles
+from viewcast.plans.quality_sql import CLEAN_FACTS
 from viewcast.small_tables import small_table
 
 
@@ -66,3 +68,27 @@ def test_frequent_channels_are_found_in_a_long_tail(spark):
         sketches.frequent_channels(requests, 0.002),
         [(name, counts[name], 20_000) for name in ("hot", "", "unk")],
     )
+
+
+def test_small_groups_of_odd_rows_get_exact_quantiles(spark, odd_dir):
+    groups = defaultdict(list)
+    for _, time, category, _, _, views in run_sql(odd_dir, CLEAN_FACTS)[1]:
+        groups[category, f"{time:%Y-%m}"].append(views)
+    shares = sketches.VIEW_QUANTILES.values()
+    expected = [
+        (*key, len(views), *[sorted(views)[math.ceil(share * len(views)) - 1] for share in shares])
+        for key, views in groups.items()
+    ]
+    assert_same_rows(approx_view_quantiles(spark, odd_dir), expected)
+
+
+def test_small_groups_of_odd_rows_get_exact_channel_counts(spark, odd_dir):
+    clean = run_sql(odd_dir, CLEAN_FACTS)[1]
+    seen = {(category, time.date(), channel) for channel, time, category, *_ in clean}
+
+    def channels(category, last_day, days: int) -> int:
+        in_frame = [row for row in seen if 0 <= (last_day - row[1]).days < days]
+        return len({channel for own, _, channel in in_frame if own == category})
+
+    expected = [(*key, channels(*key, 7), channels(*key, 28)) for key in {row[:2] for row in seen}]
+    assert_same_rows(approx_active_channels(spark, odd_dir), expected)

@@ -69,8 +69,9 @@ class ModelRegistry:
     def adopt(self, versions: DataFrame) -> None:
         """Start from versions that were registered elsewhere, unless there are some already."""
         if self._log.is_empty():
+            adopted = self._none().unionByName(versions, allowMissingColumns=True)
             with self._log.commit() as commit:
-                commit.write("versions", self._none().unionByName(versions, True))
+                commit.write("versions", adopted)
 
     def promote(self, model: BoostedModel, fitted_on: FeatureMatrix, run_id: str) -> None:
         """Save a model as the production version and archive the earlier ones.

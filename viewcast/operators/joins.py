@@ -16,7 +16,7 @@ from viewcast.parallel import side_by_side
 # Session settings, and their values where the session has none.
 BROADCAST_BYTES = "spark.viewcast.join.broadcastBytes"
 ROWS_PER_SALT = "spark.viewcast.join.rowsPerSalt"
-_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_SALT: 500_000}
+_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, ROWS_PER_SALT: 500_000}
 
 _MAX_SALTED_KEYS = 1_000_000
 _SAMPLED_ROWS_PER_SALT = 100

@@ -52,7 +52,9 @@ def frequent_channels(requests: DataFrame, share: float) -> DataFrame:
     those. The long tail of names is never shuffled.
     """
     asked = requests.select("channel").dropna()
-    candidates = asked.freqItems(["channel"], share / 2).select(
+    # One task merges the partial summaries, so there is only one per core.
+    per_core = asked.coalesce(requests.sparkSession.sparkContext.defaultParallelism)
+    candidates = per_core.freqItems(["channel"], share / 2).select(
         F.explode("channel_freqItems").alias("channel"), F.lit(True).alias("is_candidate")
     )
     counts, seen = checkpointed_with(
