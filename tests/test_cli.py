@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, read_rows, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, run_sql, write_rows
 from viewcast.cli import main
+from viewcast.plans.prediction_sql import SCORE_ALL_PAIRS
 from viewcast.plans.quality_sql import CLEAN_FACTS
+from viewcast.small_tables import small_table
 
 SMALL_BUDGET = ["--trials", "1", "--trial-rounds", "2", "--final-rounds", "2"]
 
@@ -43,6 +45,17 @@ def test_plain_files_become_forecasts(run, workspace, tmp_path):
     assert forecasts == {"Small": pytest.approx(99), "Big": pytest.approx(99_999), "Nobody": None}
 
 
+def test_requests_without_a_day_take_the_given_one(spark, run, workspace, odd_dir):
+    serving = ["--deployed", odd_dir, "--allow-absent-features", "--as-of", "2024-03-17"]
+    expected = [row for row in run_sql(odd_dir, SCORE_ALL_PAIRS)[1] if row[:2] == ("Hot", "Tunes")]
+    schema = "request_id int, channel string, category string"
+    workspace.write("undated", small_table(spark, [(1, "Hot", "Tunes")], schema))
+    for requests in (["--ask", "Hot", "Tunes"], ["--requests", workspace.path("undated")]):
+        run("predict", *requests, *serving)
+        answers = workspace.read("predictions").select("channel", "category", "predicted_views")
+        assert_same_rows(answers, expected)
+
+
 def test_refresh_needs_the_training_set_jobs_state(run, small_dir):
     run("land", "--deliveries", f"{small_dir}/raw_deliveries.parquet")
     with pytest.raises(FileNotFoundError, match="fitted_state"):

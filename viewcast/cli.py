@@ -8,6 +8,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,9 @@ from viewcast.plans.catalog import named_queries
 from viewcast.plans.inputs import production_model_in, stores_in
 from viewcast.session import build_session
 from viewcast.settings import DEFAULT_FEATURES, DEFAULT_TRAINING
-from viewcast.sources.files import read_categories, read_deliveries, read_facts
-from viewcast.sources.tables import SCHEMAS, ddl, read_parquet, read_table
+from viewcast.small_tables import small_table
+from viewcast.sources.files import read_categories, read_deliveries, read_facts, read_requests
+from viewcast.sources.tables import SCHEMAS, ddl, read_table
 from viewcast.sources.workspace import Workspace
 from viewcast.streaming.features import (
     CategoryFeaturesStream,
@@ -97,9 +99,14 @@ def _train(args: Namespace, workspace: Workspace) -> DataFrame:
 
 
 def _predict(args: Namespace, workspace: Workspace) -> DataFrame:
-    """Forecast the views of a table of requests with the production model."""
+    """Forecast the views of requests with the production model."""
+    if args.requests:
+        requests = read_requests(workspace.spark, args.requests, args.as_of)
+    else:
+        asked = [(number, *names, args.as_of) for number, names in enumerate(args.ask)]
+        requests = small_table(workspace.spark, asked, ddl(SCHEMAS["prediction_requests"]))
     return predict_requests(
-        read_parquet(workspace.spark, args.requests, SCHEMAS["prediction_requests"]),
+        requests,
         _serving_stores(args, workspace),
         _serving_model(args, workspace),
         workspace,
@@ -245,7 +252,15 @@ def _parser() -> argparse.ArgumentParser:
     add("weekly", _weekly, deliveries, deployed, run, features, training)
 
     predict = add("predict", _predict, deployed)
-    predict.add_argument("--requests", required=True, help="Parquet table of requests")
+    requests = predict.add_mutually_exclusive_group(required=True)
+    requests.add_argument("--requests", help="Parquet table of requests")
+    requests.add_argument("--ask", nargs=2, action="append", metavar=("CHANNEL", "CATEGORY"))
+    predict.add_argument(
+        "--as-of",
+        type=date.fromisoformat,
+        default=date.today(),
+        help="the day of requests that come without one; default: today",
+    )
     predict.add_argument("--on-unknown", choices=UNKNOWN_NAME_POLICIES, default="refuse")
     predict.add_argument("--allow-absent-features", action="store_true", help="treat them as null")
     predict.add_argument("--exact-inverse", action="store_true", help="use exp(x) - 1, not exp(x)")

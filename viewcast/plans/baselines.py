@@ -41,7 +41,11 @@ def baseline_report(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Store the validation error of predicting the overall, the category or the channel mean."""
+    """Store the validation error of predicting the overall, the category or the channel mean.
+
+    Errors are in log views. ``n_fallback`` counts the rows whose name train lacks, which get the
+    overall mean.
+    """
     workspace = _with_baseline_inputs(spark, data_dir, output, settings)
     return record_baselines(workspace, record=workspace)
 
@@ -62,14 +66,20 @@ def baseline_backtest(
     settings: FeatureSettings = DEFAULT_FEATURES,
     weeks: int = 12,
 ) -> DataFrame:
-    """Replay the baselines at weekly cutoffs, to see how stable their errors are."""
+    """Replay the baselines at weekly cutoffs, to see how stable their errors are.
+
+    One row per baseline and ``weeks_back``. Each replay has its own train and validation period.
+    """
     return weekly_errors(facts_in(spark, data_dir), weeks, settings)
 
 
 def baseline_errors_by_segment(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> DataFrame:
-    """The baselines' errors by category and by new or known channel, to find cold starts."""
+    """The baselines' errors by category and by new or known channel, to find cold starts.
+
+    ``new_channel`` marks validation rows whose channel does not occur in train.
+    """
     rows = labelled_rows(facts_in(spark, data_dir), settings)
     return errors_by_segment(split_rows(rows, TRAIN), split_rows(rows, VALIDATION))
 
@@ -80,7 +90,11 @@ def additive_baseline(
     settings: FeatureSettings = DEFAULT_FEATURES,
     penalty: float = 5.0,
 ) -> DataFrame:
-    """Fit channel and category effects together, shrinking those of rarely seen names."""
+    """Fit channel and category effects together, shrinking those of rarely seen names.
+
+    One row per name in train. A pair's forecast is the sum of its two ``log_views`` less train's
+    mean.
+    """
     rows = labelled_rows(facts_in(spark, data_dir), settings)
     return fit_additive(split_rows(rows, TRAIN), penalty)
 

@@ -17,12 +17,19 @@ from viewcast.sources.workspace import Workspace
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, distinct values and ranges of every column of the raw sightings."""
+    """Missing values, distinct values and ranges of every column of the raw sightings.
+
+    The range of a text is that of its length, and the range of a time is in microseconds since
+    1970.
+    """
     return profile_columns(read_table(spark, data_dir, "trending_videos"))
 
 
 def exploratory_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write distributions, interactions, patterns of nulls and alerts as table and Markdown."""
+    """Write distributions, interactions, patterns of nulls and alerts as table and Markdown.
+
+    One row per finding: its ``section``, ``subject``, ``bucket``, ``metric`` and ``value``.
+    """
     findings = explore(
         read_table(spark, data_dir, "trending_videos"),
         read_table(spark, data_dir, "video_categories"),
@@ -34,33 +41,53 @@ def exploratory_report(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def top_channels(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Rank the channels that trend most in each category and month."""
+    """Rank the channels that trend most in each category and month.
+
+    More sightings rank first, then more views, then the title. ``unk`` is left out.
+    """
     return trends.leading_channels(clean(facts_in(spark, data_dir)), places)
 
 
 def video_trending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's unbroken runs of trending days, which show how often features count it."""
+    """Each video's unbroken runs of trending days, which show how often features count it.
+
+    One row per run, with the lowest and highest views during it. One missing day ends a run.
+    """
     return trends.trending_runs(read_table(spark, data_dir, "trending_videos"))
 
 
 def category_calendar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label by category, month and weekday flag, with all subtotals."""
+    """The label by category, month and weekday flag, with all subtotals.
+
+    A null in one of the three means all of its values.
+    """
     return trends.label_subtotals(clean(facts_in(spark, data_dir)))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the upper quantiles of views per category and month."""
+    """Estimate the median and the upper quantiles of views per category and month.
+
+    Each estimate is a view count that occurs, with a rank error well below half a percent.
+    """
     return sketches.view_quantiles(clean(facts_in(spark, data_dir)))
 
 
 def approx_active_channels(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = (7, 28)
 ) -> DataFrame:
-    """Estimate per category and day how many different channels trended over the trailing days."""
+    """Estimate per category and day how many different channels trended over the trailing days.
+
+    The estimates have a standard error of about one percent, and are close to exact for small
+    counts.
+    """
     # Repeats cannot change a distinct count, so the shuffle that would remove them is saved.
     return sketches.active_channels(fill_unknown(usable(facts_in(spark, data_dir))), horizons)
 
 
 def approx_frequent_channels(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the channels that are asked for most, and so the hot records of the store."""
+    """Find the channels that are asked for most, and so the hot records of the store.
+
+    Every channel with at least ``share`` of the requests is listed. Retries count, as they load the
+    store too.
+    """
     return sketches.frequent_channels(requests_in(spark, data_dir), share)

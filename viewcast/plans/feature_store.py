@@ -33,7 +33,11 @@ def feature_refresh(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Publish current features into copies of the stores; show every feature of every record."""
+    """Publish current features into copies of the stores; show every feature of every record.
+
+    A new record replaces the stored one whole. Names without a new record stay as they were, with
+    ``refreshed`` false.
+    """
     facts, workspace = _facts_and_saved_state(spark, data_dir, output, settings)
     stores = refresh_features(facts, workspace, stores_in(spark, data_dir), settings)
     values = [
@@ -55,7 +59,11 @@ def feature_snapshot(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Model-ready features at the latest time, of its sightings and of a padding row per name."""
+    """Model-ready features at the latest time, of its sightings and of a padding row per name.
+
+    The padding rows have zero counters and give idle names a current frame. Both serving tables are
+    cut from these rows.
+    """
     facts, workspace = _facts_and_saved_state(spark, data_dir, output, settings)
     snapshot = load_state(workspace).transform(snapshot_rows(facts, settings))
     return snapshot.select(
@@ -69,7 +77,10 @@ def channel_feature_table(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Store one current record per channel ever seen, and the fallback record."""
+    """Store one current record per channel ever seen, and the fallback record.
+
+    The fallback record, ``unk``, holds the mean of each feature over the channels.
+    """
     features = settings.scaled_features(["channel"])
     if set(features) & set(settings.range_features):
         return _write_scaled_table(spark, data_dir, output, settings, "channel")
@@ -84,13 +95,19 @@ def category_feature_table(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Store one current, encoded record per category and the fallback; show a row per feature."""
+    """Store one current, encoded record per category and the fallback; show a row per feature.
+
+    The fallback record, ``unk``, holds means, so its one-hot values are fractions.
+    """
     table = _write_scaled_table(spark, data_dir, output, settings, "category")
     return feature_values(table, "category")
 
 
 def item_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the lists of channels and categories that a forecast may be asked for."""
+    """Store the lists of channels and categories that a forecast may be asked for.
+
+    Each list has every name with a usable sighting, and ``unk``.
+    """
     names = checkpointed(names_seen(facts_in(spark, data_dir)))
     stored = Workspace.at(spark, output).write_all(
         **{f"{entity}_list": name_list(names, entity) for entity in ENTITY_KEYS}
@@ -103,7 +120,11 @@ def item_lists(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def feature_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the waiting channel records into a copy of the store; the newest of each title wins."""
+    """Write the waiting channel records into a copy of the store; the newest of each title wins.
+
+    A record is replaced whole, nulls included. ``change_kind`` is ``insert``, ``replace`` or
+    ``keep``.
+    """
     return apply_channel_updates(
         read_table(spark, data_dir, "channel_updates"),
         Workspace.at(spark, output),
@@ -112,24 +133,38 @@ def feature_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which each set of features held for a channel."""
+    """The periods during which each set of features held for a channel.
+
+    ``valid_to`` is exclusive, and null for the period that still holds.
+    """
     updates = read_table(spark, data_dir, "channel_updates")
     return validity_periods(updates, "channel_title", list(CHANNEL_FEATURES))
 
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble each request's model input, using the fallback records for unknown names."""
+    """Assemble each request's model input, using the fallback records for unknown names.
+
+    One row per request. The two fallback flags say where ``unk`` stood in for the name that was
+    asked.
+    """
     return lookup_with_fallback(requests_in(spark, data_dir).distinct(), stores_in(spark, data_dir))
 
 
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the channel store, which never deletes, with the history of sightings."""
+    """Reconcile the channel store, which never deletes, with the history of sightings.
+
+    ``status`` is ``unpublished`` (not in the store), ``orphan`` (never sighted), ``idle`` (not
+    sighted for a week) or ``active``.
+    """
     store = read_table(spark, data_dir, "channel_store")
     return reconcile_channels(facts_in(spark, data_dir), store)
 
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many requests the stores can answer and how many name what they lack."""
+    """Per day, how many requests the stores can answer and how many name what they lack.
+
+    Retries count once. ``n_missing_channels`` is the number of different unknown channels.
+    """
     return daily_coverage(requests_in(spark, data_dir).distinct(), stores_in(spark, data_dir))
 
 

@@ -32,33 +32,51 @@ _NAME = ("entity", "name")
 def rolling_features(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> DataFrame:
-    """For each recent sighting, how its category and its channel did over the trailing days."""
+    """For each recent sighting, how its category and its channel did over the trailing days.
+
+    Per frame: the number of sightings, their average views and comments, and views per like, which
+    is infinite without likes and null without views as well. Nothing is imputed or scaled.
+    """
     return featured_rows(facts_in(spark, data_dir), settings).drop("split")
 
 
 def multi_horizon_features(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = (3, 7, 28)
 ) -> DataFrame:
-    """Rolling features over several horizons at once, for every sighting in history."""
+    """Rolling features over several horizons at once, for every sighting in history.
+
+    Each horizon adds eight columns, whose names end in its number of days.
+    """
     return _features_of_history(spark, data_dir, FeatureSettings(horizons=tuple(horizons)))
 
 
 def leak_free_features(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = (7,)
 ) -> DataFrame:
-    """Rolling features from earlier days only, which a sighting's own views cannot reach."""
+    """Rolling features from earlier days only, which a sighting's own views cannot reach.
+
+    One row per clean sighting in history. A name without earlier sightings has count 0 and nulls.
+    """
     settings = FeatureSettings(horizons=tuple(horizons), include_current_day=False)
     return _features_of_history(spark, data_dir, settings)
 
 
 def daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the daily series of sightings, views, likes and comments of every name."""
+    """Write the daily series of sightings, views, likes and comments of every name.
+
+    One row per ``entity`` (channel or category), ``name`` and day with clean sightings. Each series
+    lies in one file, in order of day.
+    """
     series = _daily_series(spark, data_dir).repartition(*_NAME).sortWithinPartitions(*_NAME, DAY)
     return Workspace.at(spark, output).write("daily_totals", series)
 
 
 def rolling_sums(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Trailing totals of every name on each day, also on days when it did not trend."""
+    """Trailing totals of every name on each day, also on days when it did not trend.
+
+    One row per ``entity``, ``name`` and ``frame_end`` whose frame is not empty, up to the latest
+    day.
+    """
     daily, _, last_day = checkpointed_with_days(_daily_series(spark, data_dir), DAY)
     return totals_by_frame(daily, _NAME, days, last_day)
 
@@ -66,7 +84,10 @@ def rolling_sums(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame
 def incremental_rolling_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the channel totals as of a week ago, then fold in all that has arrived since."""
+    """Store the channel totals as of a week ago, then fold in all that has arrived since.
+
+    The result equals a full recompute. ``change_kind`` is ``insert``, ``update`` or ``same``.
+    """
     last_arrival = latest_time(read_table(spark, data_dir, "trending_videos"), "arrived_at")
     facts = facts_in(spark, data_dir, "arrived_at")
     is_earlier = facts["arrived_at"] <= days_before(last_arrival, 7)
@@ -79,19 +100,30 @@ def incremental_rolling_refresh(
 def weekly_snapshot_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 26
 ) -> DataFrame:
-    """Write every channel's unscaled features as they stood at each of the last weekly runs."""
+    """Write every channel's unscaled features as they stood at each of the last weekly runs.
+
+    A run sees only the sightings that had arrived before it. A channel is listed from the first run
+    that saw it, with count 0 in idle weeks. Each run date is one partition of the stored table.
+    """
     snapshots = weekly_channel_features(facts_in(spark, data_dir, "arrived_at"), runs)
     return Workspace.at(spark, output).write("weekly_snapshots", snapshots, ["run_date"])
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Give each past request the features that could have been known when its day began."""
+    """Give each past request the features that could have been known when its day began.
+
+    Frames end on the day before ``as_of`` and leave out sightings that arrived later than that.
+    """
     facts = facts_in(spark, data_dir, "arrived_at")
     return features_at_request_time(requests_in(spark, data_dir), facts, days)
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Compare each name's averages in training with the published ones, which count padding."""
+    """Compare each name's averages in training with the published ones, which count padding.
+
+    One row per channel and category ever seen, except ``unk``. The gap is widest for names with few
+    sightings: with a single one, the published averages are half the true ones.
+    """
     return padding_effect(facts_in(spark, data_dir), days)
 
 

@@ -36,7 +36,11 @@ def batch_predict(
     settings: FeatureSettings = DEFAULT_FEATURES,
     params: TreeParams | None = None,
 ) -> DataFrame:
-    """Forecast every request with a newly trained, saved and reloaded model and fresh features."""
+    """Forecast every request with a newly trained, saved and reloaded model and fresh features.
+
+    One row per request. ``status`` is ``invalid`` (a null field), ``unknown_channel``,
+    ``unknown_category`` or ``ok``; only the last has ``predicted_views``.
+    """
     facts, workspace = facts_in(spark, data_dir), Workspace.at(spark, output)
     prepared = prepare_training_rows(facts, settings)
     tables = feature_tables(facts, prepared.state, settings)
@@ -56,7 +60,11 @@ def batch_predict(
 
 
 def production_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Forecast every request with the deployed model and stores, whose vocabularies may differ."""
+    """Forecast every request with the deployed model and stores, whose vocabularies may differ.
+
+    The model is the newest version in production. A feature that the stores lack takes the no side
+    of every split. Statuses are those of ``batch_predict``.
+    """
     answers = predict_requests(
         requests_in(spark, data_dir),
         stores_in(spark, data_dir),
@@ -85,7 +93,10 @@ def fallback_predict(spark: SparkSession, data_dir: str, output: str | None = No
 def score_all_pairs(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = date(2024, 3, 17)
 ) -> DataFrame:
-    """Write the forecast for one date of every channel and category that a user can choose."""
+    """Write the forecast for one date of every channel and category that a user can choose.
+
+    A service can then answer by key alone, without a model.
+    """
     model, stores = production_model_in(spark, data_dir), stores_in(spark, data_dir)
     stores = replace(stores, channel=spread(stores.channel))
     forecasts = forecast_table(stores, model.ensemble, as_of)
@@ -93,7 +104,10 @@ def score_all_pairs(
 
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all requests against every registered model and measure its gap to production."""
+    """Replay all requests against every registered model and measure its gap to production.
+
+    One row per version, over the requests that can be answered. Outputs and gaps are in log views.
+    """
     return compare_versions(
         requests_in(spark, data_dir).distinct(),
         stores_in(spark, data_dir),
@@ -111,7 +125,11 @@ def model_version_errors(
 
 
 def prediction_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the deployed model's forecasts with the views that followed, week by week."""
+    """Compare the deployed model's forecasts with the views that followed, week by week.
+
+    A request is matched if its channel trended in its category within a week from ``as_of``; its
+    error is then the forecast less the mean of those sightings, in log views.
+    """
     model = production_model_in(spark, data_dir)
     questions = count_questions(requests_in(spark, data_dir).distinct())
     forecasts = with_output(questions, stores_in(spark, data_dir), model.ensemble)

@@ -16,12 +16,20 @@ from viewcast.sources.workspace import Workspace
 
 
 def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sightings with categories named, repeats and incomplete rows gone, and names filled."""
+    """All sightings with categories named, repeats and incomplete rows gone, and names filled.
+
+    Repeats are judged by channel, time, category and counters alone, so two videos with equal
+    figures count as one sighting.
+    """
     return clean(facts_in(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count per month what cleaning keeps and drops, and write the dropped rows with the reason."""
+    """Count per month what cleaning keeps and drops, and write the dropped rows with the reason.
+
+    Every raw row has exactly one ``outcome``: ``no_category``, ``duplicate``, ``no_date``,
+    ``no_views``, ``kept_as_unk`` or ``kept``. Rows without a time fall into the month ``none``.
+    """
     outcomes = checkpointed(
         cleaning_outcomes(
             read_table(spark, data_dir, "trending_videos"),
@@ -35,16 +43,28 @@ def cleaning_audit(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw sightings that break each consistency rule."""
+    """Count the raw sightings that break each consistency rule.
+
+    The rules: required columns are filled, the category is listed, likes do not exceed views, a
+    video is seen only after publication, it has one view count per time, and that count never
+    falls.
+    """
     sightings = read_table(spark, data_dir, "trending_videos")
     return consistency_checks(sightings, read_table(spark, data_dir, "video_categories"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each weekly run missed, and so how far back features have to be recomputed."""
+    """Show what each weekly run missed, and so how far back features have to be recomputed.
+
+    A sighting is due at the first Sunday run after it, and late if it had not arrived by then.
+    ``n_channel_days`` counts the daily channel totals that the late rows belong to.
+    """
     return late_arrivals(read_table(spark, data_dir, "trending_videos"))
 
 
 def channel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group channel ids by shared titles, to find the histories that titles split or mix."""
+    """Group channel ids by shared titles, to find the histories that titles split or mix.
+
+    One row per id. Links are followed however long the chain; a missing title links nothing.
+    """
     return identity_groups(read_table(spark, data_dir, "trending_videos"))

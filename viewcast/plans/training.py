@@ -58,7 +58,11 @@ def retrain(
     settings: FeatureSettings = DEFAULT_FEATURES,
     training: TrainingSettings = QUICK_TRAINING,
 ) -> DataFrame:
-    """Build the sets, run the baselines and the search, fit the final model and promote it."""
+    """Build the sets, run the baselines and the search, fit the final model and promote it.
+
+    One row per baseline, one for the best trial and one for the final model. The last error is
+    measured on the model's own fitting rows, since no rows are held out from it.
+    """
     workspace = Workspace.at(spark, output)
     build_training_set(facts_in(spark, data_dir), workspace, settings)
     return train_and_promote(workspace, training)
@@ -71,7 +75,11 @@ def weekly_run(
     settings: FeatureSettings = DEFAULT_FEATURES,
     training: TrainingSettings = QUICK_TRAINING,
 ) -> DataFrame:
-    """Run the weekly chain from the deliveries to a new production model; describe its outputs."""
+    """Run the weekly chain from the deliveries to a new production model; describe its outputs.
+
+    One row per output, as read back. On the same workspace, a stopped run is resumed and a finished
+    one is not repeated.
+    """
     deliveries = read_table(spark, data_dir, "raw_deliveries")
     workspace = Workspace.at(spark, output)
     return run_week(deliveries, workspace, stores_in(spark, data_dir), settings, training)
@@ -84,7 +92,10 @@ def parameter_search(
     settings: FeatureSettings = DEFAULT_FEATURES,
     training: TrainingSettings = QUICK_TRAINING,
 ) -> DataFrame:
-    """Try parameter sets on the holdout and mark the best. MLlib has no leaf penalties to try."""
+    """Try parameter sets on the holdout and mark the best. MLlib has no leaf penalties to try.
+
+    One row per trial. The best trial is also stored, for ``final_model`` in the same workspace.
+    """
     prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
     sets = {split: prepared.table(split) for split in SPLITS}
     trials = record_search(sets, training, Workspace.at(spark, output), new_run_id())
@@ -105,7 +116,10 @@ def boosted_regression(
     settings: FeatureSettings = DEFAULT_FEATURES,
     params: TreeParams = DEFAULT_TREES,
 ) -> DataFrame:
-    """Fit boosted trees on train, predict every validation row, and record the error."""
+    """Fit boosted trees on train, predict every validation row, and record the error.
+
+    The features include each row's own day, so the error flatters; see ``leak_free_model``.
+    """
     prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
     train = FeatureMatrix.of(prepared.train, prepared.features)
     model = BoostedModel.fit(train, DEFAULT_TRAINING.trial_rounds, params)
@@ -120,7 +134,10 @@ def leak_free_model(
     settings: FeatureSettings = DEFAULT_FEATURES,
     params: TreeParams = DEFAULT_TREES,
 ) -> DataFrame:
-    """Measure real forecasting skill: validate on features that exclude each sighting's own day."""
+    """Measure real forecasting skill: validate on features that exclude each sighting's own day.
+
+    One row per validation sighting, with its label and the ``prediction``, both in log views.
+    """
     earlier_days_only = replace(settings, include_current_day=False)
     prepared = prepare_forecast_rows(facts_in(spark, data_dir), earlier_days_only)
     train = FeatureMatrix.of(prepared.train, prepared.features)
@@ -154,7 +171,10 @@ def feature_importance(
     settings: FeatureSettings = DEFAULT_FEATURES,
     params: TreeParams | None = None,
 ) -> DataFrame:
-    """Each feature's share of the error reduction that the final model achieves."""
+    """Each feature's share of the error reduction that the final model achieves.
+
+    One row per feature in the model's order, unused ones too.
+    """
     workspace = Workspace.at(spark, output)
     prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
     model, _ = fit_final_model(prepared, params or best_known_params(workspace))
@@ -188,7 +208,10 @@ def model_backtest(
     params: TreeParams = DEFAULT_TREES,
     weeks: int = 4,
 ) -> DataFrame:
-    """Replay weekly retrainings, each with its own preprocessing, against the global baseline."""
+    """Replay weekly retrainings, each with its own preprocessing, against the global baseline.
+
+    One row per ``weeks_back``. A replay sees no sighting after its own cutoff.
+    """
     facts = facts_in(spark, data_dir)
     latest = latest_time(usable(facts))
 

@@ -23,7 +23,12 @@ def training_set(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Store the train and validation sets; show their rows, naming each one's hot column."""
+    """Store the train and validation sets; show their rows, naming each one's hot column.
+
+    Gaps are imputed first; then the channel averages and the label are log-scaled, and the
+    category's average views are scaled to train's range. ``hot_column`` is null for a category that
+    train lacks.
+    """
     built = build_training_set(facts_in(spark, data_dir), Workspace.at(spark, output), settings)
     return built.rows.select(
         "split", "channel_title", "trending_date", *built.numeric_features, LABEL, "hot_column"
@@ -36,14 +41,20 @@ def fitted_state(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Fit the scaler and the category vocabulary on train, save them, and show the saved copy."""
+    """Fit the scaler and the category vocabulary on train, save them, and show the saved copy.
+
+    The first slots hold the range of each scaled feature, the others one category each.
+    """
     return save_state(fit_state(facts_in(spark, data_dir), settings), Workspace.at(spark, output))
 
 
 def imputation_report(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> DataFrame:
-    """Per split and feature, the missing and infinite values and what takes their place."""
+    """Per split and feature, the missing and infinite values and what takes their place.
+
+    The fill values are given even where nothing needs filling.
+    """
     rows = featured_rows(facts_in(spark, data_dir), settings)
     return fill_values(rows, settings.rolling_features())
 
@@ -54,7 +65,10 @@ def feature_matrix(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Store both splits as labelled arrays of ordered features, and the names in that order."""
+    """Store both splits as labelled arrays of ordered features, and the names in that order.
+
+    A feature that imputation could not fill fails the job.
+    """
     prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
     matrix = prepared.rows.select(
         "split", F.col(LABEL).alias("label"), feature_array(prepared.features).alias("features")
@@ -70,7 +84,10 @@ def dataset_profile(
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> DataFrame:
-    """Size, columns and a content version of each stored set, to trace runs to their data."""
+    """Size, columns and a content version of each stored set, to trace runs to their data.
+
+    One row each for ``train``, ``validation`` and both ``combined``.
+    """
     workspace = Workspace.at(spark, output)
     build_training_set(facts_in(spark, data_dir), workspace, settings)
     return profile_datasets(read_sets(workspace))
@@ -79,7 +96,11 @@ def dataset_profile(
 def feature_drift(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> DataFrame:
-    """How far each rolling feature and the label moved from train to validation."""
+    """How far each rolling feature and the label moved from train to validation.
+
+    ``psi`` is the population stability index over train's deciles. It is 0 for equal distributions;
+    above 0.25 is commonly read as a large shift.
+    """
     prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
     return drift(prepared.rows, [*settings.scaled_features(), LABEL])
 
@@ -87,6 +108,9 @@ def feature_drift(
 def feature_correlations(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_FEATURES
 ) -> DataFrame:
-    """Correlate train's numeric features and its label, to expose redundancy and leakage."""
+    """Correlate train's numeric features and its label, to expose redundancy and leakage.
+
+    One row per two columns. The coefficient is null if either of them is constant.
+    """
     prepared = prepare_training_rows(facts_in(spark, data_dir), settings)
     return correlations(prepared.train, [*prepared.numeric_features, LABEL])

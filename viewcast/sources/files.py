@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,15 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_requests(spark: SparkSession, path: str, default_day: date) -> DataFrame:
+    """Requests from Parquet. If the table has no ``as_of``, they all ask about ``default_day``."""
+    schema = SCHEMAS["prediction_requests"]
+    if "as_of" in spark.read.parquet(require_path(spark, path)).columns:
+        return read_parquet(spark, path, schema)
+    undated = {name: kind for name, kind in schema.items() if name != "as_of"}
+    return read_parquet(spark, path, undated).withColumn("as_of", F.lit(default_day))
+
+
 def _read_or_fail(name: str) -> Column:
     """Read any ISO time as its clock time, and a whole number also if it is written as ``12.0``."""
     text = F.col(name)
