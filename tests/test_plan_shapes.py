@@ -4,17 +4,27 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import plan_of
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, plan_of, write_tables
+from viewcast.columns import DAY
+from viewcast.functions.dates import instant
+from viewcast.jobs.landing import LandingZone
+from viewcast.operators.periods import trailing_days
 from viewcast.plans import exploration, feature_store, features, ingestion
+from viewcast.plans.feature_store_sql import CHANNEL_FEATURE_TABLE
+from viewcast.plans.features_sql import ROLLING_FEATURES
+from viewcast.sources.tables import read_table
 
 
 @pytest.fixture
 def plans_of(spark, small_dir, monkeypatch):
     """The plans of all that a query checkpoints, followed by the plan of its result."""
 
-    def run(query) -> list[str]:
+    def run(query, data_dir: str = small_dir) -> list[str]:
         frame_class, plans = type(spark.range(0)), []
         checkpoint = frame_class.checkpoint
 
@@ -24,7 +34,7 @@ def plans_of(spark, small_dir, monkeypatch):
 
         with monkeypatch.context() as patches:
             patches.setattr(frame_class, "checkpoint", explain_and_checkpoint)
-            result = query(spark, small_dir)
+            result = query(spark, data_dir)
         return [*plans, plan_of(result)]
 
     return run
@@ -49,6 +59,41 @@ def test_the_time_cutoff_reaches_the_scan_and_long_texts_stay_unread(plans_of, q
     assert "Python" not in text
 
 
+@pytest.fixture(scope="module")
+def by_day_dir(odd_dir, tmp_path_factory):
+    """The odd tables, with the sightings partitioned by day."""
+    tables = {name: rows for name, rows in odd_tables().items() if name != "trending_videos"}
+    folder = write_tables(tmp_path_factory.mktemp("by_day"), **tables)
+    sightings = pq.read_table(f"{odd_dir}/trending_videos.parquet")
+    with_day = sightings.append_column(DAY, sightings["trending_date"].cast(pa.date32()))
+    pq.write_to_dataset(with_day, f"{folder}/trending_videos.parquet", [DAY])
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (features.rolling_features, ROLLING_FEATURES),
+        (feature_store.channel_feature_table, CHANNEL_FEATURE_TABLE),
+    ],
+    ids=["trailing time", "range of days"],
+)
+def test_cutoffs_prune_day_partitions(spark, plans_of, by_day_dir, odd_dir, query, sql):
+    text = "".join(plans_of(query, by_day_dir))
+    assert re.search(r"PartitionFilters: .*trending_day#\d+ >=", text)
+    assert_matches_sql(query(spark, by_day_dir), odd_dir, sql)
+
+
+def test_cutoffs_skip_old_landed_records(spark, odd_dir, workspace):
+    zone = LandingZone(workspace)
+    zone.land(read_table(spark, odd_dir, "raw_deliveries"))
+    recent = trailing_days(zone.facts(), instant("2024-03-10 12:00:00"), 7)
+    assert "GreaterThanOrEqual(trending_day,2024-03-03)" in plan_of(recent)
+    for file in zone.records().inputFiles():
+        days = pq.read_table(file)[DAY].drop_null().to_pylist()
+        assert days == sorted(days)
+
+
 def test_more_horizons_cost_no_more_shuffles_or_sorts(plans_of):
     one, three = plans_of(features.leak_free_features), plans_of(features.multi_horizon_features)
     assert steps(one, "Exchange") == steps(three, "Exchange") == 5

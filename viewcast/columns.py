@@ -19,6 +19,9 @@ ENTITIES = tuple(ENTITY_KEYS)
 COUNTERS = ("likes", "comment_count", "view_count")
 FACT_COLUMNS = ("channel_title", "trending_date", "category", *COUNTERS)
 
+# The calendar day of ``trending_date``. Stored sightings may carry it, so that scans can skip.
+DAY = "trending_day"
+
 CALENDAR_FEATURES = ("is_weekday", "year", "month")
 
 # What is summed over a frame of days, and the features that are derived from those sums.

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.checkpoints import checkpointed
-from viewcast.columns import TOTALS
+from viewcast.columns import DAY, TOTALS
 from viewcast.operators.cleaning import distinct_usable
 from viewcast.operators.incremental import revised_totals, unseen_rows
-from viewcast.operators.periods import checkpointed_with_days, on_days
-from viewcast.operators.rolling import DAY
+from viewcast.operators.periods import checkpointed_with_days, in_day_order, on_days
 from viewcast.sources.keyed_table import KeyedTable
 from viewcast.sources.workspace import Workspace
 
@@ -35,7 +34,7 @@ class RollingChannelTotals:
             seen = on_days(self._log.read_all("sightings"), first_day, last_day)
             fresh, stored = checkpointed(unseen_rows(fresh, seen)), self._table.versions()
         changes = revised_totals(fresh, stored, self._days).withColumn("revision", F.lit(revision))
-        self._table.upsert(changes, sightings=fresh)
+        self._table.upsert(changes, sightings=in_day_order(fresh))
 
     def read(self) -> DataFrame:
         """The totals. ``change_kind`` says what the last batch did to each row."""

@@ -16,6 +16,7 @@ from viewcast.operators.deliveries import (
     verdicts,
 )
 from viewcast.operators.joins import join_lookup
+from viewcast.operators.periods import in_day_order
 from viewcast.parallel import spread
 from viewcast.sources.workspace import Workspace
 
@@ -47,7 +48,7 @@ class LandingZone:
             lines = checkpointed(parse_lines(raw))
             judged = load.write("verdicts", verdicts(lines))
             load.write_all(
-                records=accepted_records(lines, judged),
+                records=in_day_order(accepted_records(lines, judged)),
                 categories=category_rows(category_documents(raw)),
             )
 

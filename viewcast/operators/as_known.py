@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.checkpoints import checkpointed
-from viewcast.columns import ENTITIES, ENTITY_KEYS, TOTALS, frame_feature_names
+from viewcast.columns import DAY, ENTITIES, ENTITY_KEYS, TOTALS, frame_feature_names
 from viewcast.functions.dates import day_of, next_run_day
 from viewcast.operators.cleaning import clean_with_arrival, fill_unknown, usable
 from viewcast.operators.joins import join_lookup
 from viewcast.operators.periods import checkpointed_with_days, checkpointed_with_latest, on_days
 from viewcast.operators.rolling import (
-    DAY,
     frame_features,
     sighting_totals,
     summed_totals,

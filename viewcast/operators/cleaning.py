@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from viewcast.columns import ENTITY_KEYS, FACT_COLUMNS, UNKNOWN
 from viewcast.operators.joins import join_lookup
-from viewcast.operators.periods import checkpointed_with_latest, latest_time, trailing_days
+from viewcast.operators.periods import (
+    checkpointed_with_latest,
+    day_if_stored,
+    latest_time,
+    trailing_days,
+)
 from viewcast.settings import FeatureSettings
 
 SIGHTING_COLUMNS = tuple("category_id" if name == "category" else name for name in FACT_COLUMNS)
@@ -20,13 +25,14 @@ def name_categories(sightings: DataFrame, categories: DataFrame, *extra: str) ->
 
     Sightings with a null or unlisted id vanish; an id that is listed twice gives two rows.
     """
+    carried = [*extra, *day_if_stored(sightings)]
     named = join_lookup(
-        sightings.select(*SIGHTING_COLUMNS, *extra),
+        sightings.select(*SIGHTING_COLUMNS, *carried),
         categories.select("category_id", "category"),
         ["category_id"],
         "inner",
     )
-    return named.select(*FACT_COLUMNS, *extra)
+    return named.select(*FACT_COLUMNS, *carried)
 
 
 def usable(facts: DataFrame) -> DataFrame:

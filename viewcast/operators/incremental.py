@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.columns import FACT_COLUMNS, TOTALS
+from viewcast.columns import DAY, FACT_COLUMNS, TOTALS
 from viewcast.operators.cleaning import fill_unknown
 from viewcast.operators.joins import join_lookup
-from viewcast.operators.rolling import (
-    DAY,
-    summed_totals,
-    totals_by_day,
-    totals_over,
-    trailing_frame,
-)
+from viewcast.operators.rolling import summed_totals, totals_by_day, totals_over, trailing_frame
 from viewcast.operators.upsert import newest_per_key
 
 _KEY = "channel_title"

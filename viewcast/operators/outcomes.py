@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.columns import DAY
 from viewcast.functions.dates import day_of, week_start
 from viewcast.functions.numbers import total, weighted_mean
 from viewcast.operators.cleaning import clean
 from viewcast.operators.periods import checkpointed_with_days, on_days
-from viewcast.operators.rolling import DAY, frames_holding
+from viewcast.operators.rolling import frames_holding
 
 OUTCOME_DAYS = 7
 

@@ -1,6 +1,8 @@
 """Periods that count back from the latest sighting.
 
-The latest time is fetched once and used as a literal, so that cutoffs reach the scans.
+The latest time is fetched once and used as a literal, so that cutoffs reach the scans. Spark does
+not skip Parquet data by a zone-free timestamp, though, so where the rows also have their day as a
+date column, the cutoffs are applied to that as well.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.checkpoints import checkpointed_with
-from viewcast.columns import TRAIN, VALIDATION
+from viewcast.columns import DAY, TRAIN, VALIDATION
 from viewcast.functions.dates import day_of, days_before, instant
 from viewcast.settings import FeatureSettings
 
@@ -36,14 +38,26 @@ def checkpointed_with_days(rows: DataFrame, column: str) -> tuple[DataFrame, Col
 
 def trailing_days(rows: DataFrame, latest: Column, days: int) -> DataFrame:
     """Keep the sightings at most ``days`` before ``latest``. The time of day counts."""
-    return rows.where(F.col("trending_date") >= days_before(latest, days))
+    start = days_before(latest, days)
+    return _pruned(rows, F.col(DAY) >= day_of(start)).where(F.col("trending_date") >= start)
 
 
 def on_days(rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Keep the sightings of a range of calendar days, both ends included."""
     time = F.col("trending_date")
     start, end = first_day.cast("timestamp_ntz"), F.date_add(last_day, 1).cast("timestamp_ntz")
-    return rows.where((time >= start) & (time < end))
+    nearby = _pruned(rows, F.col(DAY).between(first_day, last_day))
+    return nearby.where((time >= start) & (time < end))
+
+
+def day_if_stored(rows: DataFrame) -> list[str]:
+    """The day column, if the rows have one, for a projection to carry along."""
+    return [DAY] if (DAY, "date") in rows.dtypes else []
+
+
+def in_day_order(rows: DataFrame) -> DataFrame:
+    """Lay sightings out for storage, so that a cutoff skips most of each file. Needs no shuffle."""
+    return rows.withColumn(DAY, day_of("trending_date")).sortWithinPartitions(DAY)
 
 
 def with_split(rows: DataFrame, latest: Column, settings: FeatureSettings) -> DataFrame:
@@ -57,3 +71,7 @@ def with_split(rows: DataFrame, latest: Column, settings: FeatureSettings) -> Da
 def split_rows(rows: DataFrame, split: str) -> DataFrame:
     """The rows of one split."""
     return rows.where(F.col("split") == split)
+
+
+def _pruned(rows: DataFrame, day_condition: Column) -> DataFrame:
+    return rows.where(day_condition) if day_if_stored(rows) else rows

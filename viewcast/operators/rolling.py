@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from viewcast.columns import (
     CALENDAR_FEATURES,
     COUNTERS,
+    DAY,
     ENTITIES,
     ENTITY_KEYS,
     TOTALS,
@@ -24,8 +25,6 @@ from viewcast.functions.numbers import ratio, total
 from viewcast.operators.joins import join_lookups
 from viewcast.settings import FeatureSettings
 
-DAY = "trending_day"
-
 
 def with_day(facts: DataFrame) -> DataFrame:
     return facts.withColumn(DAY, day_of("trending_date"))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.checkpoints import checkpointed_with
+from viewcast.columns import DAY
 from viewcast.functions.dates import month_of
 from viewcast.operators.joins import join_lookup
-from viewcast.operators.rolling import DAY, trailing_frame, with_day
+from viewcast.operators.rolling import trailing_frame, with_day
 
 VIEW_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from viewcast.checkpoints import checkpointed
+from viewcast.columns import DAY
 from viewcast.functions.dates import days_before
 from viewcast.jobs.channel_totals import RollingChannelTotals
 from viewcast.operators.as_known import features_at_request_time, weekly_channel_features
 from viewcast.operators.cleaning import clean
 from viewcast.operators.periods import checkpointed_with_days, latest_time
 from viewcast.operators.rolling import (
-    DAY,
     per_entity,
     totals_by_day,
     totals_by_frame,

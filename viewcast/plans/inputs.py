@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from viewcast.models.registry import ModelVersion, load_production
 from viewcast.operators.cleaning import name_categories
 from viewcast.operators.serving import FeatureStores
-from viewcast.sources.tables import read_table
+from viewcast.sources.files import read_sightings_parquet
+from viewcast.sources.tables import read_table, table_path
 
 
 def facts_in(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """All sightings with their category titles, not yet cleaned."""
-    sightings = read_table(spark, data_dir, "trending_videos")
+    sightings = read_sightings_parquet(spark, table_path(data_dir, "trending_videos"), *extra)
     return name_categories(sightings, read_table(spark, data_dir, "video_categories"), *extra)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.checkpoints import checkpointed
+from viewcast.columns import DAY
 from viewcast.functions import csv_text
 from viewcast.operators.cleaning import SIGHTING_COLUMNS, name_categories
 from viewcast.operators.deliveries import REQUIRED_HEADERS, VALUE_READERS, category_items
@@ -28,8 +29,7 @@ def read_facts(spark: SparkSession, sightings_path: str, categories_path: str) -
         # The jobs pass over the facts several times; the text is parsed only once.
         sightings = checkpointed(spread(read_sightings_csv(spark, sightings_path)))
     else:
-        schema = {name: SCHEMAS["trending_videos"][name] for name in SIGHTING_COLUMNS}
-        sightings = read_parquet(spark, sightings_path, schema)
+        sightings = read_sightings_parquet(spark, sightings_path)
     return name_categories(sightings, categories)
 
 
@@ -40,6 +40,12 @@ def read_categories(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, SCHEMAS["video_categories"])
 
 
+def read_sightings_parquet(spark: SparkSession, path: str, *extra: str) -> DataFrame:
+    """The columns that facts are made of, any ``extra`` ones, and the day if the table has it."""
+    schema = {name: SCHEMAS["trending_videos"][name] for name in (*SIGHTING_COLUMNS, *extra)}
+    return read_parquet(spark, path, {**schema, DAY: "date"}, optional=[DAY])
+
+
 def read_sightings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed sightings from CSV files with one header. An unreadable value fails the job.
 
@@ -92,11 +98,8 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, path: str, default_day: date) -> DataFrame:
     """Requests from Parquet. If the table has no ``as_of``, they all ask about ``default_day``."""
-    schema = SCHEMAS["prediction_requests"]
-    if "as_of" in spark.read.parquet(require_path(spark, path)).columns:
-        return read_parquet(spark, path, schema)
-    undated = {name: kind for name, kind in schema.items() if name != "as_of"}
-    return read_parquet(spark, path, undated).withColumn("as_of", F.lit(default_day))
+    rows = read_parquet(spark, path, SCHEMAS["prediction_requests"], optional=["as_of"])
+    return rows if "as_of" in rows.columns else rows.withColumn("as_of", F.lit(default_day))
 
 
 def _read_or_fail(name: str) -> Column:

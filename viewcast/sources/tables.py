@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,12 +95,20 @@ def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> DataF
     return rows
 
 
-def read_parquet(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
-    """The columns of ``schema`` from a Parquet file or folder."""
-    rows = require_columns(spark.read.parquet(require_path(spark, path)), schema, path)
-    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()])
+def read_parquet(
+    spark: SparkSession, path: str, schema: dict[str, str], optional: Collection[str] = ()
+) -> DataFrame:
+    """The columns of ``schema`` from a Parquet file or folder; ``optional`` ones may be absent."""
+    rows = spark.read.parquet(require_path(spark, path))
+    names = [name for name in schema if name not in optional or name in rows.columns]
+    require_columns(rows, names, path)
+    return rows.selectExpr(*[f"CAST({name} AS {schema[name]}) AS {name}" for name in names])
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, from ``<data_dir>/<name>.parquet``."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])

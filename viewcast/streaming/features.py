@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewcast.columns import ENTITY_KEYS, frame_feature_names
+from viewcast.columns import DAY, ENTITY_KEYS, frame_feature_names
 from viewcast.operators.rolling import (
-    DAY,
     frame_features,
     frames_holding,
     sighting_totals,

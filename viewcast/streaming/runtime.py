@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from viewcast.sources.tables import read_table
+from viewcast.sources.tables import read_table, table_path
 from viewcast.sources.workspace import CommitLog, Workspace
 
 # The arguments of ``DataStreamWriter.trigger``. The default works off the backlog and stops.
@@ -50,7 +50,7 @@ def replay(
 
     A table of enough files is read in place; a smaller one is first cut into files, once.
     """
-    spark, folder = workspace.spark, f"{data_dir}/{table}.parquet"
+    spark, folder = workspace.spark, table_path(data_dir, table)
     rows = read_table(spark, data_dir, table).select(*columns)
     if len(rows.inputFiles()) < max(batches, 2):
         log = workspace.log(f"replay/{table}")
