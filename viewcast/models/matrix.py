@@ -16,7 +16,7 @@ from viewcast.functions.names import column_named
 
 # A fit runs hundreds of short stages. Smaller tasks than this cost more to launch than to run,
 # and larger ones no longer fit into an executor's cache.
-_FEWEST_ROWS_PER_TASK = 10_000
+_FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 # MLlib's trees know no missing values; this number takes their place.
