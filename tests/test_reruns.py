@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, stopped_before_writing
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    run_sql,
+    stopped_before_writing,
+)
 from viewcast.jobs.channel_totals import RollingChannelTotals
 from viewcast.jobs.feature_store import read_stores
 from viewcast.jobs.history import arrived_versions, delivered_versions, merge_history
@@ -13,7 +20,8 @@ from viewcast.jobs.training_set import save_state
 from viewcast.operators.deliveries import RECORD_COLUMNS, valid_sightings
 from viewcast.operators.encoding import FittedState
 from viewcast.plans.feature_store import feature_refresh, feature_upsert
-from viewcast.plans.features_sql import INCREMENTAL_ROLLING_REFRESH
+from viewcast.plans.features import rolling_features
+from viewcast.plans.features_sql import INCREMENTAL_ROLLING_REFRESH, ROLLING_FEATURES
 from viewcast.plans.ingestion_sql import LAND_DELIVERIES, MERGE_DELIVERIES
 from viewcast.plans.inputs import facts_in
 from viewcast.plans.quality import clean_facts, cleaning_audit
@@ -102,3 +110,14 @@ def test_the_audit_writes_every_row_that_cleaning_drops(spark, odd_dir, workspac
     dropped = sum(row.n_rows for row in workspace.read("dropped_sightings").collect())
     raw = read_table(spark, odd_dir, "trending_videos")
     assert dropped == raw.count() - clean_facts(spark, odd_dir).count()
+
+
+def test_a_result_outlives_all_that_executors_hold(spark, odd_dir):
+    with configured(spark, AS_IF_LARGE):
+        result = rolling_features(spark, odd_dir)
+        result.collect()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        assert_matches_sql(result, odd_dir, ROLLING_FEATURES)
