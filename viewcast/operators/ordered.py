@@ -66,9 +66,13 @@ class OrderedRows:
         before = Window.rowsBetween(Window.unboundedPreceding, -1)
         slices_before = before.partitionBy(self.key).orderBy(direction(_SLICE))
         rows_before = before.partitionBy(self.key, _SLICE).orderBy(*map(direction, self.order))
-        # Only one key can cross the border between two slices, so there is one carry per slice.
+        # Only the keys at a slice's two ends can go on in another slice, which bounds the carries.
+        ends = self.sliced.groupBy(_SLICE).agg(
+            F.explode(F.array(F.min(self.key), F.max(self.key))).alias(self.key)
+        )
         carries = (
-            self.sliced.groupBy(self.key, _SLICE)
+            self.sliced.join(F.broadcast(ends), [self.key, _SLICE], "left_semi")
+            .groupBy(self.key, _SLICE)
             .agg(fold.aggregate(value).alias("_summary"))
             .withColumn("_carry", fold.aggregate(F.col("_summary")).over(slices_before))
             .where(F.col("_carry").isNotNull())
