@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -70,11 +71,20 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
     salts = F.coalesce("_salts", F.lit(1))
     # The salt depends on the row's content alone, so a retried task routes it the same way.
-    dealt = salted(rows, F.pmod(F.xxhash64(*map(column_named, rows.columns)), salts))
+    dealt = salted(rows, F.pmod(_row_hash(rows), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark refuses to hash maps and variants, so columns that hold any count by their text."""
+    columns = [
+        column_named(name).cast("string") if re.search("map<|variant", kind) else column_named(name)
+        for name, kind in rows.dtypes
+    ]
+    return F.xxhash64(*columns)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Estimate how many salts each hot key needs: a bounded table of two numbers per key.
 
