@@ -5,7 +5,7 @@
    free allocation and so no partner. That settles most of a corpus without moving its text.
 3. The others are indexed with their one-deletion neighbours, and pick their cheapest lists.
 4. Sets with the same leading candidate form blocks of bounded size. Two blocks meet in a task only
-   if each reads a list that the other is on, and there the candidates are verified.
+   if one reads a list that the other is on, and there the candidates are verified.
 
 So no pairs of documents are shuffled, and a large group of near copies is spread over many tasks.
 Counting its links still takes work in proportion to their number.
@@ -154,9 +154,11 @@ class JaccardJoin:
     def _verify(self, kernel: Callable[[Similarity, pa.Table], pa.Table], schema: str) -> DataFrame:
         similarity = self.similarity
         sides = F.explode(F.array_distinct(F.array("left", "right"))).alias("block")
-        meetings = _meetings(self.blocks).select("left", "right", sides)
+        meetings = _meetings(self.blocks).select("*", sides)
         return (
             self.blocks.join(meetings, "block")
+            .where(F.arrays_overlap("met_on", F.concat("probes", "lists")))
+            .drop("met_on")
             .groupBy("left", "right")
             .applyInArrow(lambda rows: kernel(similarity, rows), schema)
         )
@@ -211,7 +213,7 @@ def _in_blocks(probing: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _meetings(blocks: DataFrame) -> DataFrame:
-    """Pairs of blocks, ``left`` up to ``right``, each of which reads a list that the other is on.
+    """Blocks ``left`` and ``right``, with the lists that one reads and the other is on.
 
     Adaptive execution splits the join on a list that very many blocks are on.
     """
@@ -225,6 +227,5 @@ def _meetings(blocks: DataFrame) -> DataFrame:
         by_list("probes", "reader")
         .join(by_list("lists", "member"), "list")
         .groupBy(F.least(reader, member).alias("left"), F.greatest(reader, member).alias("right"))
-        .agg((F.some(reader <= member) & F.some(reader >= member)).alias("mutual"))
-        .where("mutual")
+        .agg(F.collect_set("list").alias("met_on"))
     )

@@ -65,6 +65,10 @@ def choose_probes(sets: DataFrame, similarity: Similarity, n_shingles: int) -> D
     ``sets`` has ``id``, ``text``, ``size`` and ``n_copies``. The result keeps those that have a
     candidate. ``probes`` names the lists that a set reads and ``lists`` those that it is on;
     ``leader`` is the lowest id on any that it reads.
+
+    Each of two similar sets finds the other, so it is enough if the one with the shorter lists
+    does. A set therefore leaves every list that is longer than all it reads. That clears the lists
+    of boilerplate of all but the few sets that consist of little else.
     """
     ship_package(sets.sparkSession)
     n_parts = part_count(sets.sparkSession, n_shingles, _SHINGLES_PER_INDEX_BUCKET)
@@ -172,7 +176,7 @@ class _Found(NamedTuple):
     lengths: np.ndarray
 
     def where(self, wanted: np.ndarray) -> _Found:
-        return _Found(*(column[wanted[self.segments]] for column in self))
+        return _Found(*(column[wanted] for column in self))
 
 
 def _choose(similarity: Similarity, rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -192,20 +196,23 @@ def _choose(similarity: Similarity, rows: pa.Table, answers: pa.Table) -> pa.Tab
     same = look_up(signed.wholes & ~_DELETED, np.arange(n_wholes))
     one_more = look_up(signed.wholes | _DELETED, np.arange(n_wholes))
     one_less = look_up(signed.deletions & ~_DELETED, signed.shingle_wholes)
-    after_deletion = look_up(signed.deletions | _DELETED, signed.shingle_wholes)
+    deleted = look_up(signed.deletions | _DELETED, signed.shingle_wholes)
     units = allocate(signed, np.maximum(cost(same) - 1, 0), cost(one_more) + cost(one_less))
-    read = [same.where(units >= 1), one_more.where(units == 2), one_less.where(units == 2)]
+    needs = [(same, 1), (one_more, 2), (one_less, 2)]
+    read = [found.where(units[found.segments] >= needed) for found, needed in needs]
 
     row_of = signed.placements.rows[signed.whole_placements]
-    leaders = rows["id"].to_numpy().copy()
+    leaders, longest = rows["id"].to_numpy().copy(), np.zeros(len(rows), np.uint32)
     for found in read:
         np.minimum.at(leaders, row_of[found.segments], found.firsts)
+        np.maximum.at(longest, row_of[found.segments], found.lengths)
+    kept = [own.where(own.lengths <= longest[row_of[own.segments]]) for own in (same, deleted)]
     probes = _names_by_row(read, row_of, len(rows))
     chosen = (
         rows.select(["id", "text", "size", "n_copies"])
         .append_column("leader", pa.array(leaders))
         .append_column("probes", probes)
-        .append_column("lists", _names_by_row([same, after_deletion], row_of, len(rows)))
+        .append_column("lists", _names_by_row(kept, row_of, len(rows)))
     )
     return chosen.filter(np.diff(probes.offsets.to_numpy()) > 0)
 

@@ -65,7 +65,7 @@ def _verified(similarity: Similarity, rows: pa.Table) -> _Links:
 
 
 def _candidates(similarity: Similarity, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of fitting sizes in which each is on a list that the other reads.
+    """Pairs of fitting sizes in which one is on a list that the other reads.
 
     Pairs within a block count only when the block is compared with itself.
     """
@@ -80,7 +80,7 @@ def _candidates(similarity: Similarity, rows: pa.Table) -> tuple[np.ndarray, np.
             bitmap |= members[name]
         found[row] = np.frombuffer(bitmap.to_bytes(found.shape[1], "little"), np.uint8)
     found = np.unpackbits(found, axis=1, count=len(rows), bitorder="little")
-    left, right = np.nonzero(np.triu(found & found.T, 1))
+    left, right = np.nonzero(np.triu(found | found.T, 1))
     sizes, blocks = rows["size"].to_numpy(), rows["block"].to_numpy()
     smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
     due = (blocks[left] != blocks[right]) | (blocks.min() == blocks.max())
