@@ -9,7 +9,7 @@ from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.llm.arrays import bounds_of, lists_of, run_heads, structs_of
@@ -67,14 +67,12 @@ def find_overlaps(
     passes = [
         stored(
             documents.select(digest.alias("key"), _overlaps(text, block, settings).alias("found"))
-            .select("key", F.explode("found").alias("found"))
+            .select("key", F.inline("found"))
             .distinct()
         )
         for block in blocks
     ]
-    found = reduce(DataFrame.union, passes).groupBy("key").agg(
-        F.sort_array(F.collect_list("found")).alias("found")
-    )
+    found = _merged_across_blocks(reduce(DataFrame.union, passes))
     overlaps = F.coalesce("found", F.array().cast(_OVERLAPS)).alias(output_column)
     return beside(documents.drop(output_column), digest, found).select("row.*", overlaps)
 
@@ -117,6 +115,22 @@ def _overlaps(text: Column, block: DataFrame, settings: OverlapSettings) -> Colu
     return apply_kernel(spark, lambda texts: _search(texts, *shared.value), text, _OVERLAPS)
 
 
+def _merged_across_blocks(matches: DataFrame) -> DataFrame:
+    """One sorted array per distinct text, since an item's passages may lie in several blocks."""
+    in_order = Window.partitionBy("key", "item_id").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merges = {"start": F.min, "end": F.max, "edits": F.min}
+    return (
+        matches.withColumn("opens", F.col("start") > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("key", "item_id", "run")
+        .agg(*[merge(name).alias(name) for name, merge in merges.items()])
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("item_id", "start", "end", "edits")).alias("found"))
+        .withColumn("found", F.sort_array("found"))
+    )
+
+
 def _cut_items(texts: pa.Array, settings: OverlapSettings) -> pa.Array:
     def passages(text: str) -> list[str]:
         folded, size = fold(text), settings.passage_chars

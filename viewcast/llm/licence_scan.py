@@ -18,8 +18,9 @@ from viewcast.llm.licence_rules import CATEGORIES, CUES, LEGAL_WORDING, RULES, S
 
 # Notices are wrapped, so a line break ends a sentence only before a blank line or a new notice.
 _MARGIN = r"[^\p{L}\p{N}\n]*+"
+_ABBREVIATIONS = r"v|inc|ltd|corp|e\.g|i\.e"
 _SENTENCE_BREAK = (
-    rf"""[.!?]["')]*+\s|\n(?={_MARGIN}"""
+    rf"""[.!?](?<!\b({_ABBREVIATIONS})\.)["')]*+\s|\n(?={_MARGIN}"""
     r"(\n|copyright (\(c\)|©|\d)|spdx|licen[cs]e:|licen[cs]ed under|released under|all rights))"
 )
 # Stands for prose between two licence sentences, so that no rule reaches across it.

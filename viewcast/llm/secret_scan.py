@@ -44,7 +44,7 @@ def labelled_samples(
 
     Random samples are digests in the alphabets that keys are written in. Ordinary ones are the
     distinct tokens of at most ``max_documents`` texts, drawn by hash, without what has the form of
-    a credential; identifiers in the usual styles, made of these tokens; and numbers and dates.
+    a credential; identifiers in the usual styles, made of these; and numbers, dates and rulers.
     """
     texts = documents.select(text_of(text_column).alias("text"))
     draw = F.xxhash64("text") / 2.0**64 + 0.5
@@ -118,6 +118,7 @@ def _generated(numbers: DataFrame) -> DataFrame:
     random += [F.left(hexadecimal, F.lit(40)), F.upper(F.right(hexadecimal, F.lit(40)))]
     date = F.date_add(F.lit("1990-01-01"), (7 * number).cast("int"))
     ordinary = [F.abs(F.xxhash64(number) % 10**16).cast("string"), date.cast("string")]
+    ordinary.append(F.repeat(F.substr(F.lit("-_/+0xX"), number % 7 + 1, F.lit(1)), 16))
     samples = [
         F.struct(value.alias("value"), F.lit(is_random).alias("is_random"))
         for is_random, values in ((True, random), (False, ordinary))
