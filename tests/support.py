@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import io
 import math
 import threading
@@ -9,6 +10,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -21,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewcast.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
+from viewcast.settings import TrainingSettings
 from viewcast.small_tables import small_table
 from viewcast.sources.tables import SCHEMAS, ddl
 from viewcast.sources.workspace import Workspace
@@ -33,6 +36,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# A search that is short enough for a test.
+SHORT_SEARCH = TrainingSettings(trials=4, trial_rounds=10)
+
 _STDOUT = threading.Lock()
 
 
@@ -61,6 +67,26 @@ def running(calls: dict[Hashable, Callable[[], object]]) -> Iterator[dict[Hashab
             pool.shutdown(cancel_futures=True)
 
 
+def with_short_search(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    takes_budget = "training" in inspect.signature(query).parameters
+    return partial(query, training=SHORT_SEARCH) if takes_budget else query
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the plan of everything that is checkpointed or written as Parquet in the block."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
+
+    def recording(action: Callable) -> Callable:
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    with patch.multiple(
+        frame_class, checkpoint=recording(checkpoint), write=property(recording(write))
+    ):
+        yield plans
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,7 +9,10 @@ import pytest
 from tests.support import Stopped, assert_same_rows
 from viewcast.checkpoints import shared_folder
 from viewcast.small_tables import small_table
+from viewcast.sources import day_table
+from viewcast.sources.day_table import DayTable
 from viewcast.sources.keyed_table import KeyedTable
+from viewcast.sources.workspace import CommitConflict, Workspace
 
 
 def test_a_stopped_commit_is_invisible_and_can_be_repeated(spark, workspace):
@@ -28,6 +32,43 @@ def test_a_stopped_commit_is_invisible_and_can_be_repeated(spark, workspace):
     assert (log.read_latest("rows").count(), log.read_all("rows").count()) == (2, 3)
 
 
+def test_the_later_of_two_overlapping_commits_fails(spark, workspace):
+    log = workspace.log("numbers")
+    with pytest.raises(CommitConflict), log.commit() as slow:
+        slow.write("rows", spark.range(7))
+        with log.commit() as quick:
+            quick.write("rows", spark.range(5))
+    assert log.read_all("rows").count() == 5
+
+
+def test_a_commit_that_is_overtaken_at_the_last_moment_withdraws(workspace, monkeypatch):
+    log, mark = workspace.log("numbers"), Workspace.mark
+
+    def mark_after_a_rival(folder: Workspace, name: str) -> None:
+        monkeypatch.undo()
+        with log.commit(0) as rival:
+            rival.mark("rival")
+        mark(folder, name)
+
+    monkeypatch.setattr(Workspace, "mark", mark_after_a_rival)
+    with pytest.raises(CommitConflict), log.commit():
+        pass
+    assert log.latest().has("rival")
+
+
+def test_a_day_table_reads_single_days_and_merges_their_pieces(spark, workspace, monkeypatch):
+    monkeypatch.setattr(day_table, "_MAX_PIECES", 2)
+    table = DayTable(workspace.log("events"), "rows", "seen_on")
+    for number, days in enumerate([(1, 2), (2,), (2, 3)]):
+        rows = [(date(2024, 1, day), number) for day in days]
+        with table.log.commit() as commit:
+            table.append(commit, small_table(spark, rows, "seen_on date, number int"))
+    second = table.read(["2024-01-02", "2024-01-09"])
+    assert_same_rows(second.select("number"), [(0,), (1,), (2,)])
+    assert len({Path(file).parent for file in second.inputFiles()}) == 1
+    assert (table.read().count(), table.read([]).count()) == (5, 0)
+
+
 def test_a_keyed_table_equals_a_dictionary_across_compactions(spark, workspace):
     table = KeyedTable(workspace.log("table"), ["key"], ["version"], compact_every=3)
     expected = {}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,3 +35,17 @@ def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return checkpointed(rows.observe(observation, *named)), observation.get
+
+
+def as_table(
+    rows: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None
+) -> DataFrame:
+    """Compute rows once into a new Parquet table, by default in the shared folder.
+
+    Unlike a checkpoint, it lets each later use read only its own columns and partitions.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored

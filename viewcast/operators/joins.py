@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,34 +35,44 @@ def join_lookup(
     where they are. Otherwise both sides are shuffled, and the rows of a hot key are spread over
     several tasks. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    return _join_measured(rows, *_measured(lookup), list(keys), how)
+    return Lookup.of(lookup).join(rows, keys, how)
 
 
 def join_lookups(rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
     """Left-join several lookups, given by their keys, in turn. They are computed side by side."""
-    measured = side_by_side(rows.sparkSession, _measured, lookups.values())
-    for keys, (lookup, size) in zip(lookups, measured):
-        rows = _join_measured(rows, lookup, size, list(keys), "left")
+    for keys, lookup in zip(lookups, side_by_side(rows.sparkSession, Lookup.of, lookups.values())):
+        rows = lookup.join(rows, keys)
     return rows
 
 
-def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
-    stored, seen = checkpointed_with(lookup, size=total(_row_bytes(lookup)))
-    return stored, seen["size"]
+@dataclass(frozen=True)
+class Lookup:
+    """A computed and measured table, for as many joins as the caller has."""
 
+    table: DataFrame
+    n_bytes: int
 
-def _join_measured(
-    rows: DataFrame, lookup: DataFrame, size: int, keys: list[str], how: str
-) -> DataFrame:
-    if size <= _setting(rows, BROADCAST_BYTES):
-        return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        # A stream cannot be sampled in advance; the size of its batches bounds each key.
-        return rows.join(lookup, keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    @classmethod
+    def of(cls, table: DataFrame) -> Lookup:
+        stored, seen = checkpointed_with(table, size=total(_row_bytes(table)))
+        return cls(stored, seen["size"])
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        if self.n_bytes <= _setting(rows, BROADCAST_BYTES):
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        if rows.isStreaming:
+            # A stream cannot be sampled in advance; the size of its batches bounds each key.
+            return rows.join(self.table, list(keys), how)
+        return salted_join(rows, self.table, list(keys), how)
+
+    def for_batch(self, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+        """The part that a few rows ask for, so that a large table is not shuffled for them."""
+        if self.n_bytes <= _setting(rows, BROADCAST_BYTES):
+            return self
+        return Lookup.of(join_lookup(self.table, rows.select(*keys).distinct(), keys, "left_semi"))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal each hot key's rows over several salts, and copy its lookup rows to each of them."""
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 

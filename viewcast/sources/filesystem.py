@@ -26,6 +26,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small text file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file."""
     write_bytes(spark, path, text.encode())

@@ -14,7 +14,13 @@ from viewcast.functions.names import column_named
 from viewcast.parallel import side_by_side
 from viewcast.sources import filesystem
 
+_COMPLETE = "_COMPLETE"
 _COMMITTED = "_COMMITTED"
+_WITHDRAWN = "_WITHDRAWN"
+
+
+class CommitConflict(RuntimeError):
+    """Another job has committed under the same number."""
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,10 @@ class Workspace:
     def has(self, name: str) -> bool:
         return filesystem.exists(self.spark, self.path(name))
 
+    def has_table(self, name: str) -> bool:
+        """Whether the last write of a table ran to its end. A stopped one leaves a folder too."""
+        return self.has(f"{name}/{_COMPLETE}")
+
     def mark(self, name: str) -> None:
         """Leave an empty file, whose presence is the message."""
         filesystem.write_text(self.spark, self.path(name), "")
@@ -59,6 +69,7 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), compression="snappy")
+        self.mark(f"{name}/{_COMPLETE}")
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*map(column_named, rows.columns)) if partition_by else stored
 
@@ -74,34 +85,54 @@ class CommitLog:
 
     It holds the tables that others read while a job changes them. Nothing in it is ever
     overwritten: a stopped attempt leaves a folder without the closing marker, which readers
-    skip. One job may write to a log at a time.
+    skip. One job may write to a log at a time; of two that overlap, at least one fails.
     """
 
     home: Workspace
 
     def commits(self) -> dict[int, Workspace]:
         """The finished commits by number, oldest first."""
-        markers = filesystem.matching(self.home.spark, self.home.path(f"*/{_COMMITTED}"))
-        names = [marker.split("/")[-2] for marker in markers]
-        return {int(name.partition("-")[0]): self.home.folder(name) for name in names}
+        names = self._finished()
+        commits = {int(name.partition("-")[0]): self.home.folder(name) for name in names}
+        if len(commits) < len(names):
+            raise CommitConflict(f"two commits share a number in {self.home.root}")
+        return commits
 
     def is_empty(self) -> bool:
         return not self.commits()
 
+    def latest(self) -> Workspace:
+        commits = self.commits()
+        if not commits:
+            raise FileNotFoundError(f"nothing has been committed to {self.home.root} yet")
+        return commits[max(commits)]
+
     def next_number(self) -> int:
         return max(self.commits(), default=-1) + 1
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Workspace]:
-        """Yield a workspace that is published if the block ends without an error."""
+        """Yield a workspace that is published if the block ends without an error.
+
+        A job that builds on what it has read takes ``next_number`` before reading. It then fails
+        here if another job has committed in the meantime.
+        """
         number = self.next_number() if number is None else number
+        rivals = f"{number:010d}-*"
+        conflict = CommitConflict(f"{self.home.root} already has a commit {number}")
         attempt = self.home.folder(f"{number:010d}-{uuid.uuid4().hex[:8]}")
         yield attempt
+        if self._finished(rivals):
+            raise conflict
         attempt.mark(_COMMITTED)
+        # Of two jobs that pass the first check together, the later one sees both markers here.
+        if len(self._finished(rivals)) > 1:
+            attempt.mark(_WITHDRAWN)
+            raise conflict
 
     def read_latest(self, table: str) -> DataFrame:
         """A table of which each commit holds a whole new version."""
-        return self.read(table, list(self.commits().values())[-1:])
+        return self.read(table, [self.latest()])
 
     def read_all(self, table: str) -> DataFrame:
         """A table to which each commit adds rows."""
@@ -111,3 +142,10 @@ class CommitLog:
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.home.root} yet")
         return self.home.spark.read.parquet(*[commit.path(table) for commit in commits])
+
+    def _finished(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the commits that match a pattern."""
+        markers = self.home.path(f"{pattern}/{{{_COMMITTED},{_WITHDRAWN}}}")
+        found = [path.split("/")[-2:] for path in filesystem.matching(self.home.spark, markers)]
+        withdrawn = {name for name, marker in found if marker == _WITHDRAWN}
+        return [name for name, _ in found if name not in withdrawn]
