@@ -12,13 +12,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions.names import column_named
-from viewcast.llm.arrays import lists_of, owners, ranges, row_sums, run_bounds, run_heads
-from viewcast.llm.arrays import scramble, structs_of
-from viewcast.llm.frames import beside, one_row_per_id, scratch_folder, stored, text_of
-from viewcast.llm.frames import unused_name, with_fields
+from viewcast.llm.arrays import (
+    lists_of,
+    owners,
+    ranges,
+    row_sums,
+    run_bounds,
+    run_heads,
+    scramble,
+    structs_of,
+)
+from viewcast.llm.frames import (
+    beside,
+    one_row_per_id,
+    scratch_folder,
+    stored,
+    text_of,
+    unused_name,
+    with_fields,
+)
 from viewcast.llm.kernels import apply_kernel
 from viewcast.llm.words import Words, string_hashes
-from viewcast.operators.joins import join_lookup
+from viewcast.operators.joins import salted_join
 
 Unit = Literal["paragraph", "line", "sentence"]
 
@@ -98,7 +113,7 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
         .drop("n")
     )
-    repeated = join_lookup(units, earliest, _DIGEST, "inner")
+    repeated = salted_join(units, earliest, _DIGEST, "inner")
     return repeated.where((F.col("rank") != F.col("earliest")) | F.col("seen_above"))
 
 
