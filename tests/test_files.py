@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows
-from viewcast.sources.files import read_deliveries, read_facts
+from tests.support import assert_same_rows, configured
+from viewcast.sources.files import read_deliveries, read_facts, read_sightings
 
 DOCUMENT = '{\n"items": [\n{"id": "1", "snippet": {"title": "Music"}}\n]\n}'
 SIGHTINGS = (
@@ -52,14 +54,35 @@ def test_csv_and_json_give_typed_facts(read):
         (SIGHTINGS, "", ValueError, "an id and a title"),
         (SIGHTINGS.replace("2.0", "1.2M"), DOCUMENT, Exception, "unreadable likes: 1.2M"),
         (SIGHTINGS.replace("01-31T", "02-31T"), DOCUMENT, Exception, "unreadable trending_date"),
+        (SIGHTINGS.replace('lines"', "lines"), DOCUMENT, ValueError, "sightings.csv has a quote"),
+        (SIGHTINGS.replace(",,", ',"open,'), DOCUMENT, Exception, "quoting in .*sightings.csv"),
+        (SIGHTINGS.replace("6,,", "1,234,,"), DOCUMENT, Exception, "surplus .* .*sightings.csv"),
+        ("", DOCUMENT, ValueError, "sightings.csv has no header"),
     ],
-    ids=["no csv", "no json", "column", "title", "empty json", "counter", "date"],
+    ids=(
+        "no-csv no-json column title empty-json counter date open-quote two-quotes surplus empty"
+    ).split(),
 )
 def test_bad_input_fails_at_once(read, sightings, document, error, message):
     with pytest.raises(error, match=message):
         read(sightings, document)
 
 
+def test_files_of_a_folder_bind_by_their_own_headers_and_split_anywhere(spark, tmp_path):
+    headers = "channelTitle trending_date categoryId likes comment_count view_count".split()
+    chance, expected = random.Random(0), []
+    for name, line_end, encoding in (("a", "\n", "utf-8"), ("b", "\r\n", "utf-8-sig")):
+        titles = ["x" + "".join(chance.choices([*'",\né', "\r\n"], k=n)) for n in range(60)]
+        rows = [(title, datetime(2024, 1, 2), 1, None, 3, n) for n, title in enumerate(titles)]
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding=encoding) as file:
+            writer = csv.DictWriter(file, chance.sample(headers, 6), lineterminator=line_end)
+            writer.writeheader()
+            writer.writerows(dict(zip(headers, row)) for row in rows)
+        expected += rows
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_same_rows(read_sightings(spark, str(tmp_path)), expected)
+
+
 def test_parquet_without_a_required_column_fails(spark, small_dir):
     categories = f"{small_dir}/video_categories.parquet"
     with pytest.raises(ValueError, match="channel_title, trending_date, likes"):

@@ -8,34 +8,35 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.checkpoints import checkpointed
+from viewcast.checkpoints import as_table, shared_folder
 from viewcast.columns import DAY
 from viewcast.functions import csv_text
 from viewcast.operators.cleaning import SIGHTING_COLUMNS, name_categories
 from viewcast.operators.deliveries import REQUIRED_HEADERS, VALUE_READERS, category_items
-from viewcast.parallel import spread
-from viewcast.sources.tables import SCHEMAS, read_parquet, require_columns, require_path
-
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+from viewcast.sources import filesystem
+from viewcast.sources.csv_files import read_csv
+from viewcast.sources.tables import SCHEMAS, read_parquet, require_path
 
 
 def read_facts(spark: SparkSession, sightings_path: str, categories_path: str) -> DataFrame:
     """Sightings from CSV or Parquet, with their category titles.
 
-    A missing file or column fails here, before any work on the sightings.
+    A missing file, a missing column or a damaged record fails here, before any job has begun.
     """
     categories = read_categories(spark, categories_path)
-    if _has_extension(sightings_path, "csv"):
-        # The jobs pass over the facts several times; the text is parsed only once.
-        sightings = checkpointed(spread(read_sightings_csv(spark, sightings_path)))
-    else:
-        sightings = read_sightings_parquet(spark, sightings_path)
-    return name_categories(sightings, categories)
+    return name_categories(read_sightings(spark, sightings_path), categories)
+
+
+def read_sightings(spark: SparkSession, path: str) -> DataFrame:
+    """Sightings from a file, folder or pattern. The names of the files tell their format."""
+    if _holds(spark, path, "csv"):
+        return read_sightings_csv(spark, path)
+    return read_sightings_parquet(spark, path)
 
 
 def read_categories(spark: SparkSession, path: str) -> DataFrame:
     """Category ids and titles from a JSON document or from Parquet."""
-    if _has_extension(path, "json"):
+    if _holds(spark, path, "json"):
         return read_categories_json(spark, path)
     return read_parquet(spark, path, SCHEMAS["video_categories"])
 
@@ -47,19 +48,17 @@ def read_sightings_parquet(spark: SparkSession, path: str, *extra: str) -> DataF
 
 
 def read_sightings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed sightings from CSV files with one header. An unreadable value fails the job.
+    """Typed sightings from CSV files, each read by its own header.
 
-    Fields may hold line breaks, so Spark cannot split a file: deliver much data as many files.
+    Damaged quoting, a surplus field or an unreadable value fails the job and names the file.
     """
-    texts = spark.read.options(**_CSV_OPTIONS).csv(require_path(spark, path))
-    require_columns(texts, REQUIRED_HEADERS, path)
-    named = texts.select(
-        *[
-            csv_text.unless_missing(F.col(header)).alias(name)
-            for header, name in REQUIRED_HEADERS.items()
-        ]
-    )
-    return named.withColumns({name: _read_or_fail(name) for name in VALUE_READERS})
+    require_path(spark, path)
+    present = {name: csv_text.unless_missing(F.col(name)) for name in REQUIRED_HEADERS.values()}
+    typed = {name: _read_or_fail(name) for name in VALUE_READERS}
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as scratch:
+        texts = read_csv(spark, path, REQUIRED_HEADERS, scratch)
+        # The jobs pass over the facts several times; the text is parsed only once.
+        return as_table(texts.withColumns(present).withColumns(typed).drop("file"))
 
 
 def read_categories_json(spark: SparkSession, path: str) -> DataFrame:
@@ -109,9 +108,17 @@ def _read_or_fail(name: str) -> Column:
         value = text.try_cast("timestamp_ntz")
     else:
         value = F.regexp_replace(text, r"\.0*\z", "").try_cast("bigint")
-    failure = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
+    failure = F.raise_error(F.format_string(f"unreadable {name}: %s in %s", text, "file"))
     return F.when(text.isNotNull(), F.coalesce(value, failure))
 
 
+def _holds(spark: SparkSession, path: str, extension: str) -> bool:
+    """Whether the path, or else any file that it stands for, has an extension."""
+    if _has_extension(path, extension):
+        return True
+    files = spark.read.format("binaryFile").load(require_path(spark, path)).inputFiles()
+    return any(_has_extension(file, extension) for file in files)
+
+
 def _has_extension(path: str, extension: str) -> bool:
     return re.search(rf"\.{extension}(\.gz|\.bz2|\.zst)?/?$", path, re.IGNORECASE) is not None
