@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -10,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.checkpoints import checkpointed_with, shared_folder
+from viewcast.checkpoints import as_table, checkpointed_with, shared_folder
 from viewcast.functions.names import column_named
 from viewcast.operators.joins import join_lookup
 from viewcast.sources import filesystem
@@ -80,16 +79,14 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     This cuts their lineage, so the shuffle files behind them are released at once.
     """
     spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path)
+        return as_table(rows, folder=folder)
     finally:
         # Of two writes side by side, only the one that changed the setting takes it back.
         if before != "true":
             spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stored_with(

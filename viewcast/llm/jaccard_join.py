@@ -8,12 +8,12 @@
    if one reads a list that the other is on, and there the candidates are verified.
 
 So no pairs of documents are shuffled, and a large group of near copies is spread over many tasks.
-Counting its links still takes work in proportion to their number.
+Counting its links takes work in proportion to its candidate pairs. Finding only the surplus
+documents skips the pairs that are already connected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +25,14 @@ from pyspark.sql import functions as F
 from viewcast.functions.names import column_named
 from viewcast.llm import verification
 from viewcast.llm.arrays import structs_of
+from viewcast.llm.blocks import (
+    BLOCK_SHINGLES,
+    candidate_meetings,
+    hold_meetings,
+    in_blocks,
+    open_meetings,
+    tree_meetings,
+)
 from viewcast.llm.frames import beside, one_row_per_id, scratch_folder, stored, stored_with, text_of
 from viewcast.llm.kernels import apply_kernel
 from viewcast.llm.pigeonhole import Similarity
@@ -33,10 +41,7 @@ from viewcast.llm.signature_index import choose_probes, count_shared_segments
 from viewcast.operators.identity import connected_components
 from viewcast.operators.joins import join_lookup
 
-# A block holds about so many shingles, and each document counts as at least so many.
-BLOCK_SHINGLES = 256_000
-_LEAST_SHINGLES = 500
-
+_MOST_BLOCKS_COMPARED_AT_ONCE = 8
 _DIGEST = ["digest_a", "digest_b"]
 _PROFILE = "size bigint, digest_a bigint, digest_b bigint, spare bigint, spare_below bigint"
 
@@ -73,8 +78,7 @@ def drop_near_duplicates(
     Texts without words and rows without an id all stay. Of rows that share an id, one stays.
     """
     unique = one_row_per_id(documents, id_column, text_column)
-    classes = JaccardJoin.of(unique, similarity, id_column, text_column).classes()
-    surplus = classes.where(F.col("id") != F.col("component_id")).select(F.col("id").alias("key"))
+    surplus = JaccardJoin.of(unique, similarity, id_column, text_column).surplus().toDF("key")
     key = column_named(id_column).cast("bigint")
     return beside(unique, key, surplus, "left_anti").select("row.*")
 
@@ -87,6 +91,7 @@ class JaccardJoin:
     profiles: DataFrame
     representatives: DataFrame
     blocks: DataFrame
+    block_shingles: int
 
     @classmethod
     def of(
@@ -117,7 +122,8 @@ class JaccardJoin:
                 join_lookup(texts, unsettled, ["id"], "inner"), scratch, total=F.sum("size")
             )
             probing = stored(choose_probes(sets, similarity, seen["total"]))
-        return cls(similarity, profiles, representatives, _in_blocks(probing, block_shingles))
+        blocks = in_blocks(probing, block_shingles)
+        return cls(similarity, profiles, representatives, blocks, block_shingles)
 
     def members(self) -> DataFrame:
         """Each ``id`` with its ``representative``: the lowest id that has the same set."""
@@ -128,18 +134,18 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives, once: ``low``, ``high``, and the sizes compared."""
-        return self._verify(verification.list_links, verification.PAIRS)
+        kernel = partial(verification.list_links, self.similarity)
+        meetings = candidate_meetings(self.blocks)
+        return hold_meetings(self.blocks, meetings, kernel, verification.PAIRS)
 
     def classes(self) -> DataFrame:
         """Each ``id`` with its ``n_shingles``, ``component_id`` and ``n_links``."""
-        summaries = stored(self._verify(verification.summarise_links, verification.SUMMARY))
-        links = summaries.where(F.col("id") != F.col("lowest")).select("id", "lowest")
-        roots = connected_components(links.toDF("high", "low")).toDF("id", "root")
+        summaries = self._summaries(self.blocks, candidate_meetings(self.blocks))
         partners = summaries.groupBy("id").agg(F.sum("n_links").alias("n_partners"))
         n_links = F.col("n_copies") - 1 + F.coalesce("n_partners", F.lit(0))
         linked = (
             self.representatives.join(partners, "id", "left")
-            .join(roots, "id", "left")
+            .join(_roots(summaries), "id", "left")
             .select(*_DIGEST, F.coalesce("root", "id").alias("root"), n_links.alias("n_links"))
             .where(F.col("n_links") > 0)
         )
@@ -151,17 +157,44 @@ class JaccardJoin:
             F.coalesce(F.when(named, F.col("n_links")), F.lit(0)).alias("n_links"),
         )
 
-    def _verify(self, kernel: Callable[[Similarity, pa.Table], pa.Table], schema: str) -> DataFrame:
-        similarity = self.similarity
-        sides = F.explode(F.array_distinct(F.array("left", "right"))).alias("block")
-        meetings = _meetings(self.blocks).select("*", sides)
-        return (
-            self.blocks.join(meetings, "block")
-            .where(F.arrays_overlap("met_on", F.concat("probes", "lists")))
-            .drop("met_on")
-            .groupBy("left", "right")
-            .applyInArrow(lambda rows: kernel(similarity, rows), schema)
-        )
+    def surplus(self) -> DataFrame:
+        """Every ``id`` that is not the lowest of its class.
+
+        No links are counted for this, so a very large group need not compare all of its blocks. It
+        is first linked along a tree of them, and what that connects is not compared again.
+        """
+        if self.blocks.where(F.col("n_blocks") > _MOST_BLOCKS_COMPARED_AT_ONCE).isEmpty():
+            summaries = self._summaries(self.blocks, candidate_meetings(self.blocks))
+        else:
+            crowded = self._by_last_leader().where(F.col("n_blocks") > 1)
+            known = self._summaries(crowded, tree_meetings(crowded))
+            blocks = self._by_component(_roots(known))
+            summaries = known.union(self._summaries(blocks, open_meetings(blocks)))
+        copies = self.members().where(F.col("id") != F.col("representative"))
+        return copies.select("id").union(_roots(summaries).select("id"))
+
+    def _summaries(self, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+        kernel = partial(verification.summarise_links, self.similarity)
+        return stored(hold_meetings(blocks, meetings, kernel, verification.SUMMARY))
+
+    def _by_last_leader(self) -> DataFrame:
+        """New blocks, in which the sets of leaders that lead to each other lie together."""
+        roots = _roots(self.blocks.select("id", F.col("leader").alias("lowest")))
+        sets = self.blocks.drop("block", "n_blocks").join(roots, "id", "left")
+        return in_blocks(sets.withColumn("leader", F.coalesce("root", "id")), self.block_shingles)
+
+    def _by_component(self, roots: DataFrame) -> DataFrame:
+        """New blocks, in each of which all sets or none belong to one known ``component``."""
+        components = roots.toDF("id", "component")
+        sets = self.blocks.drop("block", "n_blocks").join(components, "id", "left")
+        leader = F.struct("component", F.when(F.isnull("component"), F.col("leader")))
+        return in_blocks(sets.withColumn("leader", leader), self.block_shingles)
+
+
+def _roots(summaries: DataFrame) -> DataFrame:
+    """Each ``id`` that reaches a lower one, with the lowest as its ``root``."""
+    links = summaries.where(F.col("id") != F.col("lowest")).select("id", "lowest")
+    return connected_components(links.toDF("high", "low")).toDF("id", "root")
 
 
 def _profile(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
@@ -197,35 +230,3 @@ def _unsettled(representatives: DataFrame, shared: DataFrame) -> DataFrame:
         .select("id", "size", "n_copies")
         .distinct()
     )
-
-
-def _in_blocks(probing: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal the sets of each leader into as many blocks as their size calls for."""
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_SHINGLES)))
-    large = (
-        probing.groupBy("leader")
-        .agg(F.ceil(weight / block_shingles).alias("n_blocks"))
-        .where(F.col("n_blocks") > 1)
-    )
-    salt = F.pmod(F.hash("id"), F.coalesce("n_blocks", F.lit(1)))
-    dealt = join_lookup(probing, large, ["leader"]).withColumn("block", F.xxhash64("leader", salt))
-    return dealt.drop("leader", "n_blocks")
-
-
-def _meetings(blocks: DataFrame) -> DataFrame:
-    """Blocks ``left`` and ``right``, with the lists that one reads and the other is on.
-
-    Adaptive execution splits the join on a list that very many blocks are on.
-    """
-
-    def by_list(names: str, role: str) -> DataFrame:
-        distinct = F.array_distinct(F.flatten(F.collect_list(names)))
-        return blocks.groupBy(F.col("block").alias(role)).agg(F.explode(distinct).alias("list"))
-
-    reader, member = F.col("reader"), F.col("member")
-    return (
-        by_list("probes", "reader")
-        .join(by_list("lists", "member"), "list")
-        .groupBy(F.least(reader, member).alias("left"), F.greatest(reader, member).alias("right"))
-        .agg(F.collect_set("list").alias("met_on"))
-    )
