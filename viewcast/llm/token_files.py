@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 
+from viewcast.llm.arrays import bounds_of, row_sums, run_bounds, run_heads
 from viewcast.llm.perfect_hash import PerfectHash
 from viewcast.llm.words import string_hashes
 
@@ -102,10 +103,12 @@ class TokenReader:
     def read(
         self, shards: np.ndarray, offsets: np.ndarray, counts: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """The ids at each location. Neighbours in one shard share an open file."""
-        locations = zip(shards.tolist(), offsets.tolist(), counts.tolist())
+        """The ids at all locations in turn. Those that adjoin in a shard come as one array."""
         size = self.id_type.itemsize
-        for shard, in_shard in groupby(locations, key=lambda location: location[0]):
+        bounds = run_bounds(run_heads(shards, offsets - bounds_of(counts)[:-1]))
+        firsts = bounds[:-1]
+        runs = np.column_stack([shards[firsts], offsets[firsts], row_sums(counts, bounds)])
+        for shard, in_shard in groupby(runs.tolist(), key=lambda run: run[0]):
             with self._open(f"shards/{shard:016x}.bin") as file:
                 for _, offset, count in in_shard:
                     content = file.read_at(count * size, offset * size)

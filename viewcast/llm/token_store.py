@@ -28,7 +28,7 @@ from viewcast.sources import filesystem
 
 _LOCATED = "key string, " + ", ".join(f"{name} bigint" for name in LOCATION)
 _CATALOG = ["key", "shard", "offset", "n_tokens"]
-_TOKENS_PER_READ = 1 << 14
+_TOKENS_PER_READ = 1 << 16
 
 
 @dataclass(frozen=True)
