@@ -9,6 +9,7 @@ from viewcast.checkpoints import checkpointed
 from viewcast.columns import COUNTERS
 from viewcast.operators.joins import join_lookup
 from viewcast.operators.upsert import newest_per_key, split_by_key
+from viewcast.sources.day_table import DayTable, days_in
 from viewcast.sources.workspace import Workspace
 
 _KEY = ("video_id", "trending_date")
@@ -38,15 +39,31 @@ def delivered_versions(records: DataFrame) -> DataFrame:
 
 
 def merge_history(versions: DataFrame, workspace: Workspace) -> DataFrame:
-    """Commit the history with these versions merged in; those without a key are quarantined."""
-    log = workspace.log("history")
+    """Commit the history with these versions merged in; those without a key are quarantined.
+
+    The time is part of the key, so only the days that the versions lie on are read and rewritten.
+    """
+    history = _history(workspace)
+    number = history.log.next_number()
     keyed, keyless = split_by_key(versions, _KEY)
-    merged = newest_per_key(keyed, _KEY, _NEWEST)
-    if not log.is_empty():
-        merged = _merged_into(log.read_latest("sightings"), checkpointed(merged))
-    with log.commit() as commit:
-        commit.write_all(sightings=merged, quarantine=keyless)
-    return log.read_latest("sightings")
+    merged, days = newest_per_key(keyed, _KEY, _NEWEST), []
+    if number > 0:
+        batch = checkpointed(merged)
+        days = days_in(batch, "trending_date")
+        merged = _merged_into(history.read(days), batch)
+    with history.log.commit(number) as commit:
+        history.write(commit, merged, replacing=days)
+        commit.write("quarantine", keyless)
+    return history.read()
+
+
+def read_history(workspace: Workspace) -> DataFrame:
+    """The history as of the last finished merge."""
+    return _history(workspace).read()
+
+
+def _history(workspace: Workspace) -> DayTable:
+    return DayTable(workspace.log("history"), "sightings", "trending_date")
 
 
 def _merged_into(history: DataFrame, batch: DataFrame) -> DataFrame:

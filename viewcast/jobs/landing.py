@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.checkpoints import checkpointed
+from viewcast.checkpoints import checkpointed, checkpointed_with
 from viewcast.columns import OK
 from viewcast.operators.deliveries import (
     accepted_records,
@@ -15,52 +17,55 @@ from viewcast.operators.deliveries import (
     parse_lines,
     verdicts,
 )
-from viewcast.operators.joins import join_lookup
 from viewcast.operators.periods import in_day_order
+from viewcast.operators.upsert import newest_per_key
 from viewcast.parallel import spread
 from viewcast.sources.workspace import Workspace
 
+# The ids of one load are broadcast. More new deliveries than this are landed as several loads.
+MAX_LOAD_DELIVERIES = 1_000_000
+
 
 class LandingZone:
     """All deliveries that a workspace has taken in.
 
-    Each load is one commit of its raw files, verdicts, records and categories. A delivery with a
-    committed verdict is never looked at again, so reruns and restarts land nothing twice.
+    Each load is one commit of its raw files, verdicts, records, categories and facts. An accepted
+    delivery is never looked at again, so reruns and restarts land nothing twice. A refused one is
+    judged again once its files have changed.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         self._log = workspace.log("landing")
 
     def land(self, deliveries: DataFrame) -> None:
-        """Take in the deliveries that are new."""
-        is_first = self._log.is_empty()
-        if not is_first:
-            seen = self.verdicts().select("delivery_id")
-            deliveries = join_lookup(deliveries, seen, ["delivery_id"], "left_anti")
-        ((n_rows, n_ids),) = deliveries.agg(F.count("*"), F.count_distinct("delivery_id")).collect()
-        if n_rows == 0 and not is_first:
+        """Take in the deliveries that are new or repaired.
+
+        Only ids are compared with the earlier loads, so no file is shuffled to find these.
+        """
+        number = self._log.next_number()
+        if number == 0:
+            self._load(deliveries, number)
             return
-        if n_ids < n_rows:
-            # Only a repeated id makes it worth shuffling whole files.
-            deliveries = deliveries.dropDuplicates(["delivery_id"])
-        with self._log.commit() as load:
-            raw = spread(load.write("raw", deliveries))
-            lines = checkpointed(parse_lines(raw))
-            judged = load.write("verdicts", verdicts(lines))
-            load.write_all(
-                records=in_day_order(accepted_records(lines, judged)),
-                categories=category_rows(category_documents(raw)),
-            )
+        pending, seen = checkpointed_with(self._not_accepted(deliveries), n=F.count("*"))
+        n_loads = math.ceil(seen["n"] / MAX_LOAD_DELIVERIES)
+        for part in range(n_loads):
+            ids = pending.where(F.pmod(F.xxhash64("delivery_id"), F.lit(n_loads)) == part)
+            offered = deliveries.join(F.broadcast(ids), "delivery_id")
+            is_known = F.array_contains("refused_contents", content_hash()).eqNullSafe(True)
+            if self._load(offered.where(~is_known).select(*deliveries.columns), number):
+                number += 1
 
     def raw(self) -> DataFrame:
-        """Both files of every delivery, exactly as they came."""
+        """Both files of every delivery, exactly as they came, each time that it was judged."""
         return self._log.read_all("raw")
 
     def verdicts(self) -> DataFrame:
-        return self._log.read_all("verdicts")
+        """The last verdict on each delivery."""
+        every = self._log.read_all("verdicts")
+        return newest_per_key(every, ["delivery_id"], ["load"]).drop("load")
 
     def rejected(self) -> DataFrame:
-        """The deliveries that were set aside; ``status`` is the reason."""
+        """The deliveries that are still set aside; ``status`` is the reason."""
         return self.verdicts().where(F.col("status") != OK)
 
     def records(self) -> DataFrame:
@@ -68,4 +73,38 @@ class LandingZone:
 
     def facts(self) -> DataFrame:
         """The landed records, each with the category title from its own delivery."""
-        return name_delivered_categories(self.records(), self._log.read_all("categories"))
+        return self._log.read_all("facts")
+
+    def _not_accepted(self, deliveries: DataFrame) -> DataFrame:
+        """The offered ids that have not landed, with the contents that they were refused for."""
+        accepted = self._log.read_all("verdicts").where(F.col("status") == OK)
+        ids = deliveries.select("delivery_id").distinct().join(accepted, "delivery_id", "left_anti")
+        tried = ids.join(self._log.read_all("contents"), "delivery_id", "left")
+        return tried.groupBy("delivery_id").agg(F.collect_set("content").alias("refused_contents"))
+
+    def _load(self, deliveries: DataFrame, number: int) -> bool:
+        """Commit one load and say so. Only the first is committed even if it is empty."""
+        ((n_rows, n_ids),) = deliveries.agg(F.count("*"), F.count_distinct("delivery_id")).collect()
+        if n_rows == 0 and number > 0:
+            return False
+        if n_ids < n_rows:
+            # Only a repeated id makes it worth shuffling whole files.
+            order = ["fetched_at", "facts_csv", "categories_json"]
+            deliveries = newest_per_key(deliveries, ["delivery_id"], order)
+        with self._log.commit(number) as load:
+            raw = spread(load.write("raw", deliveries))
+            lines = checkpointed(parse_lines(raw))
+            written = load.write_all(
+                verdicts=verdicts(lines).withColumn("load", F.lit(number)),
+                categories=category_rows(category_documents(raw)),
+                contents=raw.select("delivery_id", content_hash().alias("content")),
+            )
+            records = accepted_records(lines, written["verdicts"])
+            facts = name_delivered_categories(records, written["categories"])
+            load.write_all(records=in_day_order(records), facts=in_day_order(facts))
+        return True
+
+
+def content_hash() -> Column:
+    """A hash of a delivery's two files, which tells an absent file from an empty one."""
+    return F.xxhash64(F.isnull("facts_csv"), "facts_csv", "categories_json")

@@ -50,10 +50,11 @@ def features_at_request_time(requests: DataFrame, facts: DataFrame, days: int) -
     )
 
 
-def weekly_channel_features(facts: DataFrame, runs: int) -> DataFrame:
+def weekly_channel_features(facts: DataFrame, runs: int) -> tuple[DataFrame, Column]:
     """Each channel's frame of the week before each of the last ``runs`` weekly runs.
 
-    A channel is listed from the first run that saw any of its sightings.
+    A channel is listed from the first run that saw any of its sightings. An early run may have no
+    rows, so the array of all run dates is returned as well.
     """
     channels, latest = checkpointed_with_latest(
         fill_unknown(usable(facts))
@@ -83,11 +84,12 @@ def weekly_channel_features(facts: DataFrame, runs: int) -> DataFrame:
     next_row = F.lead("own_run").over(Window.partitionBy("channel_title").orderBy("own_run"))
     covered = F.sequence("own_run", "until", F.expr("INTERVAL 7 DAYS"))
     totals = {name: F.when(F.col("run_date") == F.col("own_run"), F.col(name)) for name in TOTALS}
-    return (
+    snapshots = (
         busy_runs.withColumn("until", F.coalesce(F.date_sub(next_row, 7), last_run))
         .withColumn("run_date", F.explode(covered))
         .select("run_date", "channel_title", *frame_features("channel", 7, totals))
     )
+    return snapshots, F.sequence(first_run, last_run, F.expr("INTERVAL 7 DAYS"))
 
 
 def _seen_at(arrival: str) -> Column:

@@ -7,6 +7,8 @@ date column, the cutoffs are applied to that as well.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,17 @@ from viewcast.settings import FeatureSettings
 
 
 def latest_time(rows: DataFrame, column: str = "trending_date") -> Column:
-    """The latest value of a time column as a literal; null if there is none."""
-    return instant(rows.agg(F.max(column).cast("string")).collect()[0][0])
+    """The latest value of a time column as a literal; null if there is none.
+
+    Sightings that are partitioned by day are searched from the newest partitions backwards.
+    """
+    days = _partition_days(rows) if column == "trending_date" else []
+    recent = [rows.where(F.col(DAY) >= F.lit(days[-n]).cast("date")) for n in (2, 32) if days[:-n]]
+    for part in [*recent, rows]:
+        latest = part.agg(F.max(column).cast("string")).collect()[0][0]
+        if latest is not None:
+            break
+    return instant(latest)
 
 
 def checkpointed_with_latest(rows: DataFrame) -> tuple[DataFrame, Column]:
@@ -73,5 +84,10 @@ def split_rows(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
+def _partition_days(rows: DataFrame) -> list[str]:
+    files = rows.inputFiles() if day_if_stored(rows) else []
+    return sorted({day for file in files for day in re.findall(rf"/{DAY}=([\d-]{{10}})/", file)})
+
+
 def _pruned(rows: DataFrame, day_condition: Column) -> DataFrame:
     return rows.where(day_condition) if day_if_stored(rows) else rows

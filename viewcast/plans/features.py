@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewcast.checkpoints import checkpointed
 from viewcast.columns import DAY
@@ -23,6 +24,7 @@ from viewcast.operators.snapshot import padding_effect
 from viewcast.operators.training_rows import featured_rows
 from viewcast.plans.inputs import facts_in, requests_in
 from viewcast.settings import DEFAULT_FEATURES, FeatureSettings
+from viewcast.sources.day_table import DayTable, days_in
 from viewcast.sources.tables import read_table
 from viewcast.sources.workspace import Workspace
 
@@ -103,10 +105,15 @@ def weekly_snapshot_backfill(
     """Write every channel's unscaled features as they stood at each of the last weekly runs.
 
     A run sees only the sightings that had arrived before it. A channel is listed from the first run
-    that saw it, with count 0 in idle weeks. Each run date is one partition of the stored table.
+    that saw it, with count 0 in idle weeks. Each run date is one partition of the stored table. A
+    later backfill replaces and returns its own dates, and leaves the older ones stored.
     """
-    snapshots = weekly_channel_features(facts_in(spark, data_dir, "arrived_at"), runs)
-    return Workspace.at(spark, output).write("weekly_snapshots", snapshots, ["run_date"])
+    snapshots, run_dates = weekly_channel_features(facts_in(spark, data_dir, "arrived_at"), runs)
+    days = days_in(spark.range(1), F.explode(run_dates))
+    table = DayTable(Workspace.at(spark, output).log("weekly_snapshots"), "snapshots", "run_date")
+    with table.log.commit() as commit:
+        table.write(commit, snapshots, replacing=days)
+    return table.read(days)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
