@@ -104,3 +104,12 @@ def test_exploring_nothing_raises_no_alert(spark):
     empty = [table_of(spark, table, []) for table in ("trending_videos", "video_categories")]
     report = explore(*empty)
     assert {row.section for row in report.collect()} == {"overview", "columns", "correlations"}
+
+
+def test_the_reports_quantiles_are_whole_values_of_the_data(spark):
+    rows = [{"view_count": 1_009_999, "likes": 12_345_600 + n} for n in range(1, 101)]
+    no_categories = table_of(spark, "video_categories", [])
+    report = explore(table_of(spark, "trending_videos", rows), no_categories)
+    found = {(row.subject, row.metric): row.value for row in report.collect()}
+    assert {found["view_count", metric] for metric in ("min", "p05", "p99", "max")} == {1_009_999}
+    assert [found["likes", name] for name in ("p05", "p99")] == [12_345_605, 12_345_699]

@@ -14,7 +14,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from viewcast.checkpoints import checkpointed
+from viewcast.checkpoints import as_table, checkpointed
 from viewcast.columns import COUNTERS, UNKNOWN
 from viewcast.functions.dates import day_of, month_of
 from viewcast.operators.joins import join_lookup
@@ -43,22 +43,31 @@ ALERTS = {
 }
 
 _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
-_QUANTILE_DIGITS = 3
+# The rank of an estimated quantile is off by at most one row in so many.
+_QUANTILE_ACCURACY = 10_000
+_LONG_TEXTS = ("title", "description")
 _FREQUENT_VALUES = 10
 
 
-def explore(sightings: DataFrame, categories: DataFrame) -> DataFrame:
-    """All findings, and the alerts that follow from them."""
+def explore(raw: DataFrame, categories: DataFrame) -> DataFrame:
+    """All findings, and the alerts that follow from them.
+
+    The raw table is read once. That pass takes its measures and puts digests in place of the long
+    texts, which keeps their nulls and their distinct values.
+    """
+    measures = F.struct(*[value.alias(name) for name, value in _measures().items()])
+    digests = {name: F.md5(name) for name in _LONG_TEXTS}
+    narrow = as_table(raw.withColumns({"measures": measures, **digests}))
+    sightings, measured = narrow.drop("measures"), narrow.select("measures.*")
     n_rows = sightings.count()
     titles = categories.fillna(UNKNOWN, ["category"])
-    named = join_lookup(sightings.drop("title", "description"), titles, ["category_id"])
     sections = [
         _overview(sightings),
         _columns(sightings, n_rows),
-        _distributions(sightings),
+        _distributions(measured),
         _frequent_values(sightings, n_rows),
-        _interactions(named),
-        _correlations(sightings),
+        _interactions(join_lookup(narrow, titles, ["category_id"])),
+        _correlations(measured),
         _missing_patterns(sightings, n_rows),
     ]
     findings = checkpointed(reduce(DataFrame.unionByName, sections).repartition(1))
@@ -75,7 +84,8 @@ def as_markdown(report: DataFrame) -> str:
         return "| " + " | ".join(" ".join(c.split()).replace("|", "\\|") for c in cells) + " |"
 
     findings = report.collect()
-    lines = ["# Exploratory report"]
+    note = f"Quantiles are estimates, whose rank is off by at most 1 row in {_QUANTILE_ACCURACY:,}."
+    lines = ["# Exploratory report", "", note]
     for section in SECTIONS:
         own = sorted((row for row in findings if row.section == section), key=row_key)
         metrics = list(dict.fromkeys(row.metric for row in own))
@@ -118,29 +128,26 @@ def _columns(sightings: DataFrame, n_rows: int) -> DataFrame:
     )
 
 
-def _distributions(sightings: DataFrame) -> DataFrame:
-    """Exact moments, and quantiles of the values cut to their leading digits."""
+def _distributions(measured: DataFrame) -> DataFrame:
+    """Exact moments, and quantiles that are values of the data with nearly the right rank."""
     x = F.col("x")
-    values = sightings.select(_per_subject(_measures(), "x", "double")).dropna()
-    moments = values.groupBy("subject").agg(
-        F.avg(x).alias("mean"),
-        F.stddev_pop(x).alias("deviation"),
-        F.skewness(x).alias("skewness"),
-        F.avg((x == 0).cast("int")).alias("zero_share"),
-        F.min(x).alias("min"),
-        F.max(x).alias("max"),
-    )
-    # Cutting leaves a few thousand different values at most, however many rows there are.
-    unit = F.pow(10.0, F.floor(F.log10(F.abs(x))) - (_QUANTILE_DIGITS - 1))
-    cut = F.when(F.abs(x) < 10**_QUANTILE_DIGITS, x).otherwise(F.floor(x / unit) * unit)
-    estimates = F.percentile("cut", list(_QUANTILES.values()), F.col("count"))
-    quantiles = (
-        values.groupBy("subject", cut.alias("cut"))
-        .count()
+    measures = {name: F.col(name) for name in measured.columns}
+    estimates = F.percentile_approx(x, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return _findings(
+        "distributions",
+        measured.select(_per_subject(measures, "x", "double"))
+        .dropna()
         .groupBy("subject")
-        .agg(*[estimates[slot].alias(name) for slot, name in enumerate(_QUANTILES)])
+        .agg(
+            F.avg(x).alias("mean"),
+            F.stddev_pop(x).alias("deviation"),
+            F.skewness(x).alias("skewness"),
+            F.avg((x == 0).cast("int")).alias("zero_share"),
+            F.min(x).alias("min"),
+            F.max(x).alias("max"),
+            *[estimates[slot].alias(name) for slot, name in enumerate(_QUANTILES)],
+        ),
     )
-    return _findings("distributions", moments.join(quantiles, "subject"))
 
 
 def _frequent_values(sightings: DataFrame, n_rows: int) -> DataFrame:
@@ -168,7 +175,7 @@ def _interactions(named: DataFrame) -> DataFrame:
         "weekday": weekday,
         "hour": F.lpad(F.hour("trending_date").cast("string"), 2, "0"),
         **{name: _order_of_magnitude(F.col(name)) for name in COUNTERS},
-        "days_since_publication": _order_of_magnitude(_measures()["days_since_publication"]),
+        "days_since_publication": _order_of_magnitude(F.col("measures.days_since_publication")),
     }
     log_views = F.log1p("view_count")
     return _findings(
@@ -184,11 +191,11 @@ def _interactions(named: DataFrame) -> DataFrame:
     )
 
 
-def _correlations(sightings: DataFrame) -> DataFrame:
-    logs = {f"log_{name}": F.log1p(value) for name, value in _measures().items()}
+def _correlations(measured: DataFrame) -> DataFrame:
+    logs = {f"log_{name}": F.log1p(name) for name in measured.columns}
     return _findings(
         "correlations",
-        correlations(sightings.withColumns(logs), list(logs)).select(
+        correlations(measured.withColumns(logs), list(logs)).select(
             F.concat_ws(" ~ ", "feature_a", "feature_b").alias("subject"),
             "n_rows",
             F.col("correlation").alias("pearson"),

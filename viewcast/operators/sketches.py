@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from viewcast.checkpoints import checkpointed_with
 from viewcast.columns import DAY
 from viewcast.functions.dates import month_of
-from viewcast.operators.joins import join_lookup
 from viewcast.operators.rolling import trailing_frame, with_day
 
 VIEW_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -49,21 +48,13 @@ def active_channels(facts: DataFrame, horizons: Sequence[int]) -> DataFrame:
 def frequent_channels(requests: DataFrame, share: float) -> DataFrame:
     """The channels with at least ``share`` of all requests.
 
-    One pass finds a bounded set of candidates that cannot miss any of them; a second counts only
-    those. The long tail of names is never shuffled.
+    Each task counts its own rows first, so a hot channel is shuffled once per task. The counts
+    come out exact.
     """
-    asked = requests.select("channel").dropna()
-    # One task merges the partial summaries, so there is only one per core.
-    per_core = asked.coalesce(requests.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.freqItems(["channel"], share / 2).select(
-        F.explode("channel_freqItems").alias("channel"), F.lit(True).alias("is_candidate")
-    )
+    asked = requests.dropna(subset="channel").groupBy("channel")
     counts, seen = checkpointed_with(
-        join_lookup(asked, candidates, ["channel"])
-        .groupBy(F.when(F.col("is_candidate"), F.col("channel")).alias("channel"))
-        .agg(F.count("*").alias("est_requests")),
-        n_total=F.sum("est_requests"),
+        asked.agg(F.count("*").alias("est_requests")), n_total=F.sum("est_requests")
     )
     n_total = F.lit(seen["n_total"]).cast("bigint")
-    frequent = counts.dropna().where(F.col("est_requests") / n_total >= share)
+    frequent = counts.where(F.col("est_requests") / n_total >= share)
     return frequent.withColumn("n_total", n_total)
