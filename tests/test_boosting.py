@@ -18,6 +18,7 @@ from viewcast.models.ensemble import Node, TreeEnsemble
 from viewcast.models.matrix import FeatureMatrix
 from viewcast.models.registry import ModelRegistry, load_production
 from viewcast.models.search import SEARCH_SPACE, draw_params, search
+from viewcast.operators.encoding import FittedState
 from viewcast.settings import DEFAULT_TREES, TrainingSettings, TreeParams
 from viewcast.small_tables import small_table
 from viewcast.sources.tables import read_table
@@ -134,16 +135,22 @@ def test_no_further_trial_starts_after_the_time_limit(matrix, workspace):
 
 
 def test_promotion_is_all_or_nothing_and_happens_once(spark, odd_dir, workspace, model, matrix):
-    registry = ModelRegistry(workspace)
+    registry, state = ModelRegistry(workspace), FittedState({"x": (1.0, 3.0)}, {})
     registry.adopt(read_table(spark, odd_dir, "model_versions"))
     with stopped_before_writing("versions"):
-        registry.promote(model, matrix, "week-1")
+        registry.register(model, matrix, "week-1", state)
     assert load_production(registry.versions()).version_id == 3
 
-    registry.promote(model, matrix, "week-1")
-    registry.promote(model, matrix, "week-1")
+    registry.register(model, matrix, "week-1", state)
+    registry.register(model, matrix, "week-1", state)
     assert_same_rows(
         registry.versions().select("version_id", "stage"),
         enumerate(["archived", "archived", "archived", "Production", "none", "production"], 1),
     )
     assert load_production(registry.versions()).features == FEATURES
+    assert load_production(registry.versions()).ranges == {"x": [1.0, 3.0]}
+
+    registry.promote(5)
+    assert_same_rows(registry.versions().where("stage = 'production'").select("version_id"), [(5,)])
+    with pytest.raises(LookupError, match="no version 7"):
+        registry.promote(7)

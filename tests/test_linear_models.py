@@ -12,6 +12,7 @@ from viewcast.models.linear import RidgeModel
 from viewcast.plans.baselines import additive_baseline, linear_baseline
 from viewcast.plans.baselines_sql import BASELINE_INPUTS
 from viewcast.plans.training_data_sql import FEATURE_MATRIX
+from viewcast.settings import DEFAULT_FEATURES
 from viewcast.small_tables import small_table
 
 
@@ -37,6 +38,23 @@ def test_additive_effects_solve_the_full_normal_equations(spark, data_dir):
     )
 
 
+def test_additive_effects_are_fitted_for_more_categories_than_a_vocabulary_may_have(spark):
+    random = np.random.default_rng(0)
+    categories = np.arange(2 * DEFAULT_FEATURES.max_one_hot_columns + 2) // 2
+    channels, labels = random.integers(50, size=len(categories)), random.random(len(categories))
+    rows = zip(map(str, channels), map(str, categories), labels)
+    train = small_table(spark, rows, f"channel_title string, category string, {LABEL} double")
+    fitted = sorted(fit_additive(train, 5.0).collect(), key=lambda row: int(row.name))
+    by_channel, by_category = (
+        np.array([row.log_views for row in fitted if row.entity == entity]) - labels.mean()
+        for entity in ("channel", "category")
+    )
+    # At the minimum, each name's residuals add up to its effect times the penalty.
+    residuals = labels - labels.mean() - by_channel[channels] - by_category[categories]
+    assert np.bincount(channels, residuals) == pytest.approx(5 * by_channel, abs=1e-9)
+    assert np.bincount(categories, residuals) == pytest.approx(5 * by_category, abs=1e-9)
+
+
 def test_no_train_rows_give_no_effects(spark):
     train = small_table(spark, [], f"channel_title string, category string, {LABEL} double")
     assert fit_additive(train, 5.0).collect() == []

@@ -3,37 +3,40 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, plan_of, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    configured,
+    plan_of,
+    recorded_plans,
+    write_tables,
+)
 from viewcast.columns import DAY
 from viewcast.functions.dates import instant
 from viewcast.jobs.landing import LandingZone
-from viewcast.operators.periods import trailing_days
+from viewcast.operators.periods import latest_time, trailing_days
+from viewcast.operators.training_rows import prepare_training_rows
 from viewcast.plans import exploration, feature_store, features, ingestion
 from viewcast.plans.feature_store_sql import CHANNEL_FEATURE_TABLE
 from viewcast.plans.features_sql import ROLLING_FEATURES
+from viewcast.plans.inputs import facts_in
+from viewcast.settings import DEFAULT_FEATURES
 from viewcast.sources.tables import read_table
 
 
 @pytest.fixture
-def plans_of(spark, small_dir, monkeypatch):
-    """The plans of all that a query checkpoints, followed by the plan of its result."""
+def plans_of(spark, small_dir):
+    """The plans of all that a query stores, followed by the plan of its result."""
 
     def run(query, data_dir: str = small_dir) -> list[str]:
-        frame_class, plans = type(spark.range(0)), []
-        checkpoint = frame_class.checkpoint
-
-        def explain_and_checkpoint(rows):
-            plans.append(plan_of(rows))
-            return checkpoint(rows)
-
-        with monkeypatch.context() as patches:
-            patches.setattr(frame_class, "checkpoint", explain_and_checkpoint)
+        with recorded_plans(spark) as plans:
             result = query(spark, data_dir)
         return [*plans, plan_of(result)]
 
@@ -109,3 +112,42 @@ def test_deliveries_are_parsed_once_and_without_python(plans_of):
     assert "Python" not in plan
     # Small and large files take separate branches.
     assert plan.count("from_json(") == 2
+
+
+def test_landing_again_shuffles_no_file(spark, odd_dir, workspace):
+    zone, deliveries = LandingZone(workspace), read_table(spark, odd_dir, "raw_deliveries")
+    zone.land(deliveries.where("delivery_id % 2 = 0"))
+    with configured(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+        zone.land(deliveries)
+    (fetch,) = [plan for plan in plans if "raw_deliveries" in plan and "facts_csv" in plan]
+    assert steps([fetch], "Exchange") == 0
+
+
+def test_the_report_reads_the_raw_sightings_once(plans_of):
+    text = "".join(plans_of(exploration.exploratory_report))
+    assert len(re.findall(r"Location: .*trending_videos", text)) == 1
+
+
+def test_frequent_channels_take_one_scan_of_full_width(plans_of):
+    plans = plans_of(exploration.approx_frequent_channels)
+    assert (steps(plans, "Scan parquet"), steps(plans, "Coalesce")) == (1, 0)
+
+
+def test_a_split_of_the_training_rows_reads_only_its_own_files_and_columns(spark, odd_dir):
+    prepared = prepare_training_rows(facts_in(spark, odd_dir), DEFAULT_FEATURES)
+    plan = plan_of(prepared.validation.select("category"))
+    assert re.search(r"PartitionFilters: .*= validation", plan)
+    assert "ReadSchema: struct<category:string>" in plan
+
+
+def test_the_latest_time_is_found_without_opening_old_partitions(spark, tmp_path):
+    for day in (1, 2, 3):
+        file = tmp_path / f"{DAY}=2024-01-0{day}" / "rows.parquet"
+        file.parent.mkdir()
+        pq.write_table(pa.table({"trending_date": [datetime(2024, 1, day, 12)]}), file)
+    rows = spark.read.parquet(str(tmp_path))
+    older = rows.where("day(trending_date) = 1")
+    assert rows.select(latest_time(older)).first()[0] == datetime(2024, 1, 1, 12)
+    # The oldest file is corrupted on purpose, so that reading it would fail.
+    (tmp_path / f"{DAY}=2024-01-01" / "rows.parquet").write_text("damaged")
+    assert spark.range(1).select(latest_time(rows)).first()[0] == datetime(2024, 1, 3, 12)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, facts_of
 from viewcast.functions.numbers import ratio
 from viewcast.models.matrix import feature_array
-from viewcast.operators import encoding
 from viewcast.operators.cleaning import clean, clean_recent
 from viewcast.operators.encoding import FittedState
 from viewcast.operators.imputation import impute_by_split
@@ -83,20 +82,30 @@ def test_a_constant_feature_is_shifted_but_not_stretched(spark):
 def test_vocabulary_is_in_code_point_order(spark):
     names = ["é", "🎬", "b", "ｚ", "Z z_z"]
     state = FittedState.fit(small_table(spark, zip(names), "category string"), [])
-    assert state.categories == tuple(sorted(names))
+    assert state.vocabularies == {"category": tuple(sorted(names))}
     assert state.one_hot_columns[0] == "category_Zz"
 
 
 @pytest.mark.parametrize("categories", [("a_b", "a_c"), ("A b", "ab")])
 def test_categories_that_share_a_column_name_fail(categories):
     with pytest.raises(ValueError, match="share a one-hot column"):
-        FittedState({}, categories)
+        FittedState({}, {"category": categories})
 
 
-def test_an_oversized_vocabulary_fails_instead_of_being_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="more than 2 categories"):
-        FittedState.fit(small_table(spark, zip("abc"), "category string"), [])
+def test_an_oversized_vocabulary_fails_instead_of_being_cut(spark):
+    with pytest.raises(ValueError, match="more than 2 values"):
+        FittedState.fit(small_table(spark, zip("abc"), "category string"), [], max_columns=2)
+
+
+def test_several_columns_are_encoded_in_the_listed_order_and_survive_saving(spark):
+    rows = small_table(spark, [("b", 10), ("a", 9), ("a", 2)], "category string, month int")
+    state = FittedState.fit(rows.where("month > 2"), [], ["month", "category"])
+    assert state.one_hot_columns == ["month_9", "month_10", "category_a", "category_b"]
+    assert FittedState.from_table(state.to_table(spark)) == state
+    assert_same_rows(
+        state.encode(rows).select("month", *state.one_hot_columns),
+        [(10, 0.0, 1.0, 0.0, 1.0), (9, 1.0, 0.0, 1.0, 0.0), (2, 0.0, 0.0, 1.0, 0.0)],
+    )
 
 
 @pytest.mark.parametrize(
@@ -106,6 +115,8 @@ def test_an_oversized_vocabulary_fails_instead_of_being_cut(spark, monkeypatch):
         {"horizons": (7, 7)},
         {"horizons": (0,)},
         {"train_days": 0},
+        {"one_hot": ("no_such_column",)},
+        {"one_hot": ("month", "month")},
         {"log_scaled": ("no_such_feature",)},
         {"log_scaled": ("category_avg_n_views",)},
     ],

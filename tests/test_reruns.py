@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -11,16 +15,20 @@ from tests.support import (
     configured,
     run_sql,
     stopped_before_writing,
+    table_of,
+    write_tables,
 )
+from viewcast.jobs import landing
 from viewcast.jobs.channel_totals import RollingChannelTotals
 from viewcast.jobs.feature_store import read_stores
-from viewcast.jobs.history import arrived_versions, delivered_versions, merge_history
+from viewcast.jobs.history import arrived_versions, delivered_versions, merge_history, read_history
 from viewcast.jobs.landing import LandingZone
 from viewcast.jobs.training_set import save_state
 from viewcast.operators.deliveries import RECORD_COLUMNS, valid_sightings
 from viewcast.operators.encoding import FittedState
 from viewcast.plans.feature_store import feature_refresh, feature_upsert
-from viewcast.plans.features import rolling_features
+from viewcast.plans.feature_store_sql import FEATURE_REFRESH
+from viewcast.plans.features import rolling_features, weekly_snapshot_backfill
 from viewcast.plans.features_sql import INCREMENTAL_ROLLING_REFRESH, ROLLING_FEATURES
 from viewcast.plans.ingestion_sql import LAND_DELIVERIES, MERGE_DELIVERIES
 from viewcast.plans.inputs import facts_in
@@ -56,7 +64,7 @@ def test_history_does_not_depend_on_the_order_of_merging(spark, odd_dir, workspa
     earlier = merge_history(delivered, workspace).collect()
     with stopped_before_writing("quarantine"):
         merge_history(arrived, workspace)
-    assert_same_rows(log.read_latest("sightings"), earlier)
+    assert_same_rows(read_history(workspace), earlier)
 
     merge_history(arrived, workspace)
     keyless = arrived.where("video_id IS NULL OR trending_date IS NULL")
@@ -90,7 +98,8 @@ def test_applying_updates_again_keeps_all_values(spark, odd_dir, workspace):
 
 
 def test_refresh_uses_the_saved_state_and_can_be_repeated(spark, odd_dir, workspace):
-    save_state(FittedState({"category_avg_n_views_7d": (0.0, 2.0)}, ("Saved",)), workspace)
+    state = FittedState({"category_avg_n_views_7d": (0.0, 2.0)}, {"category": ("Saved",)})
+    save_state(state, workspace)
     first = feature_refresh(spark, odd_dir, workspace.root).collect()
     one_hot = {row.feature for row in first if row.refreshed and not row.feature.endswith("_7d")}
     assert one_hot == {"category_Saved"}
@@ -99,7 +108,7 @@ def test_refresh_uses_the_saved_state_and_can_be_repeated(spark, odd_dir, worksp
         assert_same_rows(workspace.read(f"{entity}_list"), zip(names))
 
     published = read_stores(workspace).channel.drop("change_kind").collect()
-    with stopped_before_writing("records"):
+    with stopped_before_writing("rows"):
         feature_refresh(spark, odd_dir, workspace.root)
     assert_same_rows(read_stores(workspace).channel.drop("change_kind"), published)
     assert_same_rows(feature_refresh(spark, odd_dir, workspace.root), first)
@@ -121,3 +130,69 @@ def test_a_result_outlives_all_that_executors_hold(spark, odd_dir):
         for cached in spark.sparkContext._jsc.getPersistentRDDs():
             environment.blockManager().master().removeRdd(cached, True)
         assert_matches_sql(result, odd_dir, ROLLING_FEATURES)
+
+
+def test_a_repaired_delivery_lands_exactly_once(spark, workspace):
+    # These files are made up for the test.
+    header = "channelTitle,trending_date,categoryId,likes,comment_count,view_count"
+    document = '{"items": [{"id": "1", "snippet": {"title": "Fun"}}]}'
+    zone = LandingZone(workspace)
+
+    def offer(views: int, categories_json: str | None) -> list[str]:
+        facts_csv = f"{header}\nA,2024-01-01,1,1,1,{views}"
+        delivery = {"delivery_id": 1, "facts_csv": facts_csv, "categories_json": categories_json}
+        zone.land(table_of(spark, "raw_deliveries", [delivery]))
+        return [row.status for row in zone.verdicts().collect()]
+
+    assert offer(5, None) == offer(5, None) == ["no_categories_file"]
+    assert offer(5, document) == offer(5, document) == offer(6, document) == ["ok"]
+    assert_same_rows(zone.facts().select("category", "view_count"), [("Fun", 5)])
+    assert zone.raw().count() == 2
+
+
+def test_many_new_deliveries_land_in_several_loads(spark, odd_dir, workspace, monkeypatch):
+    deliveries, zone = read_table(spark, odd_dir, "raw_deliveries"), LandingZone(workspace)
+    monkeypatch.setattr(landing, "MAX_LOAD_DELIVERIES", deliveries.count() - 1)
+    zone.land(deliveries.limit(0))
+    zone.land(deliveries)
+    assert len(workspace.log("landing").commits()) == 3
+    assert_matches_sql(zone.records().select(*RECORD_COLUMNS), odd_dir, LAND_DELIVERIES)
+
+
+def test_a_batch_of_one_day_rewrites_one_day_of_history(spark, workspace):
+    def versions(days: range, views: int):
+        rows = [
+            {"video_id": "v", "trending_date": datetime(2024, 1, day), "view_count": views}
+            for day in days
+        ]
+        return arrived_versions(table_of(spark, "trending_videos", rows))
+
+    before = merge_history(versions(range(1, 4), 1), workspace)
+    after = merge_history(versions(range(2, 3), 2), workspace)
+    written = set(after.inputFiles()) - set(before.inputFiles())
+    assert {Path(file).parent.name for file in written} == {"day=2024-01-02"}
+    assert [row.view_count for row in after.orderBy("trending_date").collect()] == [1, 2, 1]
+
+
+def test_refresh_fits_again_after_a_stop_during_the_write_of_its_state(spark, odd_dir, workspace):
+    with pytest.raises(Exception, match="stopped halfway"):
+        workspace.write("fitted_state", spark.range(1).select(F.raise_error("stopped halfway") + 1))
+    assert workspace.has("fitted_state")
+    assert_matches_sql(feature_refresh(spark, odd_dir, workspace.root), odd_dir, FEATURE_REFRESH)
+
+
+def test_a_later_backfill_replaces_and_returns_its_own_dates(spark, workspace, tmp_path):
+    def run_dates(*times: datetime) -> list:
+        common = {"channel_title": "A", "category_id": 1, "view_count": 1}
+        data_dir = write_tables(
+            tmp_path / f"from-{times[0]:%m}-to-{times[-1]:%d}",
+            trending_videos=[{**common, "trending_date": t, "arrived_at": t} for t in times],
+            video_categories=[{"category_id": 1, "category": "Fun"}],
+        )
+        result = weekly_snapshot_backfill(spark, data_dir, workspace.root)
+        return sorted(row.run_date for row in result.collect())
+
+    first = run_dates(datetime(2023, 1, 1), datetime(2024, 3, 1))
+    later = run_dates(datetime(2023, 1, 1), datetime(2024, 3, 15))
+    assert (len(first), len(later), later[:-2]) == (26, 26, first[2:])
+    assert run_dates(datetime(2024, 3, 15)) == later[-1:]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -9,16 +11,19 @@ import pytest
 
 from tests.support import (
     Stopped,
+    assert_matches_sql,
     assert_same_rows,
     read_rows,
     run_sql,
     running,
     stopped_before_writing,
     write_rows,
+    write_tables,
 )
 from viewcast.operators.cleaning import name_categories
 from viewcast.plans import streams, streams_sql
 from viewcast.plans.inputs import production_model_in, stores_in
+from viewcast.sources.day_table import DayTable
 from viewcast.sources.keyed_table import KeyedTable
 from viewcast.sources.tables import SCHEMAS, ddl, read_table
 from viewcast.sources.workspace import Workspace
@@ -26,6 +31,7 @@ from viewcast.streaming.features import (
     CategoryFeaturesStream,
     ChannelSnapshotStream,
     ChannelStoreStream,
+    StoreRefreshStream,
 )
 from viewcast.streaming.forecasts import OutcomeStream, PredictionStream
 from viewcast.streaming.ingestion import CleanFactsStream, LandingStream
@@ -60,6 +66,11 @@ JOBS = {
         [partial(read_table, name="channel_store")],
         streams_sql.STREAM_FEATURE_UPSERT,
     ),
+    StoreRefreshStream: (
+        ["trending_videos"],
+        [partial(read_table, name="channel_store")],
+        streams_sql.STREAM_STORE_REFRESH,
+    ),
     PredictionStream: (
         ["request_bodies"],
         [stores_in, production_model_in],
@@ -142,3 +153,58 @@ def test_state_lives_on_disk_and_the_session_is_left_as_it_was(spark, odd_dir, w
     (state,) = query.lastProgress.stateOperators
     assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     assert not any("stateStore" in name for name in spark.conf.getAll)
+
+
+@pytest.mark.parametrize("file_counts", [(1, 2, 3), (2, 3), (3, 4)])
+def test_a_replay_takes_in_the_files_that_came_since(spark, odd_dir, tmp_path, file_counts):
+    shutil.copy(f"{odd_dir}/video_categories.parquet", tmp_path)
+    rows, table = read_rows(odd_dir, "trending_videos"), tmp_path / "trending_videos.parquet"
+    for written, wanted in zip((0, *file_counts), file_counts):
+        for part in range(written, wanted):
+            write_rows(table / f"{part}.parquet", "trending_videos", rows[part::4])
+        result = streams.stream_clean_facts(spark, str(tmp_path), str(tmp_path / "workspace"))
+        assert_matches_sql(result, str(tmp_path), streams_sql.STREAM_CLEAN_FACTS)
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    categories = [{"category_id": 1, "category": "Fun"}]
+    return Inbox(spark, write_tables(tmp_path, video_categories=categories), tmp_path)
+
+
+def drop_sightings(inbox: Inbox, days: range) -> None:
+    """One sighting of one channel on each of some days, counted from the start of 2024."""
+    common = {"channel_title": "A", "category_id": 1, "view_count": 1}
+    rows = [{**common, "trending_date": datetime(2024, 1, 1) + timedelta(day)} for day in days]
+    write_rows(inbox.folder / "trending_videos" / f"{days.start}.parquet", "trending_videos", rows)
+
+
+def test_the_snapshots_state_stays_flat_as_days_are_added(inbox, workspace):
+    job, sizes = ChannelSnapshotStream(workspace, compact_every=2), []
+    for month in range(5):
+        drop_sightings(inbox, range(30 * month, 30 * month + 30))
+        job.start(inbox.stream("trending_videos")).awaitTermination()
+        sizes.append(job.state().count())
+    assert sizes == [7, 14, 7, 14, 7]
+    assert job.read().first()[:3] == ("A", date(2024, 5, 29), 7)
+
+
+def test_outcomes_open_only_the_days_that_a_batch_touches(inbox, workspace, monkeypatch):
+    requests = [
+        {"request_id": month, "channel": "A", "category": "Fun", "as_of": date(2024, month, 1)}
+        for month in (1, 2)
+    ]
+    write_rows(inbox.folder / "prediction_requests" / "0.parquet", "prediction_requests", requests)
+    job, read, opened = OutcomeStream(workspace), DayTable.read, set()
+
+    def read_and_note(table, days):
+        rows = read(table, days)
+        opened.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DayTable, "read", read_and_note)
+    for days in (range(0, 40, 8), range(33, 34)):
+        drop_sightings(inbox, days)
+        job.start(*map(inbox.stream, JOBS[OutcomeStream][0])).awaitTermination()
+    assert opened == {"day=2024-02-01", "day=2024-02-02"}
+    assert_same_rows(job.read().select("request_id", "n_rows"), [(1, 1), (2, 2)])

@@ -1,8 +1,14 @@
 from __future__ import annotations
 
+import inspect
+
+import pytest
+
 from tests.support import assert_matches_sql, stopped_before_writing
+from viewcast.cli import main
 from viewcast.jobs.weekly import run_week, stage_statuses
 from viewcast.models.registry import ModelRegistry
+from viewcast.plans import training
 from viewcast.plans.inputs import stores_in
 from viewcast.plans.training_sql import WEEKLY_RUN
 from viewcast.settings import TrainingSettings
@@ -41,3 +47,34 @@ def test_a_run_that_is_stopped_again_and_again_ends_like_one_that_is_not(spark,
         ("training", "failed"),
         ("training", "finished"),
     ]
+
+
+def test_files_that_are_overwritten_in_place_start_a_new_run(workspace, tmp_path):
+    # These files are made up for the test.
+    sightings, categories = tmp_path / "sightings.csv", tmp_path / "categories.json"
+    records = [f"A,2024-01-{day:02},1,5,1,{day}" for day in range(1, 32)]
+    budget = ["--trials", "1", "--trial-rounds", "1", "--final-rounds", "1"]
+
+    def fetch_and_run(title: str, *more_records: str) -> list[str]:
+        header = "channelTitle,trending_date,categoryId,likes,comment_count,view_count"
+        sightings.write_text("\n".join([header, *records, *more_records]))
+        categories.write_text('{"items": [{"id": 1, "snippet": {"title": "%s"}}]}' % title)
+        files = ["--sightings", str(sightings), "--categories", str(categories)]
+        main(["weekly", *files, *budget, "--workspace", workspace.root])
+        versions = ModelRegistry(workspace).versions().orderBy("version_id").collect()
+        return [f"{row.stage} {row.features[-1]} {row.n_rows}" for row in versions]
+
+    assert fetch_and_run("Fun") == fetch_and_run("Fun") == ["production category_Fun 31"]
+    with pytest.raises(Exception, match="surplus fields"):
+        fetch_and_run("Fun", "B,2024-01-31,1,5,1,1,234")
+    assert len(workspace.log("channel_store").commits()) == 1
+    assert fetch_and_run("Joy", "B,2024-01-31,1,5,1,9") == [
+        "archived category_Fun 31",
+        "production category_Joy 32",
+    ]
+
+
+@pytest.mark.parametrize("name", ["retrain", "weekly_run", "parameter_search"])
+def test_queries_search_with_the_full_budget_unless_told_otherwise(name):
+    budget = inspect.signature(getattr(training, name)).parameters["training"].default
+    assert (budget.trials, budget.trial_rounds, budget.seed) == (20, 100, 0)

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 
 from viewcast.columns import ENTITIES
 from viewcast.jobs.feature_store import read_stores, refresh_features
+from viewcast.jobs.gate import train_behind_gate
 from viewcast.jobs.landing import LandingZone
 from viewcast.jobs.prediction import UNKNOWN_NAME_POLICIES, predict_requests
-from viewcast.jobs.training import train_and_promote
+from viewcast.jobs.training import best_known_params, train_and_promote
 from viewcast.jobs.training_set import build_training_set, read_sets
-from viewcast.jobs.weekly import run_week
+from viewcast.jobs.weekly import run_week, run_week_from_files
 from viewcast.models.registry import ModelRegistry, ModelVersion, load_production
 from viewcast.operators.cleaning import name_categories
 from viewcast.operators.serving import FeatureStores
@@ -36,6 +37,7 @@ from viewcast.streaming.features import (
     CategoryFeaturesStream,
     ChannelSnapshotStream,
     ChannelStoreStream,
+    StoreRefreshStream,
 )
 from viewcast.streaming.forecasts import OutcomeStream, PredictionStream
 from viewcast.streaming.ingestion import CleanFactsStream, LandingStream
@@ -50,6 +52,7 @@ STREAMS = {
     "category-features": (CategoryFeaturesStream, ["facts"]),
     "channel-snapshot": (ChannelSnapshotStream, ["facts"]),
     "channel-store": (ChannelStoreStream, ["channel_updates", "channel_store"]),
+    "store-refresh": (StoreRefreshStream, ["facts", "channel_store"]),
     "predict": (PredictionStream, ["request_bodies", "stores", "model"]),
     "outcomes": (OutcomeStream, ["prediction_requests", "facts"]),
 }
@@ -98,6 +101,20 @@ def _train(args: Namespace, workspace: Workspace) -> DataFrame:
     return train_and_promote(workspace, _settings(args, DEFAULT_TRAINING), args.run_id)
 
 
+def _gate(args: Namespace, workspace: Workspace) -> DataFrame:
+    """Train a candidate, and promote it only if it is no worse than the serving model."""
+    _adopt_deployed_models(args, workspace)
+    return train_behind_gate(workspace, best_known_params(workspace), args.rounds, args.run_id)
+
+
+def _promote(args: Namespace, workspace: Workspace) -> DataFrame:
+    """Make a registered version the only one in production."""
+    _adopt_deployed_models(args, workspace)
+    registry = ModelRegistry(workspace)
+    registry.promote(args.version)
+    return registry.versions().select("version_id", "created_at", "stage")
+
+
 def _predict(args: Namespace, workspace: Workspace) -> DataFrame:
     """Forecast the views of requests with the production model."""
     if args.requests:
@@ -118,11 +135,15 @@ def _predict(args: Namespace, workspace: Workspace) -> DataFrame:
 
 def _weekly(args: Namespace, workspace: Workspace) -> DataFrame:
     """Run land, training-set, refresh and train in turn, resuming a run that was stopped."""
-    deliveries = read_deliveries(workspace.spark, args.deliveries)
+    files = [args.sightings, args.categories]
+    if files.count(None) != (2 if args.deliveries else 0):
+        raise SystemExit("give either --deliveries, or --sightings and --categories")
     features, training = _settings(args, DEFAULT_FEATURES), _settings(args, DEFAULT_TRAINING)
     _adopt_deployed_models(args, workspace)
-    initial = _deployed_stores(args, workspace)
-    return run_week(deliveries, workspace, initial, features, training, args.run_id)
+    options = (_deployed_stores(args, workspace), features, training, args.run_id)
+    if args.deliveries:
+        return run_week(read_deliveries(workspace.spark, args.deliveries), workspace, *options)
+    return run_week_from_files(*files, workspace, *options)
 
 
 def _stream(args: Namespace, workspace: Workspace) -> DataFrame:
@@ -223,10 +244,9 @@ def _settings_options(title: str, defaults: object) -> argparse.ArgumentParser:
 def _parser() -> argparse.ArgumentParser:
     features = _settings_options("feature settings", DEFAULT_FEATURES)
     training = _settings_options("training settings", DEFAULT_TRAINING)
-    facts, deliveries, deployed, run = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    facts, deployed, run = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     facts.add_argument("--sightings", help="CSV or Parquet; default: the landed deliveries")
     facts.add_argument("--categories", help="JSON document or Parquet")
-    deliveries.add_argument("--deliveries", required=True, help="Parquet table or folder of files")
     deployed.add_argument("--deployed", help="folder with existing stores and model versions")
     run.add_argument("--run-id", help="name of the run; give it again to resume the run")
 
@@ -245,11 +265,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--show", type=int, default=20, help="result rows to print")
         return subparser
 
-    add("land", _land, deliveries)
+    deliveries = "Parquet table or folder of files"
+    add("land", _land).add_argument("--deliveries", required=True, help=deliveries)
     add("training-set", _training_set, facts, features)
     add("refresh", _refresh, facts, deployed, features)
     add("train", _train, deployed, run, training)
-    add("weekly", _weekly, deliveries, deployed, run, features, training)
+    gate = add("gate", _gate, deployed, run)
+    gate.add_argument("--rounds", type=int, default=DEFAULT_TRAINING.final_rounds)
+    add("promote", _promote, deployed).add_argument("version", type=int)
+    weekly = add("weekly", _weekly, facts, deployed, run, features, training)
+    weekly.add_argument("--deliveries", help=deliveries)
 
     predict = add("predict", _predict, deployed)
     requests = predict.add_mutually_exclusive_group(required=True)

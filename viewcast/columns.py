@@ -24,6 +24,9 @@ DAY = "trending_day"
 
 CALENDAR_FEATURES = ("is_weekday", "year", "month")
 
+# What a request determines, and so what can be one-hot encoded both in training and in serving.
+ENCODABLE = (*ENTITY_KEYS.values(), *CALENDAR_FEATURES)
+
 # What is summed over a frame of days, and the features that are derived from those sums.
 TOTALS = ("n_rows", "views", "likes", "comments")
 FRAME_MEASURES = ("trending_videos_last", "avg_n_views", "avg_n_comments", "view_like_ratio")
@@ -34,6 +37,6 @@ def frame_feature_names(entity: str, days: int) -> list[str]:
     return [f"{entity}_{measure}_{days}d" for measure in FRAME_MEASURES]
 
 
-def one_hot_name(category: str) -> str:
-    """Name a category's 0/1 column: its title up to the first underscore, without spaces."""
-    return "category_" + category.partition("_")[0].replace(" ", "")
+def one_hot_name(column: str, value: str) -> str:
+    """Name a value's 0/1 column, by the value up to its first underscore and without spaces."""
+    return f"{column}_" + value.partition("_")[0].replace(" ", "")

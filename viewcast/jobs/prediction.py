@@ -36,6 +36,7 @@ def predict_requests(
         raise ValueError(f"on_unknown must be one of {UNKNOWN_NAME_POLICIES}, not {on_unknown!r}")
     if require_features:
         stores.require(version.features)
+    stores = stores.scaled_to(version.ranges)
     scored = with_output(
         requests.distinct(), stores, version.ensemble, fallback=on_unknown == "fallback"
     ).withColumn("version_id", F.lit(version.version_id).cast("bigint"))

@@ -1,24 +1,27 @@
 """A baseline that adds a shrunken channel effect and a shrunken category effect to the mean.
 
-Channels are many and categories few. Given the category effects, each channel's effect has a
-closed form, so the channels are eliminated from the normal equations by one distributed
-aggregate. What is left has one unknown per category and is solved exactly, without iterating.
+Given the category effects, each channel's effect has a closed form, so the channels are eliminated
+from the normal equations. What is left has one unknown per category and is solved by conjugate
+gradients. Its matrix is never formed: each product with it is one Spark job over the cells of
+channel and category, and only one number per category is collected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewcast.checkpoints import checkpointed
+from viewcast.checkpoints import checkpointed_with
 from viewcast.columns import LABEL
-from viewcast.operators.encoding import collect_categories
+from viewcast.operators.joins import join_lookup
 from viewcast.small_tables import small_table
 
 _SCHEMA = "entity string, name string, n_rows bigint, log_views double"
+_TOLERANCE = 1e-12
+_MAX_STEPS = 1_000
 
 
 def fit_additive(train: DataFrame, penalty: float) -> DataFrame:
@@ -26,68 +29,60 @@ def fit_additive(train: DataFrame, penalty: float) -> DataFrame:
 
     Returns each name's ``log_views``: the mean label plus its effect.
     """
-    spark = train.sparkSession
-    cells = checkpointed(
+    spark, n_rows = train.sparkSession, F.col("n_rows")
+    cells, seen = checkpointed_with(
         train.groupBy("channel_title", "category").agg(
             F.count("*").alias("n_rows"), F.sum(LABEL).alias("label_sum")
-        )
+        ),
+        mean=F.try_divide(F.sum("label_sum"), F.sum("n_rows")),
     )
-    sums = [F.sum("n_rows").alias("n_rows"), F.sum("label_sum").alias("label_sum")]
-    categories = collect_categories(cells.groupBy("category").agg(*sums))
-    if not categories:
+    mean = seen["mean"]
+    if mean is None:
         return small_table(spark, [], _SCHEMA)
-    mean = sum(row.label_sum for row in categories) / sum(row.n_rows for row in categories)
-
-    # A channel's map has at most one entry per category, whose number has just been checked.
-    rows_by_category = F.map_from_entries(F.collect_list(F.struct("category", "n_rows")))
-    channels = checkpointed(
-        cells.groupBy("channel_title")
-        .agg(rows_by_category.alias("rows_by_category"), *sums)
-        .withColumn("excess", F.col("label_sum") - mean * F.col("n_rows"))
-        .withColumn("shrink", 1 / (F.col("n_rows") + penalty))
-    )
-    effects = _category_effects(channels, categories, mean, penalty)
+    excess = F.col("label_sum") - mean * n_rows
+    names, sizes, targets = zip(*_left_by_channels(cells, excess, penalty).collect())
 
-    effect_of = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-    explained = F.aggregate(
-        F.map_entries("rows_by_category"),
-        F.lit(0.0),
-        lambda so_far, cell: so_far + cell["value"] * effect_of[cell["key"]],
-    )
-    channel_rows = channels.select(
-        F.lit("channel").alias("entity"),
-        F.col("channel_title").alias("name"),
-        "n_rows",
-        (mean + (F.col("excess") - explained) * F.col("shrink")).alias("log_views"),
-    )
-    category_rows = [
-        ("category", row.category, row.n_rows, mean + effects[row.category]) for row in categories
-    ]
-    return channel_rows.unionByName(small_table(spark, category_rows, _SCHEMA))
-
-
-def _category_effects(
-    channels: DataFrame, categories: list[Row], mean: float, penalty: float
-) -> dict[str, float]:
-    """Solve the normal equations that remain once the channel effects are substituted."""
-    names = [row.category for row in categories]
-    counts = F.transform(
-        F.lit(names),
-        lambda name: F.zeroifnull(F.try_element_at("rows_by_category", name)).cast("double"),
-    )
-    share = F.col("cell_rows") * F.col("shrink")
-    absorbed = collect_categories(
-        channels.withColumn("counts", array_to_vector(counts))
-        .select("*", F.explode("rows_by_category").alias("category", "cell_rows"))
-        .groupBy("category")
-        .agg(
-            Summarizer.sum(F.col("counts"), share).alias("counts"),
-            F.sum(share * F.col("excess")).alias("excess"),
-        )
+    def with_effects(effects: np.ndarray) -> DataFrame:
+        table = small_table(spark, zip(names, effects.tolist()), "category string, effect double")
+        return join_lookup(cells, table, ["category"])
+
+    def multiply(effects: np.ndarray) -> np.ndarray:
+        left = _left_by_channels(with_effects(effects), n_rows * F.col("effect"), penalty)
+        by_name = {row.category: row.left for row in left.collect()}
+        return np.array([by_name[name] for name in names]) + penalty * effects
+
+    effects = _conjugate_gradients(multiply, np.array(targets), np.array(sizes) + penalty)
+    channel_effect = F.sum(excess - n_rows * F.col("effect")) / (F.sum(n_rows) + penalty)
+    channels = (
+        with_effects(effects)
+        .groupBy(F.lit("channel").alias("entity"), F.col("channel_title").alias("name"))
+        .agg(F.sum(n_rows).alias("n_rows"), (mean + channel_effect).alias("log_views"))
     )
-    system = np.diag([row.n_rows + penalty for row in categories])
-    system = system - np.array([row.counts.toArray() for row in absorbed])
-    targets = [
-        own.label_sum - mean * own.n_rows - taken.excess for own, taken in zip(categories, absorbed)
-    ]
-    return dict(zip(names, np.linalg.solve(system, targets).tolist()))
+    categories = [("category", *row) for row in zip(names, sizes, (mean + effects).tolist())]
+    return channels.unionByName(small_table(spark, categories, _SCHEMA))
+
+
+def _left_by_channels(cells: DataFrame, value: Column, penalty: float) -> DataFrame:
+    """Per category, its rows and what is left of its cells' values once channels take their share.
+
+    A window holds one row per category, however many sightings the channel has.
+    """
+    channel = Window.partitionBy("channel_title")
+    effect = F.sum(value).over(channel) / (F.sum("n_rows").over(channel) + penalty)
+    left = cells.select("category", "n_rows", (value - F.col("n_rows") * effect).alias("left"))
+    return left.groupBy("category").agg(F.sum("n_rows"), F.sum("left").alias("left"))
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], targets: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system, preconditioned by about its diagonal."""
+    solution, residual, direction = np.zeros(len(targets)), targets, targets / diagonal
+    for _ in range(_MAX_STEPS):
+        if np.abs(residual / diagonal).max() < _TOLERANCE:
+            return solution
+        product, progress = multiply(direction), residual @ (residual / diagonal)
+        step = progress / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        direction = residual / diagonal + residual @ (residual / diagonal) / progress * direction
+    raise ArithmeticError(f"the category effects did not settle in {_MAX_STEPS} steps")

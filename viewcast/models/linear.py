@@ -26,7 +26,8 @@ class RidgeModel:
     def fit(cls, train: DataFrame, features: Sequence[str], penalty: float) -> RidgeModel:
         """Minimise the mean squared error plus ``penalty`` times the squared standardised weights.
 
-        It takes two passes: one for the means and ranges, one for the normal equations.
+        It takes two passes: one for the means and ranges, one for the normal equations. Beyond
+        4,096 features MLlib reaches the same minimum by iterating.
         """
         vector = array_to_vector(feature_array(features))
         summary = Summarizer.metrics("mean", "min", "max").summary(vector)
@@ -46,7 +47,7 @@ class RidgeModel:
         centred = F.array(*[column_named(name) - centre for name, centre in centres.items()])
         rows = train.select(array_to_vector(centred).alias("features"), F.col(LABEL).alias("label"))
         # MLlib divides its penalty by the label's standard deviation.
-        fitted = LinearRegression(solver="normal", regParam=penalty * label_deviation).fit(rows)
+        fitted = LinearRegression(regParam=penalty * label_deviation).fit(rows)
         weights.update(zip(centres, map(float, fitted.coefficients)))
         shift = sum(weights[name] * centre for name, centre in centres.items())
         return cls(fitted.intercept - shift, weights)

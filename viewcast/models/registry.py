@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from viewcast.models.boosting import BoostedModel
 from viewcast.models.ensemble import Node, TreeEnsemble
 from viewcast.models.matrix import FeatureMatrix
+from viewcast.operators.encoding import RANGES_TYPE, FittedState, Ranges
 from viewcast.small_tables import small_table
 from viewcast.sources.tables import SCHEMAS, ddl
 from viewcast.sources.workspace import Workspace
 
 PRODUCTION = "production"
 ARCHIVED = "archived"
+NO_STAGE = "none"
 
 _VERSION_SCHEMA = {
     **SCHEMAS["model_versions"],
@@ -25,22 +27,24 @@ _VERSION_SCHEMA = {
     "run_id": "string",
     "n_rows": "bigint",
     "label_mean": "double",
+    "ranges": RANGES_TYPE,
 }
 
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """A registered model. ``features`` are all that it was fitted on, where that is recorded."""
+    """A registered model, with the features and the scale that it was fitted on, where known."""
 
     version_id: int
     ensemble: TreeEnsemble
     features: tuple[str, ...]
+    ranges: Ranges = field(default_factory=dict)
 
     @classmethod
     def from_row(cls, row: Row) -> ModelVersion:
         ensemble = TreeEnsemble(row.base_score, tuple(Node(*node) for node in row.nodes))
         features = getattr(row, "features", None) or ensemble.features
-        return cls(row.version_id, ensemble, tuple(features))
+        return cls(row.version_id, ensemble, tuple(features), getattr(row, "ranges", None) or {})
 
 
 def serving_version(versions: DataFrame) -> DataFrame:
@@ -61,36 +65,47 @@ class ModelRegistry:
     """A workspace's model versions. A promotion is one commit, so it cannot half happen."""
 
     def __init__(self, workspace: Workspace) -> None:
-        self._log = workspace.log("registry")
+        self.log = workspace.log("registry")
 
     def versions(self) -> DataFrame:
-        return self._log.read_latest("versions")
+        if self.log.is_empty():
+            return small_table(self.log.home.spark, [], ddl(_VERSION_SCHEMA))
+        return self.log.read_latest("versions")
 
     def adopt(self, versions: DataFrame) -> None:
         """Start from versions that were registered elsewhere, unless there are some already."""
-        if self._log.is_empty():
-            adopted = self._none().unionByName(versions, allowMissingColumns=True)
-            with self._log.commit() as commit:
+        if self.log.is_empty():
+            adopted = self.versions().unionByName(versions, allowMissingColumns=True)
+            with self.log.commit(0) as commit:
                 commit.write("versions", adopted)
 
-    def promote(self, model: BoostedModel, fitted_on: FeatureMatrix, run_id: str) -> None:
-        """Save a model as the production version and archive the earlier ones.
-
-        A run that has registered its model already changes nothing.
+    def register(
+        self,
+        model: BoostedModel,
+        fitted_on: FeatureMatrix,
+        run_id: str,
+        state: FittedState,
+        stage: str = PRODUCTION,
+    ) -> int:
+        """Save a model with its scaler and vocabularies as a new version, and return its id.
+
+        A version in production archives the earlier ones. A run that has registered its model
+        already changes nothing.
         """
-        earlier = self._none() if self._log.is_empty() else self.versions()
-        ((last_id, is_registered),) = earlier.agg(
-            F.max("version_id"), F.some(F.col("run_id") == run_id)
+        number, earlier = self.log.next_number(), self.versions()
+        ((last_id, own_id),) = earlier.agg(
+            F.max("version_id"), F.max(F.when(F.col("run_id") == run_id, F.col("version_id")))
         ).collect()
-        if is_registered:
-            return
-        with self._log.commit() as commit:
+        if own_id is not None:
+            return own_id
+        with self.log.commit(number) as commit:
             saved = model.save(commit.folder("model"))
+            saved.folder.write("fitted_state", state.to_table(commit.spark))
             ensemble = saved.export()
             version = {
                 "version_id": (last_id or 0) + 1,
                 "created_at": datetime.now(timezone.utc).replace(tzinfo=None),
-                "stage": PRODUCTION,
+                "stage": stage,
                 "base_score": ensemble.base_score,
                 "nodes": [node._asdict() for node in ensemble.nodes],
                 "features": list(model.features),
@@ -98,11 +113,22 @@ class ModelRegistry:
                 "run_id": run_id,
                 "n_rows": fitted_on.n_rows,
                 "label_mean": fitted_on.label_mean,
+                "ranges": list(state.ranges.items()),
             }
             row = [version[name] for name in _VERSION_SCHEMA]
-            promoted = small_table(commit.spark, [row], ddl(_VERSION_SCHEMA))
-            archived = earlier.replace(PRODUCTION, ARCHIVED, "stage")
-            commit.write("versions", archived.unionByName(promoted))
-
-    def _none(self) -> DataFrame:
-        return small_table(self._log.home.spark, [], ddl(_VERSION_SCHEMA))
+            added = small_table(commit.spark, [row], ddl(_VERSION_SCHEMA))
+            if stage == PRODUCTION:
+                earlier = earlier.replace(PRODUCTION, ARCHIVED, "stage")
+            commit.write("versions", earlier.unionByName(added))
+        return version["version_id"]
+
+    def promote(self, version_id: int) -> None:
+        """Make a registered version the only one in production, whatever its stage."""
+        number, versions = self.log.next_number(), self.versions()
+        is_chosen = F.col("version_id") == version_id
+        if versions.where(is_chosen).isEmpty():
+            raise LookupError(f"the registry has no version {version_id}")
+        stage = F.when(is_chosen, PRODUCTION).otherwise(F.col("stage"))
+        with self.log.commit(number) as commit:
+            archived = versions.replace(PRODUCTION, ARCHIVED, "stage")
+            commit.write("versions", archived.withColumn("stage", stage))

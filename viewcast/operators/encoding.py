@@ -3,28 +3,25 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.columns import one_hot_name
 from viewcast.functions.numbers import finite
+from viewcast.settings import DEFAULT_FEATURES
 from viewcast.small_tables import small_table
 
-# Every category becomes a column of the training set, which bounds how many there can be.
-MAX_CATEGORIES = 10_000
+# The minimum and maximum of each range-scaled feature, and their type as a column.
+Ranges = Mapping[str, Sequence[float | None]]
+RANGES_TYPE = "map<string, array<double>>"
 
-_STATE_SCHEMA = "slot int, feature string, category string, min_value double, max_value double"
-
-
-def collect_categories(per_category: DataFrame) -> list[Row]:
-    """Fetch a table with one row per category, in code point order, if its size is in bounds."""
-    rows = per_category.orderBy("category").limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories cannot be encoded as columns")
-    return rows
+_STATE_SCHEMA = (
+    "slot int, feature string, category string, min_value double, max_value double,"
+    " encoded_column string"
+)
 
 
 def log_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,58 +29,100 @@ def log_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({f"log_{name}": F.log1p(name) for name in columns}).drop(*columns)
 
 
+def ranges_literal(ranges: Ranges) -> Column:
+    entries = [F.lit(item) for name, ends in ranges.items() for item in (name, list(ends))]
+    return F.create_map(*entries).cast(RANGES_TYPE)
+
+
+def rescale(rows: DataFrame, used: Column, wanted: Ranges) -> DataFrame:
+    """Convert features that were scaled by the ranges ``used`` to the ``wanted`` ones.
+
+    A value stays exactly as it is where the two agree, or where ``used`` does not say.
+    """
+
+    def width(ends: Column) -> Column:
+        return F.when(ends[0] == ends[1], 1.0).otherwise(ends[1] - ends[0])
+
+    converted = {}
+    for feature in wanted.keys() & set(rows.columns):
+        old, new = F.try_element_at(used, F.lit(feature)), ranges_literal(wanted)[feature]
+        value = (F.col(feature) * width(old) + old[0] - new[0]) / width(new)
+        converted[feature] = F.when(old != new, value).otherwise(F.col(feature))
+    return rows.withColumns(converted)
+
+
 @dataclass(frozen=True)
 class FittedState:
     """What preprocessing learns from the train set.
 
     Attributes:
         ranges: The minimum and maximum of each range-scaled feature.
-        categories: The vocabulary, in code point order.
+        vocabularies: The values of each one-hot encoded column, as text. Numbers are ordered by
+            value, and names by code point.
     """
 
     ranges: dict[str, tuple[float | None, float | None]]
-    categories: tuple[str, ...]
+    vocabularies: dict[str, tuple[str, ...]]
 
     def __post_init__(self) -> None:
-        if not self.categories:
-            raise ValueError("the train set is empty")
         uses = Counter(name.lower() for name in self.one_hot_columns)
-        clashing = [name for name in self.categories if uses[one_hot_name(name).lower()] > 1]
+        clashing = [value for _, value, name in self._entries() if uses[name.lower()] > 1]
         if clashing:
-            raise ValueError(f"categories would share a one-hot column: {clashing}")
+            raise ValueError(f"values would share a one-hot column: {clashing}")
 
     @classmethod
-    def fit(cls, train: DataFrame, range_features: Sequence[str]) -> FittedState:
-        """Learn the vocabulary and the ranges of the finite values, in one pass."""
+    def fit(
+        cls,
+        train: DataFrame,
+        range_features: Sequence[str],
+        one_hot: Sequence[str] = DEFAULT_FEATURES.one_hot,
+        max_columns: int = DEFAULT_FEATURES.max_one_hot_columns,
+    ) -> FittedState:
+        """Learn the vocabularies and the ranges of the finite values, in one pass."""
         extremes = [
             F.array(F.min(finite(F.col(name))), F.max(finite(F.col(name)))).alias(name)
             for name in range_features
         ]
-        rows = collect_categories(train.groupBy("category").agg(F.count("*"), *extremes))
+        # One row per value, in which the other encoded columns are null.
+        groups = train.groupingSets([[column] for column in one_hot] or [[]], *one_hot)
+        per_value = groups.agg(F.count("*").alias("n_rows"), *extremes).where("n_rows > 0")
+        rows = per_value.orderBy(*one_hot, "n_rows").limit(max_columns + 1).collect()
+        if not rows:
+            raise ValueError("the train set is empty")
+        if len(rows) > max_columns:
+            raise ValueError(f"more than {max_columns} values cannot be encoded as columns")
         ranges = {}
         for name in range_features:
             ends = [end for row in rows for end in row[name] if end is not None]
             ranges[name] = (min(ends, default=None), max(ends, default=None))
-        return cls(ranges, tuple(row.category for row in rows))
+        vocabularies = {
+            column: tuple(str(row[column]) for row in rows if row[column] is not None)
+            for column in one_hot
+        }
+        return cls(ranges, vocabularies)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> FittedState:
         """Restore the state from the rows of :meth:`to_table`."""
         slots = sorted(table.collect(), key=lambda row: row.slot)
+        columns = dict.fromkeys(row.encoded_column for row in slots if row.encoded_column)
         return cls(
             {row.feature: (row.min_value, row.max_value) for row in slots if row.category is None},
-            tuple(row.category for row in slots if row.category is not None),
+            {c: tuple(row.category for row in slots if row.encoded_column == c) for c in columns},
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One numbered slot per scaled feature, then one per category."""
-        slots = [(feature, None, *ends) for feature, ends in self.ranges.items()]
-        slots += [(one_hot_name(category), category, None, None) for category in self.categories]
+        """One numbered slot per scaled feature, then one per ``category`` of an encoded column."""
+        slots = [(feature, None, *ends, None) for feature, ends in self.ranges.items()]
+        slots += [(name, value, None, None, column) for column, value, name in self._entries()]
         return small_table(spark, [(n, *slot) for n, slot in enumerate(slots)], _STATE_SCHEMA)
 
     @property
     def one_hot_columns(self) -> list[str]:
-        return [one_hot_name(category) for category in self.categories]
+        return [name for _, _, name in self._entries()]
+
+    def one_hot_columns_of(self, encoded: str) -> list[str]:
+        return [name for column, _, name in self._entries() if column == encoded]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.encode(self.scale(rows))
@@ -100,12 +139,25 @@ class FittedState:
         return rows.withColumns(scaled)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add a 0/1 column per known category, and ``hot_column``, which names the row's 1.
+        """Add a 0/1 column per known value of each encoded column that the rows have.
 
-        A category that train lacks has zeros throughout and no ``hot_column``.
+        ``hot_column`` names the 1 of the row's category. A value that train lacks has zeros
+        throughout and no ``hot_column``.
         """
-        names = dict(zip(self.categories, self.one_hot_columns))
-        category = F.col("category")
-        columns = {name: category.eqNullSafe(known).cast("double") for known, name in names.items()}
-        name_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-        return rows.withColumns({**columns, "hot_column": F.try_element_at(name_of, category)})
+        present = set(rows.columns)
+        columns = {
+            name: F.col(column).cast("string").eqNullSafe(value).cast("double")
+            for column, value, name in self._entries()
+            if column in present
+        }
+        both = list(self.vocabularies.get("category", ())), self.one_hot_columns_of("category")
+        name_of = F.map_from_arrays(*[F.lit(texts).cast("array<string>") for texts in both])
+        return rows.withColumns({**columns, "hot_column": F.try_element_at(name_of, "category")})
+
+    def _entries(self) -> list[tuple[str, str, str]]:
+        """The column, the value and the name of each one-hot feature."""
+        return [
+            (column, value, one_hot_name(column, value))
+            for column, values in self.vocabularies.items()
+            for value in values
+        ]

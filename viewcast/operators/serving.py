@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+import math
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +16,21 @@ from pyspark.sql import functions as F
 from viewcast.columns import CALENDAR_FEATURES, ENTITIES, ENTITY_KEYS, OK, UNKNOWN
 from viewcast.functions.dates import calendar_features
 from viewcast.functions.names import column_named
-from viewcast.operators.encoding import collect_categories
-from viewcast.operators.joins import join_lookup, join_lookups
+from viewcast.operators.encoding import Ranges, ranges_literal, rescale
+from viewcast.operators.joins import Lookup, join_lookup
+from viewcast.parallel import side_by_side
+
+logger = logging.getLogger(__name__)
+
+_CATEGORIES_PER_BLOCK = 1_000
 
 
 @dataclass(frozen=True)
 class FeatureStores:
     """One feature record per channel and per category.
 
-    A category's one-hot features are either columns or the entries of an ``encoded`` list.
+    A record's one-hot features are either columns or the entries of an ``encoded`` list. It may
+    name the ``ranges`` that it was scaled by.
     """
 
     channel: DataFrame
@@ -38,29 +47,59 @@ class FeatureStores:
         for entity in ENTITIES:
             if feature in self.feature_columns(entity):
                 return entity, column_named(feature)
-        if "encoded" not in self.category.columns:
-            return "category", F.lit(None).cast("double")
+        names_channel = feature.startswith("channel_title_") and "encoded" in self.channel.columns
+        entity = "channel" if names_channel else "category"
+        if "encoded" not in self.of(entity).columns:
+            return entity, F.lit(None).cast("double")
         entries = F.filter("encoded", lambda entry: entry["feature"] == feature)
-        return "category", F.get(entries, 0)["weight"]
+        return entity, F.get(entries, 0)["weight"]
 
     def require(self, features: Sequence[str]) -> None:
         """Fail unless each feature comes from the calendar or from a store."""
-        offered = {*CALENDAR_FEATURES}.union(*map(self.feature_columns, ENTITIES))
-        if "encoded" in self.category.columns:
-            encoded = F.explode(F.array_intersect("encoded.feature", F.lit(list(features))))
-            offered.update(name for (name,) in self.category.select(encoded).distinct().collect())
-        absent = [name for name in features if name not in offered]
+        offered = set().union(*map(self.feature_columns, ENTITIES))
+        encoded = F.explode(F.array_intersect("encoded.feature", F.lit(list(features))))
+        for store in map(self.of, ENTITIES):
+            if "encoded" in store.columns:
+                offered.update(name for (name,) in store.select(encoded).distinct().collect())
+        absent = [name for name in features if name not in offered and _from_calendar(name) is None]
         if absent:
             raise ValueError(f"the feature tables lack model features: {', '.join(absent)}")
 
+    def scaled_to(self, ranges: Ranges) -> FeatureStores:
+        """The stores on the scale that a model was fitted on. Records on another are reported.
 
-def pack_one_hot(categories: DataFrame, one_hot_columns: Sequence[str]) -> DataFrame:
+        That happens after a refresh whose training has not finished, and to names it did not see.
+        """
+        stores = self
+        for entity in ENTITIES:
+            store = self.of(entity)
+            own = [F.lit(name) for name in ranges if name in store.columns]
+            if not own or "ranges" not in store.columns:
+                continue
+            wanted = ranges_literal(ranges)
+            differs = [F.try_element_at("ranges", name) != wanted[name] for name in own]
+            if n_records := store.where(reduce(or_, differs)).count():
+                logger.warning("converting %d %s records to the model's scale", n_records, entity)
+                stores = replace(stores, **{entity: rescale(store, F.col("ranges"), ranges)})
+        return stores
+
+
+def _from_calendar(feature: str) -> Column | None:
+    """A feature that a request's date gives, such as ``month`` or its one-hot ``month_3``."""
+    match = re.fullmatch(rf"({'|'.join(CALENDAR_FEATURES)})(?:_([0-9]+))?", feature)
+    if match is None:
+        return None
+    value = calendar_features("as_of")[match[1]]
+    return value if match[2] is None else (value == int(match[2])).cast("double")
+
+
+def pack_one_hot(records: DataFrame, one_hot_columns: Sequence[str]) -> DataFrame:
     """Move one-hot columns into ``encoded``, so that records of any vocabulary share a table."""
     entries = [
         F.struct(F.lit(name).alias("feature"), column_named(name).alias("weight"))
         for name in one_hot_columns
     ]
-    return categories.withColumn("encoded", F.array(*entries)).drop(*one_hot_columns)
+    return records.withColumn("encoded", F.array(*entries)).drop(*one_hot_columns)
 
 
 def feature_values(records: DataFrame, *keep: Column | str) -> DataFrame:
@@ -100,10 +139,10 @@ class Records:
 
         A feature that neither the calendar nor a record has is null.
         """
-        values = calendar_features("as_of")
+        values = {name: _from_calendar(name) for name in features}
         fields = {entity: [] for entity in ENTITIES}
         for number, name in enumerate(features):
-            if name not in values:
+            if values[name] is None:
                 entity, value = stores.locate(name)
                 # Feature names may differ by case alone, which Spark's field names may not.
                 fields[entity].append(value.alias(f"slot_{number}"))
@@ -115,21 +154,36 @@ class Records:
 
         With ``fallback`` it is the whole ``unk`` record instead, and ``<entity>_fallback`` says so.
         """
-        lookups = {(entity,): self.tables[entity] for entity in reversed(ENTITIES)}
-        rows = join_lookups(requests, lookups)
+        rows = requests
+        for entity, lookup in self._lookups.items():
+            rows = lookup.join(rows, [entity])
         return reduce(self._fall_back, ENTITIES, rows) if fallback else rows
 
+    def attach_to_batch(self, requests: DataFrame) -> DataFrame:
+        """Like :meth:`attach`, for one of many batches that are far smaller than the stores."""
+        rows = requests
+        for entity, lookup in self._lookups.items():
+            rows = lookup.for_batch(requests, [entity]).join(rows, [entity])
+        return rows
+
     def every_combination(self) -> DataFrame:
-        """Each channel's record beside each category's.
+        """Each channel's record beside each category's, a block of categories at a time.
 
-        The categories are a short list of checked length, so the result is linear in the channels
-        and needs no shuffle of them.
+        Unless the categories are too many to broadcast, the channels need no shuffle.
         """
-        categories = self.tables["category"]
-        names = [row.category for row in collect_categories(categories.select("category"))]
-        each_name = F.explode(F.lit(names).cast("array<string>"))
-        channels = self.tables["channel"].withColumn("category", each_name)
-        return join_lookup(channels, categories, ["category"])
+        n_blocks = max(1, math.ceil(self.tables["category"].count() / _CATEGORIES_PER_BLOCK))
+        block = F.pmod(F.hash("category"), F.lit(n_blocks))
+        each_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        categories = self.tables["category"].withColumn("block", block)
+        channels = self.tables["channel"].withColumn("block", each_block)
+        return join_lookup(channels, categories, ["block"], "inner").drop("block")
+
+    @cached_property
+    def _lookups(self) -> dict[str, Lookup]:
+        """The stores are read and measured once, however often they are attached."""
+        tables = {entity: self.tables[entity] for entity in reversed(ENTITIES)}
+        spark = tables["channel"].sparkSession
+        return dict(zip(tables, side_by_side(spark, Lookup.of, tables.values())))
 
     def _fall_back(self, rows: DataFrame, entity: str) -> DataFrame:
         record = f"{entity}_record"
@@ -199,7 +253,7 @@ def near_misses(requests: DataFrame, channel_store: DataFrame) -> DataFrame:
     """
 
     def spelling(name: str) -> Column:
-        return F.lower(F.regexp_replace(name, r"\s+", "")).alias("spelling")
+        return F.lower(F.regexp_replace(name, r"(?U)\s+", "")).alias("spelling")
 
     unknown = (
         requests.groupBy("channel")

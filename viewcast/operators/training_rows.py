@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.checkpoints import checkpointed
+from viewcast.checkpoints import as_table, checkpointed
 from viewcast.columns import CALENDAR_FEATURES, ENTITIES, LABEL, TRAIN, VALIDATION
 from viewcast.functions.dates import day_of
 from viewcast.functions.names import column_named
@@ -77,12 +77,12 @@ def fit_state(facts: DataFrame, settings: FeatureSettings) -> FittedState:
         if set(settings.rolling_features([entity])) & set(settings.range_features)
     ]
     train = split_rows(featured_rows(facts, settings, entities), TRAIN)
-    return FittedState.fit(train, settings.range_features)
+    return _fitted(train, settings)
 
 
 def prepare_training_rows(facts: DataFrame, settings: FeatureSettings) -> TrainingRows:
     """Clean, add features, split by time, impute, scale and encode."""
-    featured = checkpointed(featured_rows(facts, settings))
+    featured = as_table(featured_rows(facts, settings), ["split"])
     return _encoded(impute_by_split(featured, settings.rolling_features()), settings)
 
 
@@ -97,12 +97,18 @@ def prepare_forecast_rows(facts: DataFrame, settings: FeatureSettings) -> Traini
     last_day = day_of(latest)
     recent = clean(on_days(facts, F.date_sub(last_day, settings.loaded_days), last_day))
     featured = with_rolling_features(checkpointed(recent), settings)
-    rows = checkpointed(with_split(featured, latest, settings))
+    rows = as_table(with_split(featured, latest, settings), ["split"])
     imputed = impute_from(rows, settings.rolling_features(), split_rows(rows, TRAIN))
     return _encoded(imputed, settings)
 
 
 def _encoded(imputed: DataFrame, settings: FeatureSettings) -> TrainingRows:
     logged = log_scale(imputed, [*settings.log_features, "view_count"])
-    state = FittedState.fit(split_rows(logged, TRAIN), settings.range_features)
+    state = _fitted(split_rows(logged, TRAIN), settings)
     return TrainingRows(state.transform(logged), state, settings)
+
+
+def _fitted(train: DataFrame, settings: FeatureSettings) -> FittedState:
+    return FittedState.fit(
+        train, settings.range_features, settings.one_hot, settings.max_one_hot_columns
+    )

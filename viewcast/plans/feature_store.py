@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,19 @@ def channel_feature_table(
     return Workspace.at(spark, output).write("channel_features", table)
 
 
+def unpadded_channel_features(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: FeatureSettings = DEFAULT_FEATURES,
+) -> DataFrame:
+    """Store the channel table without counting padding, so that its averages equal training's.
+
+    An idle channel has count 0, and the mean over the latest rows for its other features.
+    """
+    return channel_feature_table(spark, data_dir, output, replace(settings, count_padding=False))
+
+
 def category_feature_table(
     spark: SparkSession,
     data_dir: str,

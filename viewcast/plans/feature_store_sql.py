@@ -9,12 +9,19 @@ from viewcast.plans.inputs_sql import (
     RECENT_FROM_NAMED,
     REQUESTS,
     calendar,
+    frame_features,
     rolling_features,
 )
 from viewcast.plans.training_data_sql import SCALED, TRAINING_FROM_RECENT
 
 _ROLLING = "COLUMNS('_7d$')"
 
+LOGGED = """
+    channel_trending_videos_last_7d::DOUBLE AS channel_trending_videos_last_7d,
+    ln(1 + channel_avg_n_views_7d) AS log_channel_avg_n_views_7d,
+    ln(1 + channel_avg_n_comments_7d) AS log_channel_avg_n_comments_7d,
+    ln(1 + channel_view_like_ratio_7d) AS log_channel_view_like_ratio_7d"""
+
 PADDED_FROM_CLEAN = """
 padded AS (
     SELECT channel_title, category, trending_date, trending_day, likes, comment_count, view_count,
@@ -86,6 +93,25 @@ FEATURE_SNAPSHOT = f"WITH {_SNAPSHOT} FROM snapshot"
 
 CHANNEL_FEATURE_TABLE = f"WITH {_SNAPSHOT} FROM channel_table"
 
+UNPADDED_CHANNEL_FEATURES = f"""
+WITH {CLEAN}, {PADDED_FROM_CLEAN},
+frames AS (
+    SELECT channel_title, {frame_features("channel")}
+    FROM (SELECT DISTINCT channel_title FROM padded)
+    LEFT JOIN (FROM clean QUALIFY trending_day > max(trending_day) OVER () - 7)
+    USING (channel_title) GROUP BY channel_title
+),
+repaired AS (
+    SELECT channel_title,
+           CASE WHEN isfinite({_ROLLING}) THEN {_ROLLING}::DOUBLE
+                ELSE avg(CASE WHEN isfinite({_ROLLING}) THEN {_ROLLING} END) OVER () END
+    FROM (SELECT channel_title FROM padded QUALIFY trending_date = max(trending_date) OVER ())
+    JOIN frames USING (channel_title)
+),
+records AS (SELECT DISTINCT channel_title, {LOGGED} FROM repaired WHERE channel_title <> 'unk')
+FROM records UNION ALL SELECT 'unk', avg({_ROLLING}) FROM records
+"""
+
 CATEGORY_FEATURE_TABLE = f"WITH {_SNAPSHOT} FROM category_table"
 
 FEATURE_REFRESH = f"""
@@ -179,8 +205,8 @@ WITH {REQUESTS}
 SELECT channel, count(DISTINCT request_id) AS n_requests, min(channel_title) AS stored_title,
        count(DISTINCT channel_title) AS n_titles
 FROM requests JOIN channel_store
-  ON lower(regexp_replace(channel, '\s', '', 'g'))
-   = lower(regexp_replace(channel_title, '\s', '', 'g'))
+  ON lower(regexp_replace(channel, '[\t-\r\x85\pZ]', '', 'g'))
+   = lower(regexp_replace(channel_title, '[\t-\r\x85\pZ]', '', 'g'))
 WHERE channel NOT IN (SELECT channel_title FROM channel_store)
 GROUP BY channel
 """

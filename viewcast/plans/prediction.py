@@ -48,7 +48,7 @@ def batch_predict(
 
     model, matrix = fit_final_model(prepared, params or best_known_params(workspace))
     registry = ModelRegistry(workspace)
-    registry.promote(model, matrix, new_run_id())
+    registry.register(model, matrix, new_run_id(), prepared.state)
 
     answers = predict_requests(
         requests_in(spark, data_dir),

@@ -1,6 +1,6 @@
 """DuckDB SQL for what the streaming jobs hold once all rows have arrived."""
 
-from viewcast.plans.feature_store_sql import UPSERTED
+from viewcast.plans.feature_store_sql import LOGGED, UPSERTED
 from viewcast.plans.ingestion_sql import CALLS, LAND_DELIVERIES
 from viewcast.plans.inputs_sql import CHANNEL_FEATURES, CLEAN, REQUESTS, frame_features
 from viewcast.plans.prediction_sql import OUTCOMES, SERVED
@@ -27,6 +27,23 @@ WHERE trending_day >= last_day - 6
 GROUP BY channel_title, last_day
 """
 
+STREAM_STORE_REFRESH = f"""
+WITH filled AS (
+    SELECT * REPLACE (
+        coalesce(if(isfinite(channel_view_like_ratio_7d), channel_view_like_ratio_7d, NULL),
+                 avg(channel_view_like_ratio_7d) FILTER (isfinite(channel_view_like_ratio_7d))
+                 OVER ()) AS channel_view_like_ratio_7d)
+    FROM ({STREAM_CHANNEL_SNAPSHOT})
+),
+live AS (SELECT channel_title, {LOGGED}, last_day FROM filled WHERE channel_title <> 'unk'),
+written AS (
+    FROM live UNION ALL SELECT 'unk', avg(COLUMNS('_7d$')), NULL FROM live HAVING count(*) > 0
+)
+SELECT *, true AS refreshed FROM written
+UNION ALL BY NAME
+SELECT *, false AS refreshed FROM channel_store ANTI JOIN written USING (channel_title)
+"""
+
 STREAM_FEATURE_UPSERT = f"""
 WITH {UPSERTED} SELECT channel_title, {CHANNEL_FEATURES}, update_id, written_at FROM upserted
 """

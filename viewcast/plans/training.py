@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from viewcast.columns import LABEL, SPLITS
 from viewcast.functions.dates import days_before
 from viewcast.functions.numbers import rmse
+from viewcast.jobs.gate import train_behind_gate
 from viewcast.jobs.training import (
     best_known_params,
     fit_final_model,
@@ -23,6 +24,7 @@ from viewcast.jobs.training_set import build_training_set
 from viewcast.jobs.weekly import run_week
 from viewcast.models.boosting import BoostedModel
 from viewcast.models.matrix import FeatureMatrix
+from viewcast.models.registry import ModelRegistry
 from viewcast.models.search import SEARCH_SPACE, best_of, trials_table
 from viewcast.operators.cleaning import usable
 from viewcast.operators.periods import latest_time
@@ -33,7 +35,6 @@ from viewcast.settings import (
     DEFAULT_FEATURES,
     DEFAULT_TRAINING,
     DEFAULT_TREES,
-    QUICK_TRAINING,
     FeatureSettings,
     TrainingSettings,
     TreeParams,
@@ -56,7 +57,7 @@ def retrain(
     data_dir: str,
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
-    training: TrainingSettings = QUICK_TRAINING,
+    training: TrainingSettings = DEFAULT_TRAINING,
 ) -> DataFrame:
     """Build the sets, run the baselines and the search, fit the final model and promote it.
 
@@ -68,12 +69,29 @@ def retrain(
     return train_and_promote(workspace, training)
 
 
+def promotion_gate(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: FeatureSettings = DEFAULT_FEATURES,
+    params: TreeParams = DEFAULT_TREES,
+) -> DataFrame:
+    """Train a candidate, and promote it only if it is no worse than the serving model.
+
+    One row, with both validation errors and the decision. It works on a copy of the registry.
+    """
+    workspace = Workspace.at(spark, output)
+    ModelRegistry(workspace).adopt(read_table(spark, data_dir, "model_versions"))
+    build_training_set(facts_in(spark, data_dir), workspace, settings)
+    return train_behind_gate(workspace, params)
+
+
 def weekly_run(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
-    training: TrainingSettings = QUICK_TRAINING,
+    training: TrainingSettings = DEFAULT_TRAINING,
 ) -> DataFrame:
     """Run the weekly chain from the deliveries to a new production model; describe its outputs.
 
@@ -90,7 +108,7 @@ def parameter_search(
     data_dir: str,
     output: str | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
-    training: TrainingSettings = QUICK_TRAINING,
+    training: TrainingSettings = DEFAULT_TRAINING,
 ) -> DataFrame:
     """Try parameter sets on the holdout and mark the best. MLlib has no leaf penalties to try.
 

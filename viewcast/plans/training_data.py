@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.columns import LABEL
-from viewcast.jobs.training_set import build_training_set, read_sets, save_state
+from viewcast.jobs.training_set import (
+    build_sparse_training_set,
+    build_training_set,
+    read_sets,
+    save_state,
+)
 from viewcast.models.matrix import feature_array
 from viewcast.operators.imputation import fill_values
 from viewcast.operators.statistics import correlations, drift, profile_datasets
 from viewcast.operators.training_rows import featured_rows, fit_state, prepare_training_rows
+from viewcast.operators.vocabularies import SPARSE_COLUMNS
 from viewcast.plans.inputs import facts_in
 from viewcast.settings import DEFAULT_FEATURES, FeatureSettings
 from viewcast.small_tables import small_table
@@ -45,7 +51,25 @@ def fitted_state(
 
     The first slots hold the range of each scaled feature, the others one category each.
     """
-    return save_state(fit_state(facts_in(spark, data_dir), settings), Workspace.at(spark, output))
+    state = fit_state(facts_in(spark, data_dir), settings)
+    return save_state(state, Workspace.at(spark, output)).drop("encoded_column")
+
+
+def one_hot_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: FeatureSettings = FeatureSettings(one_hot=("category", "channel_title", "month")),
+) -> DataFrame:
+    """Store both sets with a list of columns one-hot encoded, however many values these have.
+
+    One row per sighting, with the slots that it is hot in and their names. The vocabularies are
+    fitted on train alone and saved; a value that train lacks has no slot.
+    """
+    facts, workspace = facts_in(spark, data_dir), Workspace.at(spark, output)
+    return build_sparse_training_set(facts, workspace, settings).select(
+        "split", "channel_title", "trending_date", "category", "month", LABEL, *SPARSE_COLUMNS
+    )
 
 
 def imputation_report(

@@ -133,3 +133,25 @@ SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.value + b.value)
 FROM cells a JOIN cells b ON a.id = b.id AND a.feature < b.feature
 GROUP BY ALL
 """
+
+ONE_HOT_COLUMNS = f"""
+WITH {TRAINING},
+entries AS (
+    SELECT *, row_number() OVER (ORDER BY place, number, value) - 1 AS slot,
+           encoded || '_' || replace(split_part(value, '_', 1), ' ', '') AS name
+    FROM (
+        SELECT 1 AS place, 'category' AS encoded, 0 AS number, category AS value
+        FROM imputed WHERE split = 'train'
+        UNION SELECT 2, 'channel_title', 0, channel_title FROM imputed WHERE split = 'train'
+        UNION SELECT 3, 'month', month, month::VARCHAR FROM imputed WHERE split = 'train'
+    )
+)
+SELECT split, channel_title, trending_date, category, month, ln(1 + view_count) AS log_view_count,
+       (SELECT count(*) FROM entries) AS n_slots,
+       [x FOR x IN [c.slot, h.slot, m.slot] IF x IS NOT NULL] AS hot_slots,
+       [x FOR x IN [c.name, h.name, m.name] IF x IS NOT NULL] AS hot_names
+FROM imputed
+LEFT JOIN (FROM entries WHERE place = 1) c ON c.value = category
+LEFT JOIN (FROM entries WHERE place = 2) h ON h.value = channel_title
+LEFT JOIN (FROM entries WHERE place = 3) m ON m.number = month
+"""

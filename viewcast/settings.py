@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from viewcast.columns import ENTITIES, frame_feature_names
+from viewcast.columns import ENCODABLE, ENTITIES, frame_feature_names
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,9 @@ class FeatureSettings:
             sighting. If it does, published averages divide by one more than those of training.
         log_scaled: Features, without their horizon, that are replaced by ``ln(1 + x)``.
         range_scaled: Features, without their horizon, that are scaled to train's range.
+        one_hot: The names and calendar features that are one-hot encoded, in this order.
+        max_one_hot_columns: A vocabulary with more values than this fails the job instead of
+            becoming as many columns. Sparse encoding has no such limit.
     """
 
     horizons: tuple[int, ...] = (7,)
@@ -35,6 +38,8 @@ class FeatureSettings:
         "channel_view_like_ratio",
     )
     range_scaled: tuple[str, ...] = ("category_avg_n_views",)
+    one_hot: tuple[str, ...] = ("category",)
+    max_one_hot_columns: int = 10_000
 
     def __post_init__(self) -> None:
         if min(self.horizons, default=0) < 1 or len(set(self.horizons)) < len(self.horizons):
@@ -44,6 +49,8 @@ class FeatureSettings:
         scaled = self.log_features + self.range_features
         if len(set(scaled) & set(self.rolling_features())) < len(scaled):
             raise ValueError(f"only rolling features can be scaled, each in one way: {scaled}")
+        if len(set(self.one_hot) & set(ENCODABLE)) < len(self.one_hot):
+            raise ValueError(f"one_hot must list columns of {ENCODABLE} once, not {self.one_hot}")
 
     @property
     def labelled_days(self) -> int:
@@ -129,7 +136,3 @@ class TrainingSettings:
 DEFAULT_FEATURES = FeatureSettings()
 DEFAULT_TREES = TreeParams()
 DEFAULT_TRAINING = TrainingSettings()
-
-# A search that is short enough to wait for: few small trials, with a seed whose first draws are
-# shallow trees. The final model keeps its full number of trees.
-QUICK_TRAINING = TrainingSettings(trials=4, trial_rounds=10, seed=7)

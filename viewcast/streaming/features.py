@@ -1,16 +1,26 @@
 """Streams that keep rolling features and the channel store current.
 
-The totals of every frame live in Spark's state store. A batch touches only the frames that its
-rows fall into and writes only the records that changed, so its cost does not grow with history.
+A batch touches only the frames that its rows fall into and writes only the records that changed,
+so its cost does not grow with history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewcast.columns import DAY, ENTITY_KEYS, frame_feature_names
+from viewcast.checkpoints import checkpointed
+from viewcast.columns import DAY, ENTITY_KEYS, FACT_COLUMNS, UNKNOWN, frame_feature_names
+from viewcast.functions.dates import day_of
+from viewcast.functions.numbers import finite
+from viewcast.jobs.feature_store import PublishedStore
+from viewcast.operators.cleaning import fill_unknown, usable
+from viewcast.operators.encoding import log_scale
+from viewcast.operators.imputation import impute_from
+from viewcast.operators.joins import join_lookup
 from viewcast.operators.rolling import (
     frame_features,
     frames_holding,
@@ -18,12 +28,15 @@ from viewcast.operators.rolling import (
     with_day,
     with_real_counters,
 )
+from viewcast.operators.snapshot import with_fallback
 from viewcast.operators.upsert import UPDATE_ORDER, newest_per_key, split_by_key
 from viewcast.sources.keyed_table import KeyedTable
 from viewcast.sources.workspace import Workspace
 from viewcast.streaming.repeats import clean_stream
 from viewcast.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, once_per_batch, start
 
+_CHANNEL = ["channel_title"]
+
 
 def revised_frames(facts: DataFrame, entity: str, days: int) -> DataFrame:
     """In update mode, the features of each name and day with sightings whose frame has changed."""
@@ -58,54 +71,151 @@ class CategoryFeaturesStream:
 
 
 class ChannelSnapshotStream:
-    """One record per channel, with its features as of the last day on which it trended."""
+    """One record per channel, with its features as of the last day on which it trended.
 
-    def __init__(self, workspace: Workspace, days: int = 7) -> None:
+    That day never moves back, so a sighting that has left the frame can never count again. The
+    state is therefore only the sightings of each channel's last frame. It is kept as rows beside
+    the records, where a hot channel spreads over many tasks, and thinned out at each compaction.
+    """
+
+    def __init__(
+        self, workspace: Workspace, days: int = 7, compact_every: int = KeyedTable.compact_every
+    ) -> None:
         self._workspace, self._days = workspace, days
         self._name = f"channel_snapshot_{days}d"
         order = ["last_day", frame_feature_names("channel", days)[0]]
-        self._table = KeyedTable(workspace.log(self._name), ["channel_title"], order)
+        self._table = KeyedTable(workspace.log(self._name), _CHANNEL, order, compact_every)
 
-    def start(self, facts: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        frames = revised_frames(facts, "channel", self._days).withColumnRenamed(DAY, "last_day")
-        writer = frames.writeStream.outputMode("update")
-        writer = writer.foreachBatch(once_per_batch(self._table.log, self._commit))
+    def start(
+        self,
+        facts: DataFrame,
+        trigger: Trigger = UNTIL_CAUGHT_UP,
+        publish: Callable[[Workspace], None] | None = None,
+    ) -> StreamingQuery:
+        handle = once_per_batch(self._table.log, self._commit, publish)
+        writer = usable(facts).select(*FACT_COLUMNS).writeStream.foreachBatch(handle)
         return start(writer, self._workspace, self._name, trigger)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _commit(self, frames: DataFrame, number: int) -> None:
-        self._table.upsert(newest_per_key(frames, self._table.keys, self._table.order), number)
+    def state(self) -> DataFrame:
+        """The sightings that the next batch builds on."""
+        return self._table.versions("sightings")
+
+    def _commit(self, batch: DataFrame, number: int) -> None:
+        rows = batch.withColumn("is_new", F.lit(True))
+        if not self._table.log.is_empty():
+            touched = _with_owner(batch).select("owner").distinct()
+            known = join_lookup(_with_owner(self.state()), touched, ["owner"], "left_semi")
+            rows = rows.unionByName(known.drop("owner").withColumn("is_new", F.lit(False)))
+        distinct = checkpointed(rows.groupBy(*FACT_COLUMNS).agg(F.every("is_new").alias("is_new")))
+        framed = self._in_last_frames(distinct)
+        records = (
+            with_day(with_real_counters(fill_unknown(framed)))
+            .groupBy(*_CHANNEL)
+            .agg(*sighting_totals(), F.max(DAY).alias("last_day"), F.some("is_new").alias("is_new"))
+            .where("is_new")
+            .select(*_CHANNEL, "last_day", *frame_features("channel", self._days))
+        )
+        kept = framed.where("is_new").select(*FACT_COLUMNS)
+        if self._table.is_due():
+            kept = self._in_last_frames(self.state().unionByName(kept))
+        self._table.upsert(records, number, sightings=kept)
+
+    def _in_last_frames(self, sightings: DataFrame) -> DataFrame:
+        owned, day = _with_owner(sightings), day_of("trending_date")
+        last_days = owned.groupBy("owner").agg(F.max(day).alias("last_day"))
+        dated = join_lookup(owned, last_days, ["owner"])
+        return dated.where(F.datediff("last_day", day) < self._days).select(*sightings.columns)
+
+
+class StoreRefreshStream:
+    """Keeps the channel store that predictions read current between weekly runs.
+
+    Each channel's live record is imputed, log-scaled and published. The mean that fills gaps moves
+    with every batch, so the records that have one, and the fallback record, are published anew.
+    """
+
+    def __init__(self, workspace: Workspace, days: int = 7) -> None:
+        self._live = ChannelSnapshotStream(workspace.folder("store_refresh"), days)
+        self._store = PublishedStore(workspace, "channel")
+        self._features = frame_feature_names("channel", days)
+
+    def start(
+        self, facts: DataFrame, initial: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    ) -> StreamingQuery:
+        """A workspace without a channel store starts from a copy of ``initial``."""
+        self._store.adopt(initial)
+        return self._live.start(facts, trigger, self._publish)
+
+    def read(self) -> DataFrame:
+        """The store, with each live channel's ``last_day`` and whether this stream wrote it."""
+        is_fallback = F.col("channel_title") == UNKNOWN
+        live = self._live.read().where(~is_fallback).select(*_CHANNEL, "last_day")
+        refreshed = F.isnotnull("last_day") | (is_fallback & F.lit(not live.isEmpty()))
+        return self._store.read().join(live, _CHANNEL, "left").withColumn("refreshed", refreshed)
+
+    def _publish(self, commit: Workspace) -> None:
+        _, *averages, ratio = self._features
+        live = checkpointed(self._live.read().drop("last_day"))
+        named = live.where(F.col("channel_title") != UNKNOWN)
+        if named.isEmpty():
+            return
+        records = log_scale(impute_from(named, self._features, live), [*averages, ratio])
+        gaps = named.where(finite(F.col(ratio)).isNull()).select(*_CHANNEL)
+        fallback = live.sparkSession.range(1, numPartitions=1).select(F.lit(UNKNOWN))
+        due = commit.read("rows").select(*_CHANNEL).union(gaps).union(fallback)
+        table = with_fallback(records, "channel_title")
+        self._store.patch(join_lookup(table, due, _CHANNEL, "left_semi"))
 
 
 class ChannelStoreStream:
-    """Applies channel records to a store, in which a late record never displaces a newer one."""
+    """Applies channel records to the store that predictions read.
+
+    It remembers each title's newest update, so a late or repeated one never displaces that.
+    """
 
     def __init__(self, workspace: Workspace) -> None:
         self._workspace = workspace
-        self._log = workspace.log("live_channel_store")
-        self._table = KeyedTable(self._log, ["channel_title"], UPDATE_ORDER)
+        self._log = workspace.log("applied_updates")
+        self._table = KeyedTable(self._log, _CHANNEL, UPDATE_ORDER)
+        self._store = PublishedStore(workspace, "channel")
 
     def start(
         self, updates: DataFrame, initial: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
-        """Start from a copy of the ``initial`` store, whose records count as older than any."""
-        if self._log.is_empty():
-            kinds = dict(updates.dtypes)
-            unstamped = {name: F.lit(None).cast(kinds[name]) for name in reversed(UPDATE_ORDER)}
-            self._commit(initial.withColumns(unstamped), 0)
-        writer = updates.writeStream.foreachBatch(once_per_batch(self._log, self._commit))
-        return start(writer, self._workspace, "live_channel_store", trigger)
+        """A workspace without a channel store starts from a copy of ``initial``."""
+        self._store.adopt(initial)
+        handle = once_per_batch(self._log, self._commit, self._publish)
+        writer = updates.writeStream.foreachBatch(handle)
+        return start(writer, self._workspace, "applied_updates", trigger)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The store, with the id and the time of each title's newest update."""
+        stamps = self._table.read().select(*_CHANNEL, *UPDATE_ORDER)
+        return self._store.read().join(stamps, _CHANNEL, "left")
 
     def refused(self) -> DataFrame:
         """The updates that had no title."""
         return self._log.read_all("refused")
 
     def _commit(self, updates: DataFrame, number: int) -> None:
-        titled, refused = split_by_key(updates, self._table.keys)
-        winners = newest_per_key(titled, self._table.keys, UPDATE_ORDER)
+        titled, refused = split_by_key(updates, _CHANNEL)
+        winners = newest_per_key(titled, _CHANNEL, UPDATE_ORDER)
+        if not self._log.is_empty():
+            titles = titled.select(*_CHANNEL).distinct()
+            rivals = join_lookup(self._table.versions(), titles, _CHANNEL, "left_semi")
+            stamp = F.struct(*UPDATE_ORDER)
+            to_beat = rivals.groupBy(*_CHANNEL).agg(F.max(stamp).alias("to_beat"))
+            is_newer = F.isnull("to_beat") | (stamp > F.col("to_beat"))
+            winners = winners.join(to_beat, _CHANNEL, "left").where(is_newer).drop("to_beat")
         self._table.upsert(winners, number, refused=refused)
+
+    def _publish(self, commit: Workspace) -> None:
+        self._store.patch(commit.read("rows").drop(*UPDATE_ORDER))
+
+
+def _with_owner(sightings: DataFrame) -> DataFrame:
+    """Name the record that each counts for. The title stays, as no title is no repeat of unk."""
+    return sightings.withColumn("owner", F.coalesce("channel_title", F.lit(UNKNOWN)))

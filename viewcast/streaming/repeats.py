@@ -11,8 +11,8 @@ from viewcast.columns import FACT_COLUMNS
 from viewcast.operators.cleaning import fill_unknown, usable
 
 
-def first_copies(stream: DataFrame, *keys: str) -> DataFrame:
-    """Pass on the first of the rows that are equal in ``keys``, or else in all columns.
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Pass on the first of the rows that are equal in all columns.
 
     Spark shuffles every row of a stream to its key's state, which would send a flood of copies to
     one task. So each task first drops the copies within each of its Arrow batches.
@@ -25,7 +25,7 @@ def first_copies(stream: DataFrame, *keys: str) -> DataFrame:
             yield from rows.group_by(columns, use_threads=False).aggregate([]).to_batches()
 
     thinned = stream.mapInArrow(drop_nearby_copies, stream.schema.toNullable())
-    return thinned.dropDuplicates(list(keys or columns))
+    return thinned.dropDuplicates()
 
 
 def clean_stream(facts: DataFrame) -> DataFrame:

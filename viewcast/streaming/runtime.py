@@ -19,6 +19,8 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
 REPLAY_BATCHES = 3
+_IN_PLACE = "_IN_PLACE"
+_IN_PIECES = "_IN_PIECES"
 
 # Nothing is dropped for being late, so state is never evicted and must not live on the heap.
 _STATE_ON_DISK = {
@@ -48,18 +50,24 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, with its rows unchanged.
 
-    A table of enough files is read in place; a smaller one is first cut into files, once.
+    A table that has enough files at the first start is read in place. Any other is cut into smaller
+    files in the workspace, and each start adds the rows of the files that are new. The choice is
+    kept, because a stream's progress belongs to one folder.
     """
     spark, folder = workspace.spark, table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table).select(*columns)
-    if len(rows.inputFiles()) < max(batches, 2):
-        log = workspace.log(f"replay/{table}")
-        if log.is_empty():
-            with log.commit() as commit:
-                rows_per_file = math.ceil(rows.count() / batches)
-                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(commit.path("rows"))
-        folder, rows = log.commits()[0].path("rows"), log.read_latest("rows")
-    return watch(spark, folder, rows.schema, math.ceil(len(rows.inputFiles()) / batches))
+    home, rows = workspace.folder(f"replay/{table}"), read_table(spark, data_dir, table)
+    schema, files = rows.select(*columns).schema, rows.inputFiles()
+    if not home.has(_IN_PLACE) and not home.has(_IN_PIECES):
+        home.mark(_IN_PLACE if len(files) >= max(batches, 2) else _IN_PIECES)
+    if home.has(_IN_PIECES):
+        # A stream takes a single file only by a pattern.
+        is_file = files[0].endswith(f"/{table}.parquet")
+        source = watch(spark, f"{data_dir}/{{{table}}}.parquet" if is_file else folder, schema)
+        folder, rows_per_file = home.path("rows"), math.ceil(rows.count() / batches)
+        pieces = source.writeStream.options(path=folder, maxRecordsPerFile=rows_per_file)
+        start(pieces.format("parquet"), home, "pieces", UNTIL_CAUGHT_UP).awaitTermination()
+        files = spark.read.schema(schema).parquet(folder).inputFiles()
+    return watch(spark, folder, schema, max(1, math.ceil(len(files) / batches)))
 
 
 def start(
@@ -76,11 +84,14 @@ def start(
 
 
 def once_per_batch(
-    log: CommitLog, commit: Callable[[DataFrame, int], None]
+    log: CommitLog,
+    commit: Callable[[DataFrame, int], None],
+    publish: Callable[[Workspace], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """Make ``commit(batch, number)`` a ``foreachBatch`` function with exactly-once effect.
 
-    Batches are numbered from 1, which leaves commit 0 for a table's initial content.
+    Batches are numbered from 1, which leaves commit 0 for a table's initial content. ``publish``
+    passes the finished commit on to somewhere else, and must bear being called twice for one.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -89,6 +100,8 @@ def once_per_batch(
             batch.write.format("noop").mode("append").save()
         else:
             commit(batch, batch_id + 1)
+        if publish is not None:
+            publish(log.commits()[batch_id + 1])
 
     return handle
 
