@@ -49,8 +49,10 @@ def count_shared_segments(texts: DataFrame, similarity: Similarity, n_shingles:
     """
     ship_package(texts.sparkSession)
     n_buckets = part_count(texts.sparkSession, n_shingles, _SHINGLES_PER_SCREENING_BUCKET)
+    # Where a posting goes depends on its batch, so a retried task has to form the same batches.
     return (
-        texts.select("text")
+        texts.sortWithinPartitions("id")
+        .select("text")
         .mapInArrow(partial(_post_segments, similarity, n_buckets), _PACKED)
         .groupBy("receiver")
         .applyInArrow(_owners_of_shared, "owner bigint")
