@@ -8,6 +8,8 @@ into an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from viewcast.llm.quality_classifier import drop_rejected
 from viewcast.llm.queries import quality_model
 from viewcast.llm.secret_scan import labelled_samples, mask_secrets
 from viewcast.llm.tables import SCHEMAS, on_all_cores, read_table
+from viewcast.session import build_session
 from viewcast.sources.workspace import Workspace
 
 
@@ -88,3 +91,15 @@ def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
 
 def _documents(docs: DataFrame) -> DataFrame:
     return on_all_cores(docs.select(*SCHEMAS["documents"]))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.corpus, args.output).agg(F.count("*"), F.sum("n_tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
