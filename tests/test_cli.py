@@ -72,7 +72,7 @@ def test_a_stream_works_off_its_inbox(run, workspace, odd_dir, tmp_path):
 
 def test_a_named_query_takes_settings_and_writes_its_result(run, workspace, small_dir):
     run("query", "fitted_state", "--data", small_dir, "--horizons", 3)
-    saved = workspace.read("fitted_state").collect()
+    saved = workspace.read("fitted_state").drop("encoded_column").collect()
     assert saved == workspace.read("results/fitted_state").collect()
     assert saved[0].feature == "category_avg_n_views_3d"
 

@@ -123,7 +123,7 @@ def test_streams_set_aside_what_they_refuse(restarted_jobs):
 
 
 def test_a_batch_that_stops_halfway_is_redone(spark, odd_dir, workspace):
-    with stopped_before_writing("days", occurrence=2):
+    with stopped_before_writing("changes", occurrence=2):
         streams.stream_request_outcomes(spark, odd_dir, workspace.root)
     assert OutcomeStream(workspace).read().count() > 0
     resumed = streams.stream_request_outcomes(spark, odd_dir, workspace.root)

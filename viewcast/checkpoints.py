@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -13,17 +15,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="viewcast-"))
+        context.setCheckpointDir(folder or _local_folder())
     return context.getCheckpointDir()
 
 
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="viewcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several later uses or to cut a growing lineage."""
     shared_folder(rows.sparkSession)
