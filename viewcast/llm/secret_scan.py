@@ -25,6 +25,8 @@ _ACCESS = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
 _MIN_ASSIGNED_CHARS = 6
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# Digits within letters, or case that changes faster than words could: perhaps a key.
+_MIXED_UP = "[A-Za-z][0-9]++[A-Za-z]|[a-z][A-Z][a-z]?[A-Z]"
 _GENERATED_SAMPLES = 2_000
 
 
@@ -43,32 +45,28 @@ def labelled_samples(
     """Samples for ``RandomnessModel.fit``, for a corpus that has no labelled ones of its own.
 
     Random samples are digests in the alphabets that keys are written in. Ordinary ones are the
-    distinct tokens of at most ``max_documents`` texts, drawn by hash, without what has the form of
+    distinct tokens of at most ``max_documents`` texts, drawn by hash, without any that could be
     a credential; identifiers in the usual styles, made of these; and numbers, dates and rulers.
     """
-    texts = documents.select(text_of(text_column).alias("text"))
+    spark, texts = documents.sparkSession, documents.select(text_of(text_column).alias("text"))
     draw = F.xxhash64("text") / 2.0**64 + 0.5
     # Drawing before the limit keeps the texts that it has to compare few.
     drawn = texts.where(draw * texts.count() < max_documents).distinct()
-    cores = documents.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     harmless = F.regexp_replace("text", f"{_ACCESS}|{_HEX}|{_ASSIGN}", " ")
     tokens = F.regexp_extract_all(harmless, F.lit(f"{_TOKEN_CHARACTER}{{2,}}"), 0)
-    word = F.col("word")
-    styles = [word, F.upper(word), F.concat(F.lower(word), F.initcap(word))]
-    separator = F.substr(F.lit("__-/"), F.pmod(F.hash(word), F.lit(4)) + 1, F.lit(1))
-    joined = F.concat(word, separator, word)
-    variants = [joined, F.upper(joined), F.concat(joined, F.pmod(F.xxhash64(word), F.lit(100)))]
-    styles.append(F.array(*variants)[F.pmod(F.hash(word), F.lit(len(variants)))])
     ordinary = (
         drawn.orderBy(draw)
         .limit(max_documents)
         .repartition(cores)
         .select(F.explode(tokens).alias("word"))
+        .where(~F.col("word").rlike(_MIXED_UP))
         .distinct()
         .repartition(cores)
-        .select(F.explode(F.array(*styles)).alias("value"), F.lit(False).alias("is_random"))
+        .select(F.explode(_identifiers(F.col("word"))).alias("value"))
+        .withColumn("is_random", F.lit(False))
     )
-    return ordinary.unionByName(_generated(documents.sparkSession.range(_GENERATED_SAMPLES)))
+    return ordinary.unionByName(_generated(spark.range(_GENERATED_SAMPLES)))
 
 
 def find_secrets(
@@ -109,7 +107,20 @@ def mask_secrets(
     return documents.withColumn(text_column, result)
 
 
+def _identifiers(word: Column) -> Column:
+    """A word as it is, in capitals, in camel case, and in one style with a separator."""
+
+    def one_of(*choices: Column) -> Column:
+        return F.array(*choices)[F.pmod(F.hash(word), F.lit(len(choices)))]
+
+    joined = F.concat(word, one_of(*map(F.lit, "__-/")), word)
+    numbered = F.concat(joined, F.pmod(F.xxhash64(word), F.lit(100)))
+    camel = F.concat(F.lower(word), F.initcap(word))
+    return F.array(word, F.upper(word), camel, one_of(joined, F.upper(joined), numbered))
+
+
 def _generated(numbers: DataFrame) -> DataFrame:
+    """For each number, random strings in seven alphabets, and a number, a date and a ruler."""
     number = F.col("id")
     hexadecimal = F.sha2(number.cast("string"), 384)
     base64 = F.base64(F.unhex(hexadecimal))
