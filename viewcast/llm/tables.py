@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewcast.sources.tables import read_parquet, table_path
 
@@ -28,7 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than the cluster has cores; leave others alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.select(F.spark_partition_id()).distinct()
+    is_narrow = len(scan.inputFiles()) < cores and splits.count() < cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
