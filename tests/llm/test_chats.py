@@ -68,8 +68,7 @@ def test_nulls_ties_repeated_rows_and_extra_columns(spark):
     rows = [
         (1, None, "user", "last"),
         (1, 0, "assistant", None),
-        (1, 0, "user", "hi"),
-        (1, 0, "user", "hi"),
+        *[(1, 0, "user", "hi")] * 7,
         (1, 5, None, "who"),
         (2, 0, "user", "hi"),
         (2, 1, "assistant", ""),

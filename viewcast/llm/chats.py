@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewcast.llm.expressions import let, running
 from viewcast.llm.frames import stored, text_of
+from viewcast.operators.joins import join_lookup
 from viewcast.operators.ordered import SUM, OrderedRows
 
 # Messages with the same turn number are ordered like this; other roles follow.
@@ -20,6 +21,7 @@ ROLES = ("system", "user", "assistant")
 
 _LAST_TURN = 2**63 - 1
 _MESSAGE = ["conv_id", "turn", "digest"]
+_ORDER = ["turn", "speaker", "digest"]
 
 
 @dataclass(frozen=True)
@@ -50,18 +52,20 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     left out. An empty table gives no rows.
     """
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), text_of("text")
+    place = F.array_position(F.array(*map(F.lit, ROLES)), role)
     messages = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
+        F.when(place > 0, place).otherwise(len(ROLES) + 1).alias("speaker"),
+        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
         role.alias("role"),
         text.alias("text"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
     )
     prefixes = stored(_prefix_hashes(messages))
-    # A hot conversation is spread by the digests in the second join, and by adaptive execution
-    # in the first.
-    kept = prefixes.select(*_MESSAGE, "position").join(_maximal(prefixes), "conv_id")
-    return _render(messages.dropDuplicates(_MESSAGE).join(kept, _MESSAGE), template)
+    last_part = F.floor((F.col("n_turns") - 1) / template.part_turns)
+    kept = stored(_maximal(prefixes).withColumn("part", F.explode(F.sequence(F.lit(0), last_part))))
+    parts = _parts(messages, prefixes, template.part_turns).join(kept, ["conv_id", "part"])
+    return _render(parts, template)
 
 
 def _prefix_hashes(messages: DataFrame) -> DataFrame:
@@ -70,10 +74,7 @@ def _prefix_hashes(messages: DataFrame) -> DataFrame:
     The hash adds up 95-bit hashes of position and message. A sum can be carried from one slice of
     a very long conversation to the next, and the texts themselves are not shuffled for it.
     """
-    place = F.array_position(F.array(*map(F.lit, ROLES)), F.col("role"))
-    speaker = F.when(place > 0, place).otherwise(len(ROLES) + 1).alias("speaker")
-    distinct = messages.select(*_MESSAGE, speaker).distinct()
-    ordered = OrderedRows.of(distinct, "conv_id", ["turn", "speaker", "digest"])
+    ordered = OrderedRows.of(messages.select("conv_id", *_ORDER).distinct(), "conv_id", _ORDER)
     ordered = ordered.with_earlier("n_earlier", SUM, F.lit(1))
     position = F.coalesce("n_earlier", F.lit(0))
     high = F.xxhash64(position, "digest").cast("decimal(19, 0)")
@@ -100,20 +101,31 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return histories.join(continued, "prefix", "left_anti").drop("prefix")
 
 
-def _render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
-    message = F.struct(
-        "position",
-        F.concat(F.lit(template.opening), "role", F.lit(template.separator)).alias("head"),
-        F.concat("text", F.lit(template.closing)).alias("body"),
-        (F.col("role") == "assistant").alias("is_answer"),
+def _parts(messages: DataFrame, prefixes: DataFrame, part_turns: int) -> DataFrame:
+    """The distinct messages of each part in order. Only those past a first part look theirs up."""
+    part = F.floor(F.col("position") / part_turns).alias("part")
+    later = prefixes.where(F.col("position") >= part_turns).select(*_MESSAGE, part)
+    return (
+        join_lookup(messages, later, _MESSAGE)
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "role", "text"))).alias("messages"))
     )
-    part = F.floor(F.col("position") / template.part_turns).alias("part")
-    parts = messages.groupBy("conv_id", part, "n_turns", "n_copies").agg(
-        F.sort_array(F.collect_list(message)).alias("messages")
+
+
+def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def written(message: Column) -> Column:
+        head = F.concat(F.lit(template.opening), message["role"], F.lit(template.separator))
+        body = F.concat(message["text"], F.lit(template.closing))
+        is_answer = message["role"] == "assistant"
+        return F.struct(head.alias("head"), body.alias("body"), is_answer.alias("is_answer"))
+
+    texts = F.transform("messages", lambda one: F.concat(one["head"], one["body"]))
+    return (
+        parts.withColumn("messages", F.transform("messages", written))
+        .withColumn("text", F.array_join(texts, ""))
+        .withColumn("assistant_spans", _answers(F.col("messages")))
+        .drop("messages")
     )
-    written = F.transform("messages", lambda one: F.concat(one["head"], one["body"]))
-    rendered = {"text": F.array_join(written, ""), "assistant_spans": _answers(F.col("messages"))}
-    return parts.withColumns(rendered).drop("messages")
 
 
 def _answers(messages: Column) -> Column:
