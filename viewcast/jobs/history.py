@@ -9,6 +9,7 @@ from viewcast.checkpoints import checkpointed
 from viewcast.columns import COUNTERS
 from viewcast.operators.joins import join_lookup
 from viewcast.operators.upsert import newest_per_key, split_by_key
+from viewcast.parallel import side_by_side
 from viewcast.sources.day_table import DayTable, days_in
 from viewcast.sources.workspace import Workspace
 
@@ -52,8 +53,11 @@ def merge_history(versions: DataFrame, workspace: Workspace) -> DataFrame:
         days = days_in(batch, "trending_date")
         merged = _merged_into(history.read(days), batch)
     with history.log.commit(number) as commit:
-        history.write(commit, merged, replacing=days)
-        commit.write("quarantine", keyless)
+        writes = [
+            lambda: history.write(commit, merged, replacing=days),
+            lambda: commit.write("quarantine", keyless),
+        ]
+        side_by_side(workspace.spark, lambda write: write(), writes)
     return history.read()
 
 

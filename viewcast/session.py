@@ -16,6 +16,8 @@ SESSION_CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Tables have a folder per day. Listing them needs no task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
