@@ -67,6 +67,14 @@ def running(calls: dict[Hashable, Callable[[], object]]) -> Iterator[dict[Hashab
             pool.shutdown(cancel_futures=True)
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as when every executor is replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def with_short_search(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     takes_budget = "training" in inspect.signature(query).parameters
     return partial(query, training=SHORT_SEARCH) if takes_budget else query

@@ -13,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     configured,
+    lose_executor_data,
     run_sql,
     stopped_before_writing,
     table_of,
@@ -125,10 +126,7 @@ def test_a_result_outlives_all_that_executors_hold(spark, odd_dir):
     with configured(spark, AS_IF_LARGE):
         result = rolling_features(spark, odd_dir)
         result.collect()
-        environment = spark._jvm.org.apache.spark.SparkEnv.get()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in spark.sparkContext._jsc.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(cached, True)
+        lose_executor_data(spark)
         assert_matches_sql(result, odd_dir, ROLLING_FEATURES)
 
 

@@ -50,6 +50,14 @@ def test_salting_spreads_a_hot_key_and_null_keys(rows, lookup, as_if_large):
     assert largest_task_share(join_lookup(rows, lookup, ["key"])) < 0.2
 
 
+def test_salting_spreads_copies_of_one_row(spark, lookup, as_if_large):
+    zero = F.floor(F.col("id") / 4_000)
+    copies = spark.range(4_000, numPartitions=64).select(zero.alias("key"))
+    joined = join_lookup(copies, lookup, ["key"])
+    assert largest_task_share(joined) < 0.3
+    assert_same_rows(joined, copies.join(lookup, "key").collect())
+
+
 def test_only_a_lookup_that_is_small_in_bytes_is_broadcast(spark, rows, lookup):
     wide = lookup.withColumn("found", F.struct(F.array(F.repeat(F.lit("x"), 1_000))))
     with configured(spark, {BROADCAST_BYTES: "100000"}):

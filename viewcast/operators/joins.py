@@ -81,8 +81,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The salt depends on the row's content alone, so a retried task routes it the same way.
-    dealt = salted(rows, F.pmod(_row_hash(rows), salts))
+    # A row's content and partition choose its salt. So a flood of copies of one row is spread
+    # too, and a retried task routes its rows the same way. Only rows of hot keys are hashed.
+    turn = F.pmod(_row_hash(rows), salts) + F.spark_partition_id()
+    dealt = salted(rows, F.when(salts > 1, turn % salts).otherwise(0))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
