@@ -44,6 +44,7 @@ CASES = {
     "Released under the GPLv2.": (["GPL-2.0"], "copyleft"),
     "Distributed under the GPL.": (["GPL"], "copyleft"),
     "SPDX-License-Identifier: MIT OR Apache-2.0.": (["Apache-2.0", "MIT"], "permissive"),
+    "Released under the MIT License or under the GPLv2.": (["GPL-2.0", "MIT"], "copyleft"),
     "LICENCED UNDER THE APACHE LICENCE, VERSION 2.0!!": (["Apache-2.0"], "permissive"),
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": (
         ["MPL-2.0"],
@@ -105,6 +106,12 @@ def test_odd_and_very_long_texts(spark):
     assert found(spark, ODD_TEXTS + long) == [*[nothing] * len(ODD_TEXTS), mit, mit, nothing]
 
 
+def test_a_name_counts_only_near_a_grant_however_many_a_sentence_has(spark):
+    grants, name = "licensed under the " * 100_000, "MIT License"
+    texts = [grants + name, grants + "rain " * 50 + name]
+    assert found(spark, texts) == [(["MIT"], "permissive"), ([], "unknown")]
+
+
 def test_repeated_rows_null_ids_extra_columns_and_an_empty_table(spark):
     rows = rows_of(spark, [(1, HOLDER), (1, HOLDER), (None, HOLDER)])
     scanned = scan_licences(support.with_clashing_columns(rows))

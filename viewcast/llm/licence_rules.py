@@ -1,7 +1,7 @@
 """Known licence sentences, and the sequences of them that make up a licence.
 
 Patterns match normalised sentences: lower case, American spelling, and single spaces in place of
-all punctuation but the dot of a version number.
+all punctuation but the dot of a version number. A colon then marks the end of each ``GRANT``.
 """
 
 from __future__ import annotations
@@ -39,10 +39,13 @@ CUES = (
 # A sentence with this that is not known is reported as ``UNKNOWN``.
 LEGAL_WORDING = r"\b(licensed under|license identifier|permission is (hereby )?granted)\b"
 
-_GRANT = (
-    r"(\b(licensed|released|distributed|available|published|provided|shared|modify it) (\w+ ){0,8}"
-    r"under|\bgoverned by|\bsubject to the terms|\blicense identifier|^license)\b.{0,200}?\b"
+# The words that lead up to the name of a licence.
+GRANT = (
+    r"(\b(licensed|released|distributed|available|published|provided|shared|modify it) (\w+ ){0,8}?"
+    r"under|\bgoverned by|\bsubject to the terms|\blicense identifier|^license)\b"
 )
+# The search for a name stops at the next grant, so no stretch of a sentence is read twice.
+_AFTER_GRANT = r":[^:]{0,200}?\b"
 _COMMONS = r"(cc by|creative commons attribution)"
 _NO_DERIVATIVES = r"(nd|no ?deriv\w*)"
 _SHARE_ALIKE = r"(sa|share ?alike)"
@@ -100,7 +103,7 @@ SENTENCES = {
     "COPYRIGHT": r"\bcopyright (c |copyright )?\d{4}\b",
     "ALL_RIGHTS": r"\ball rights reserved\b",
     "DENIAL": r"\b(not|never|no longer) (licensed|released|distributed|available) under\b",
-    **{f"UNDER_{name}": _GRANT + pattern for name, _, pattern in _NAMES},
+    **{f"UNDER_{name}": _AFTER_GRANT + pattern for name, _, pattern in _NAMES},
     "MIT_GRANT": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": r"copyright notice and this permission notice .{0,40}shall be included in all",
     "ISC_GRANT": r"permission to use copy modify and (or )?distribute this software for any",

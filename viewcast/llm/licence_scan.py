@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from viewcast.llm.expressions import let
 from viewcast.llm.frames import text_of, with_fields
-from viewcast.llm.licence_rules import CATEGORIES, CUES, LEGAL_WORDING, RULES, SENTENCES, UNKNOWN
+from viewcast.llm.licence_rules import (
+    CATEGORIES,
+    CUES,
+    GRANT,
+    LEGAL_WORDING,
+    RULES,
+    SENTENCES,
+    UNKNOWN,
+)
 
 # Notices are wrapped, so a line break ends a sentence only before a blank line or a new notice.
 _MARGIN = r"[^\p{L}\p{N}\n]*+"
@@ -72,7 +80,8 @@ def _normalised(sentence: Column) -> Column:
     spelt = F.replace(sentence, F.lit("licenc"), F.lit("licens"))
     spelt = F.replace(spelt, F.lit("©"), F.lit(" copyright "))
     without_dots = F.regexp_replace(spelt, r"(?<!\d)\.|\.(?!\d)", " ")
-    return F.trim(F.regexp_replace(without_dots, r"[^\p{L}\p{N}.]+", " "))
+    words = F.trim(F.regexp_replace(without_dots, r"[^\p{L}\p{N}.]+", " "))
+    return F.regexp_replace(words, GRANT, "$0:")
 
 
 def _recognise(sequence: Column) -> Column:
