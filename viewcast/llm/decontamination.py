@@ -57,7 +57,8 @@ def find_overlaps(
     Rows are searched one by one and whole, so repeated rows get equal results and an empty table
     stays empty. A null or empty text has no overlaps, nor has any text if the benchmark is empty.
     Repeated items count once, equal items with different ids are all reported, a null item text
-    matches nothing, and a null item id is reported as null. Other columns pass through.
+    matches nothing, nor does one below ``min_item_chars``, and a null item id is reported as null.
+    Other columns pass through.
     """
     text = text_of(text_column)
     blocks = _passage_blocks(benchmark, settings)
