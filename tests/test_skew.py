@@ -12,6 +12,7 @@ from tests.support import AS_IF_LARGE, assert_same_rows, configured, plan_of, ta
 from viewcast.operators.identity import identity_groups
 from viewcast.operators.joins import BROADCAST_BYTES, join_lookup
 from viewcast.operators.ordered import MAX, MIN, SUM, OrderedRows
+from viewcast.streaming.runtime import UNTIL_CAUGHT_UP, start, watch
 
 
 @pytest.fixture
@@ -33,11 +34,15 @@ def lookup(spark):
     return spark.range(300).select((F.col("id") % 200).alias("key"), F.col("id").alias("found"))
 
 
-def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+def largest_share(rows, group) -> float:
+    sizes = [size for _, size in rows.groupBy(group).count().collect()]
     return max(sizes) / sum(sizes)
 
 
+def largest_task_share(rows) -> float:
+    return largest_share(rows, F.spark_partition_id())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(rows, lookup, as_if_large, how):
     joined = join_lookup(rows, lookup, ["key"], how)
@@ -58,6 +63,19 @@ def test_salting_spreads_copies_of_one_row(spark, lookup, as_if_large):
     assert_same_rows(joined, copies.join(lookup, "key").collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_the_hot_keys_of_a_stream(spark, rows, lookup, workspace, as_if_large, how):
+    schema = workspace.write("rows", rows).schema
+    stream = join_lookup(watch(spark, workspace.path("rows"), schema), lookup, ["key"], how)
+    writer = stream.withColumn("task", F.spark_partition_id()).writeStream.format("parquet")
+    writer = writer.option("path", workspace.path("joined"))
+    start(writer, workspace, "joined", UNTIL_CAUGHT_UP).awaitTermination()
+
+    joined = workspace.read("joined")
+    assert largest_share(joined, "task") < 0.3
+    assert_same_rows(joined.drop("task"), rows.join(lookup, "key", how).collect())
+
+
 def test_only_a_lookup_that_is_small_in_bytes_is_broadcast(spark, rows, lookup):
     wide = lookup.withColumn("found", F.struct(F.array(F.repeat(F.lit("x"), 1_000))))
     with configured(spark, {BROADCAST_BYTES: "100000"}):

@@ -22,6 +22,8 @@ _DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, ROWS_PER_SALT: 500_000}
 
 _MAX_SALTED_KEYS = 1_000_000
 _SAMPLED_ROWS_PER_SALT = 100
+_MAX_STREAM_SALTS = 64
+_MAX_COPIED_BYTES_PER_BATCH = 2 * 1024**3
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
@@ -61,8 +63,10 @@ class Lookup:
         if self.n_bytes <= _setting(rows, BROADCAST_BYTES):
             return rows.join(F.broadcast(self.table), list(keys), how)
         if rows.isStreaming:
-            # A stream cannot be sampled in advance; the size of its batches bounds each key.
-            return rows.join(self.table, list(keys), how)
+            # A stream cannot be sampled in advance, so all keys get the salts that are affordable.
+            salts = min(_MAX_STREAM_SALTS, max(1, _MAX_COPIED_BYTES_PER_BATCH // self.n_bytes))
+            sides = (side.withColumn("_salts", F.lit(salts)) for side in (rows, self.table))
+            return _join_by_salt(*sides, keys, how)
         return salted_join(rows, self.table, list(keys), how)
 
     def for_batch(self, rows: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -76,9 +80,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
     """Deal each hot key's rows over several salts, and copy its lookup rows to each of them."""
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 
+    def marked(side: DataFrame) -> DataFrame:
+        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.join(hot_keys, "_key_hash", "left").drop("_key_hash")
+
+    return _join_by_salt(marked(rows), marked(lookup), keys, how)
+
+
+def _join_by_salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Both sides give each key's number of salts in ``_salts``, where null means one."""
+
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+        return side.withColumn("_salt", salt).drop("_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
     # A row's content and partition choose its salt. So a flood of copies of one row is spread
