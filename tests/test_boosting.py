@@ -154,3 +154,9 @@ def test_promotion_is_all_or_nothing_and_happens_once(spark, odd_dir, workspace,
     assert_same_rows(registry.versions().where("stage = 'production'").select("version_id"), [(5,)])
     with pytest.raises(LookupError, match="no version 7"):
         registry.promote(7)
+
+    registry.promote(6)
+    stages = dict(registry.versions().select("version_id", "stage").collect())
+    assert (stages[5], stages[6]) == ("archived", "production")
+    written = spark.read.parquet(workspace.path("registry/*/versions"))
+    assert_same_rows(written.select("version_id"), [(version_id,) for version_id in stages])

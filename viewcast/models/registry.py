@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -13,6 +16,7 @@ from viewcast.models.ensemble import Node, TreeEnsemble
 from viewcast.models.matrix import FeatureMatrix
 from viewcast.operators.encoding import RANGES_TYPE, FittedState, Ranges
 from viewcast.small_tables import small_table
+from viewcast.sources import filesystem
 from viewcast.sources.tables import SCHEMAS, ddl
 from viewcast.sources.workspace import Workspace
 
@@ -20,6 +24,7 @@ PRODUCTION = "production"
 ARCHIVED = "archived"
 NO_STAGE = "none"
 
+_PROMOTIONS = "promotions.json"
 _VERSION_SCHEMA = {
     **SCHEMAS["model_versions"],
     "features": "array<string>",
@@ -62,21 +67,34 @@ def load_production(versions: DataFrame) -> ModelVersion:
 
 
 class ModelRegistry:
-    """A workspace's model versions. A promotion is one commit, so it cannot half happen."""
+    """A workspace's model versions. A promotion is one commit, so it cannot half happen.
+
+    A commit holds the versions that it adds and the ids of all that were promoted so far. The
+    stages follow from these, so a model's nodes are written only once.
+    """
 
     def __init__(self, workspace: Workspace) -> None:
         self.log = workspace.log("registry")
 
     def versions(self) -> DataFrame:
-        if self.log.is_empty():
+        """Every version, with its current stage."""
+        commits = list(self.log.commits().values())
+        if not commits:
             return small_table(self.log.home.spark, [], ddl(_VERSION_SCHEMA))
-        return self.log.read_latest("versions")
+        added = self.log.read("versions", [commit for commit in commits if commit.has("versions")])
+        promoted = _promotions(commits[-1])
+        if not promoted:
+            return added
+        version_id, first_stage = F.col("version_id"), F.col("stage")
+        has_served = version_id.isin(promoted) | (first_stage == PRODUCTION)
+        stage = F.when(version_id == promoted[-1], PRODUCTION).when(has_served, ARCHIVED)
+        return added.withColumn("stage", stage.otherwise(first_stage))
 
     def adopt(self, versions: DataFrame) -> None:
         """Start from versions that were registered elsewhere, unless there are some already."""
         if self.log.is_empty():
             adopted = self.versions().unionByName(versions, allowMissingColumns=True)
-            with self.log.commit(0) as commit:
+            with self._commit(0) as commit:
                 commit.write("versions", adopted)
 
     def register(
@@ -98,12 +116,13 @@ class ModelRegistry:
         ).collect()
         if own_id is not None:
             return own_id
-        with self.log.commit(number) as commit:
+        version_id = (last_id or 0) + 1
+        with self._commit(number, version_id if stage == PRODUCTION else None) as commit:
             saved = model.save(commit.folder("model"))
             saved.folder.write("fitted_state", state.to_table(commit.spark))
             ensemble = saved.export()
             version = {
-                "version_id": (last_id or 0) + 1,
+                "version_id": version_id,
                 "created_at": datetime.now(timezone.utc).replace(tzinfo=None),
                 "stage": stage,
                 "base_score": ensemble.base_score,
@@ -116,19 +135,27 @@ class ModelRegistry:
                 "ranges": list(state.ranges.items()),
             }
             row = [version[name] for name in _VERSION_SCHEMA]
-            added = small_table(commit.spark, [row], ddl(_VERSION_SCHEMA))
-            if stage == PRODUCTION:
-                earlier = earlier.replace(PRODUCTION, ARCHIVED, "stage")
-            commit.write("versions", earlier.unionByName(added))
-        return version["version_id"]
+            commit.write("versions", small_table(commit.spark, [row], ddl(_VERSION_SCHEMA)))
+        return version_id
 
     def promote(self, version_id: int) -> None:
         """Make a registered version the only one in production, whatever its stage."""
         number, versions = self.log.next_number(), self.versions()
-        is_chosen = F.col("version_id") == version_id
-        if versions.where(is_chosen).isEmpty():
+        if versions.where(F.col("version_id") == version_id).isEmpty():
             raise LookupError(f"the registry has no version {version_id}")
-        stage = F.when(is_chosen, PRODUCTION).otherwise(F.col("stage"))
+        with self._commit(number, version_id):
+            pass
+
+    @contextmanager
+    def _commit(self, number: int, promoting: int | None = None) -> Iterator[Workspace]:
+        promoted = _promotions(self.log.latest()) if number > 0 else []
+        if promoting is not None:
+            promoted.append(promoting)
         with self.log.commit(number) as commit:
-            archived = versions.replace(PRODUCTION, ARCHIVED, "stage")
-            commit.write("versions", archived.withColumn("stage", stage))
+            yield commit
+            filesystem.write_text(commit.spark, commit.path(_PROMOTIONS), json.dumps(promoted))
+
+
+def _promotions(commit: Workspace) -> list[int]:
+    """The versions that were promoted up to a commit, oldest first."""
+    return json.loads(filesystem.read_text(commit.spark, commit.path(_PROMOTIONS)))
