@@ -55,13 +55,13 @@ def test_round_trip_over_several_shards(spark, tmp_path, config):
         write_tokens(rows_of(spark, texts.items()), str(tmp_path), settings=settings)
         assert fetched_rows(stored_keys(spark, str(tmp_path)), tmp_path) == expected
 
-    catalog = spark.read.parquet(str(tmp_path / "catalog")).orderBy("key").collect()
+    reader = TokenReader(str(tmp_path))
+    catalog = spark.read.parquet(reader.catalog).orderBy("key").collect()
     shards = [tmp_path / f"shards/{s:016x}.bin" for s in dict.fromkeys(r.shard for r in catalog)]
     payload = np.concatenate([np.fromfile(shard, "<u2") for shard in shards]).astype("<u4")
     assert len(shards) > 1
     assert payload.tobytes() == b"".join(ids for _, _, ids in expected.values())
 
-    reader = TokenReader(str(tmp_path))
     for key in range(-50, 1000):
         ids = reader.get(key)
         assert (ids is not None) == (key in texts)
@@ -102,6 +102,15 @@ def test_a_stopped_write_can_be_repeated_but_a_finished_one_stays(spark, tmp_pat
     assert fetched_rows(keys, tmp_path) == expected_rows({0: "one", 1: "two"})
 
 
+def test_a_write_removes_nothing_that_the_folder_holds(spark, tmp_path):
+    foreign = tmp_path / "catalog" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("mine")
+    write_tokens(documents_of(spark, ["one"]), str(tmp_path))
+    assert foreign.read_text() == "mine"
+    assert fetched_rows(stored_keys(spark, str(tmp_path)), tmp_path) == expected_rows({0: "one"})
+
+
 def test_query_matches_the_tokenizers_library(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
     expected = [(key, *row[:2], zlib.crc32(row[2])) for key, row in expected_rows(texts).items()]

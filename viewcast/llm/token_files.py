@@ -3,7 +3,8 @@
 - ``shards/<16 hex digits>.bin``: token ids and nothing else, little-endian.
 - ``index/<part>.mph``: the keys whose CRC-32, modulo the number of parts, is ``part``. It holds the
   length of a minimal perfect hash in 8 bytes, that hash, and one ``ENTRY`` per slot.
-- ``manifest.json``: the type of the ids and the number of parts. It is written last.
+- ``catalog-<32 hex digits>``: a Parquet table of the keys and their places in the shards.
+- ``manifest.json``: the type of the ids, the number of parts and the catalog. It is written last.
 
 A key is hashed as its text in UTF-8, an integer as its decimal digits.
 """
@@ -74,6 +75,7 @@ class TokenReader:
         with self._open(MANIFEST) as file:
             manifest = json.loads(file.read())
         self.id_type, self.n_parts = np.dtype(manifest["id_type"]), manifest["n_parts"]
+        self.catalog = f"{root}/{manifest['catalog']}"
         self._function = lru_cache(_CACHED_HASHES)(self._read_function)
 
     def get(self, key: int | str) -> np.ndarray | None:

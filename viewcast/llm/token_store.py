@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -52,7 +53,7 @@ def write_tokens(
 
     ``root`` is an absolute path or a URI that Spark and PyArrow reach from every executor;
     ``token_files`` describes what it then holds. Keys are integers or strings. A finished store
-    is never overwritten, and a stopped write can be repeated.
+    is never overwritten. A stopped write can be repeated; its shards and catalog stay, unused.
 
     A null or empty text is stored as the end id alone, and an empty table gives an empty store.
     Rows without a key cannot be addressed and are left out. Of rows that share a key, the one
@@ -75,16 +76,17 @@ def write_tokens(
     shared = spark.sparkContext.broadcast(definition)
     write = partial(_write_shards, root, shared, id_type, settings)
     schema = f"key {ordered.dtypes[0][1]}, shard bigint, offset bigint, n_tokens bigint"
+    name = f"catalog-{uuid.uuid4().hex}"
     # Spark commits the rows of one attempt per task, and only the shards that these name count.
-    ordered.mapInArrow(write, schema).write.mode("overwrite").parquet(f"{root}/catalog")
-    n_parts = _write_index(root, _catalog(spark, root), settings)
-    manifest = {"id_type": id_type, "end_id": settings.end_id, "n_parts": n_parts}
+    ordered.mapInArrow(write, schema).write.parquet(f"{root}/{name}")
+    n_parts = _write_index(root, spark.read.parquet(f"{root}/{name}"), settings)
+    manifest = {"id_type": id_type, "end_id": settings.end_id, "n_parts": n_parts, "catalog": name}
     filesystem.write_text(spark, f"{root}/{MANIFEST}", json.dumps(manifest))
 
 
 def stored_keys(spark: SparkSession, root: str, id_column: str = "doc_id") -> DataFrame:
     """The keys of a store, which its index cannot list."""
-    return _catalog(spark, root).select(F.col("key").alias(id_column))
+    return spark.read.parquet(TokenReader(root).catalog).select(F.col("key").alias(id_column))
 
 
 def fetch_tokens(keys: DataFrame, root: str, id_column: str = "doc_id") -> DataFrame:
@@ -115,10 +117,6 @@ def fetch_tokens(keys: DataFrame, root: str, id_column: str = "doc_id") -> DataF
     return fetched.select(key.alias(id_column), "start", "n_tokens", "ids")
 
 
-def _catalog(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/catalog")
-
-
 def _part_of_key(n_parts: int) -> Column:
     return F.crc32(F.col("key").cast("string").cast("binary")) % n_parts
 
