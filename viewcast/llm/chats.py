@@ -20,6 +20,7 @@ from viewcast.operators.ordered import SUM, OrderedRows
 ROLES = ("system", "user", "assistant")
 
 _LAST_TURN = 2**63 - 1
+_DIGEST_BYTES = 16
 _MESSAGE = ["conv_id", "turn", "digest"]
 _ORDER = ["turn", "speaker", "digest"]
 
@@ -39,8 +40,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """Render the conversations that are neither the beginning nor a copy of another one.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
-    Conversations compare by their exact roles and texts in order, whatever their turn numbers. Of
-    equal ones the lowest id stays. Branches of one beginning all stay.
+    Conversations compare by hashes of their exact roles and texts in order, whatever their turn
+    numbers. Of equal ones the lowest id stays. Branches of one beginning all stay.
 
     Returns ``conv_id``, ``part`` (0, unless there are more than ``part_turns`` messages), the
     conversation's ``n_turns``, its ``n_copies`` in the log, the ``text``, and ``assistant_spans``:
@@ -53,11 +54,12 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), text_of("text")
     place = F.array_position(F.array(*map(F.lit, ROLES)), role)
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
     messages = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
         F.when(place > 0, place).otherwise(len(ROLES) + 1).alias("speaker"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
+        F.substring(digest, 1, _DIGEST_BYTES).alias("digest"),
         role.alias("role"),
         text.alias("text"),
     )
