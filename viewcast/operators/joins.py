@@ -64,7 +64,8 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(keys), how)
         if rows.isStreaming:
             # A stream cannot be sampled in advance, so all keys get the salts that are affordable.
-            salts = min(_MAX_STREAM_SALTS, max(1, _MAX_COPIED_BYTES_PER_BATCH // self.n_bytes))
+            affordable = _MAX_COPIED_BYTES_PER_BATCH // max(self.n_bytes, 1)
+            salts = min(max(affordable, 1), _MAX_STREAM_SALTS)
             sides = (side.withColumn("_salts", F.lit(salts)) for side in (rows, self.table))
             return _join_by_salt(*sides, keys, how)
         return salted_join(rows, self.table, list(keys), how)
