@@ -13,6 +13,9 @@ from tests.llm.support import ODD_TEXTS, WORD, by_id, documents_of, prose, rows_
 from tests.support import AS_IF_LARGE, configured, read_rows
 from viewcast.llm.line_dedup import remove_repeated_units
 from viewcast.llm.queries import MIN_REPEATED_WORDS, repeated_passages
+from viewcast.llm.tables import SCHEMAS
+from viewcast.small_tables import small_table
+from viewcast.sources.tables import ddl
 
 BREAKS = {
     "paragraph": r"\n[^\S\n]*\n\s*",
@@ -37,6 +40,35 @@ def brute_force(texts: list[str | None], unit: str, min_words: int) -> list[list
     return removed
 
 
+def repeated_windows(texts: list[str | None], size: int) -> list[list[tuple[int, int]]]:
+    """The span of any ``size`` words in a row that have occurred before."""
+    seen, found = set(), []
+    for text in (text or "" for text in texts):
+        words = [unicodedata.normalize("NFKC", word).lower() for word in WORD.findall(text)]
+        starts = [*(match.start() for match in WORD.finditer(text)), len(text)]
+        found.append([])
+        for first in range(len(words) - size + 1):
+            content = tuple(words[first : first + size])
+            if content in seen:
+                found[-1].append((starts[first], starts[first + size]))
+            seen.add(content)
+    return found
+
+
+def with_passages(texts: list[str | None], min_words: int) -> list[list[tuple[int, int]]]:
+    """The spans that each text loses as sentences or as windows."""
+    removed, sentences = [], brute_force(texts, "sentence", min_words)
+    for runs, windows in zip(sentences, repeated_windows(texts, min_words)):
+        spans = []
+        for start, end in sorted(runs + windows):
+            if spans and start <= spans[-1][1]:
+                start, reach = spans.pop()
+                end = max(end, reach)
+            spans.append((start, end))
+        removed.append(spans)
+    return removed
+
+
 def without(text: str | None, spans: list[tuple[int, int]]) -> str | None:
     for start, end in reversed(spans):
         text = text[:start] + text[end:]
@@ -79,6 +111,46 @@ def test_a_passage_at_the_end_of_a_very_long_line_is_found(spark):
     assert rows[1].text == f"{long} {passage.split('. ')[0]}. "
 
 
+def test_query_removes_whole_passages_that_begin_and_end_inside_sentences(spark, tmp_path):
+    passages = []
+    for n_words, stops in [(60, ()), (51, (20, 30)), (25, (12,)), (24, (12,))]:
+        words = prose(n_words, n_words).replace(".", "").split()
+        passages.append(" ".join(word + "." * (at in stops) for at, word in enumerate(words)))
+    texts = [f"{side} {passage} {side}" for side in ("first", "later") for passage in passages]
+    rows = [(doc_id, text, "xx", "web", len(text)) for doc_id, text in enumerate(texts)]
+    documents = small_table(spark, rows, ddl(SCHEMAS["documents"]))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(repeated_passages(spark, str(tmp_path)))
+    assert [found[n].text for n in range(8)] == [*texts[:4], *["later later"] * 3, texts[7]]
+
+
+@pytest.mark.parametrize("min_words, config", [(25, AS_IF_LARGE), (5, {})])
+def test_passages_match_brute_force(spark, min_words, config):
+    chance = random.Random(1)
+    source = prose(300, "source").replace("ka", "😀ﬁ").split() + ["la"] * 60 + ["a", "b"] * 30
+
+    def excerpt() -> str:
+        first = chance.randrange(len(source))
+        words = source[first : first + chance.randint(1, 70)] + prose(2, chance.random()).split()
+        return "".join(word + chance.choice([" "] * 20 + ["\n", "  "]) for word in words)
+
+    texts = [*ODD_TEXTS, *("".join(excerpt() for _ in range(3)) for _ in range(60))]
+    texts += [texts[-1], prose(80, "twice"), prose(80, "twice").upper(), f"{prose(33, 0)} " * 3]
+    texts += ["echo " * 40, "round and round " * 20]
+    documents = rows_of(spark, [(-n, text) for n, text in enumerate(texts)])
+    with configured(spark, config):
+        ranked = documents.withColumn("age", -F.col("doc_id"))
+        rows = by_id(remove_repeated_units(ranked, "sentence", min_words, "age", passages=True))
+    for n, spans in enumerate(with_passages(texts, min_words)):
+        assert (rows[-n].removed, rows[-n].text) == (spans, without(texts[n], spans))
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "one"]])
+def test_passages_in_tables_without_a_window(spark, texts):
+    rows = by_id(remove_repeated_units(documents_of(spark, texts), min_words=25, passages=True))
+    assert {doc_id: row.text for doc_id, row in rows.items()} == dict(enumerate(texts))
+
+
 def test_shared_and_null_ids_extra_columns_and_an_empty_table(spark):
     rows = [(1, "a"), (1, "a"), (2, None), (2, "b\na"), (None, "a"), (None, "a"), (3, "b")]
     with configured(spark, AS_IF_LARGE):
@@ -91,8 +163,13 @@ def test_shared_and_null_ids_extra_columns_and_an_empty_table(spark):
 
 def test_query_matches_brute_force(spark, medium_dir):
     documents = sorted(read_rows(medium_dir, "documents"), key=lambda row: row["doc_id"])
-    removed = brute_force([row["text"] for row in documents], "sentence", MIN_REPEATED_WORDS)
+    texts = [row["text"] for row in documents]
+    removed = with_passages(texts, MIN_REPEATED_WORDS)
     rows = by_id(repeated_passages(spark, medium_dir))
     for document, spans in zip(documents, removed):
         row = rows[document["doc_id"]]
         assert (row.has_repeats, row.text) == (bool(spans), without(document["text"], spans))
+    for document, windows in zip(documents, repeated_windows(texts, 51)):
+        spans = re.findall(r"(\d+):(\d+)", rows[document["doc_id"]].removed)
+        for start, end in windows:
+            assert any(int(first) <= start and end <= int(last) for first, last in spans)

@@ -12,16 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions.names import column_named
-from viewcast.llm.arrays import (
-    lists_of,
-    owners,
-    ranges,
-    row_sums,
-    run_bounds,
-    run_heads,
-    scramble,
-    structs_of,
-)
+from viewcast.llm.arrays import lists_of, owners, ranges, row_sums, run_bounds, scramble, structs_of
 from viewcast.llm.frames import (
     beside,
     one_row_per_id,
@@ -32,7 +23,8 @@ from viewcast.llm.frames import (
     with_fields,
 )
 from viewcast.llm.kernels import apply_kernel
-from viewcast.llm.words import Words, string_hashes
+from viewcast.llm.word_windows import cut_segments, cut_windows, seen_above, word_hashes
+from viewcast.llm.words import Words
 from viewcast.operators.joins import salted_join
 
 Unit = Literal["paragraph", "line", "sentence"]
@@ -42,6 +34,9 @@ _UNITS = (
     "array<struct<digest_a: bigint, digest_b: bigint, number: int, start: int, end: int,"
     " n_words: int, seen_above: boolean>>"
 )
+_WINDOW_FIELDS = "digest_a: bigint, digest_b: bigint, start: int, end: int, seen_above: boolean"
+_WINDOWS = f"array<struct<{_WINDOW_FIELDS}>>"
+_SEGMENTS = f"array<struct<{_WINDOW_FIELDS}, anchor: bigint>>"
 _SPANS = "array<struct<start: int, end: int>>"
 _SENTENCE_END = "[.!?…。！？][\"')\\]”’»]*$"
 
@@ -53,6 +48,7 @@ def remove_repeated_units(
     rank_column: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    passages: bool = False,
 ) -> DataFrame:
     """Keep the earliest occurrence of each unit in the corpus, and cut the others out.
 
@@ -62,6 +58,10 @@ def remove_repeated_units(
     last), then by id, then by offset. Repeats that follow each other form one span, which goes if
     it has ``min_words`` words; this spares short phrases that recur by chance.
 
+    With ``passages``, any ``min_words`` words in a row that also occur earlier go as well, wherever
+    units begin and end. So a repeat counts by its true length, and goes from its first word to its
+    last. Of text that goes round in a loop, one turn stays. Spans that meet are merged.
+
     The text column loses the spans, with the white space after each. ``removed`` lists them as
     ``start`` and ``end`` in code points of the original text, and ``n_removed_chars`` sums them.
     These replace columns of the same names; other columns pass through.
@@ -72,17 +72,18 @@ def remove_repeated_units(
     """
     if unit not in get_args(Unit):
         raise ValueError(f"unit must be one of {get_args(Unit)}, not {unit!r}")
+    if passages and min_words < 1:
+        raise ValueError(f"passages need a min_words of at least 1, not {min_words}")
     spark, key = documents.sparkSession, column_named(id_column)
     documents = one_row_per_id(documents, id_column, text_column)
-    cut = apply_kernel(spark, partial(cut_units, unit=unit), text_of(text_column), _UNITS)
+    texts = documents.where(key.isNotNull()).select(
+        key.alias("key"), _rank(key, rank_column).alias("rank"), text_of(text_column).alias("text")
+    )
     with scratch_folder(spark) as scratch:
-        units = stored(
-            documents.where(key.isNotNull())
-            .select(key.alias("key"), _rank(key, rank_column).alias("rank"), cut.alias("units"))
-            .select("key", "rank", F.inline("units")),
-            scratch,
-        )
-        spans = stored(_spans(_later_occurrences(units), min_words))
+        repeats = _repeated_runs(texts, unit, min_words, scratch)
+        if passages:
+            repeats = repeats.union(_repeated_passages(texts, min_words, scratch))
+        spans = stored(_merged(repeats))
 
     name = unused_name(documents)
     found = F.coalesce("spans", F.array().cast(_SPANS)).alias(name)
@@ -105,6 +106,59 @@ def _rank(key: Column, rank_column: str | None) -> Column:
     return F.struct(rank.isNull().alias("last"), rank.alias("rank"), key.alias("key"))
 
 
+def _repeated_runs(texts: DataFrame, unit: Unit, min_words: int, folder: str) -> DataFrame:
+    """Key, start and end of the runs of repeated units that are long enough."""
+    spark = texts.sparkSession
+    cut = apply_kernel(spark, partial(cut_units, unit=unit), F.col("text"), _UNITS)
+    with scratch_folder(spark) as scratch:
+        units = stored(_one_row_each(texts, cut), scratch)
+        return stored(_long_runs(_later_occurrences(units), min_words), folder)
+
+
+def _repeated_passages(texts: DataFrame, size: int, folder: str) -> DataFrame:
+    """Key, start and end of spans that cover just the windows of ``size`` words seen earlier.
+
+    Equal windows lie in segments of one anchor. Where all of these are alike, the later ones
+    repeat as a whole. Only where they differ, as at the edges of a repeat, is there a row for
+    each window.
+    """
+    spark, span = texts.sparkSession, ["key", "start", "end"]
+    segments = _shared_segments(texts, size, folder)
+    unsettled = beside(texts, F.col("key"), _merged(segments.where(~F.col("alike"))), "inner")
+    cut = apply_kernel(spark, partial(cut_windows, size=size), F.struct("text", "spans"), _WINDOWS)
+    with scratch_folder(spark) as scratch:
+        windows = stored(_one_row_each(unsettled.select("row.*", "spans"), cut), scratch)
+        later = stored(_later_occurrences(windows).select(*span), folder)
+    return segments.where("alike").select(*span).union(later)
+
+
+def _shared_segments(texts: DataFrame, size: int, folder: str) -> DataFrame:
+    """The segments that share their anchor. Of those that are all ``alike``, only the later."""
+    spark = texts.sparkSession
+    cut = apply_kernel(spark, partial(cut_segments, size=size), F.col("text"), _SEGMENTS)
+    alike = (F.min("digest_a") == F.max("digest_a")) & (F.min("digest_b") == F.max("digest_b"))
+    with scratch_folder(spark) as scratch:
+        segments = stored(_one_row_each(texts, cut), scratch)
+        anchors = (
+            segments.groupBy("anchor")
+            .agg(F.min("rank").alias("earliest"), alike.alias("alike"), F.count("*").alias("n"))
+            .where(F.col("n") > 1)
+            .drop("n")
+        )
+        shared = salted_join(segments, anchors, ["anchor"], "inner")
+        wanted = shared.where(~F.col("alike") | _is_later())
+        return stored(wanted.select("key", "start", "end", "alike"), folder)
+
+
+def _one_row_each(texts: DataFrame, pieces: Column) -> DataFrame:
+    listed = texts.select("key", "rank", pieces.alias("pieces"))
+    return listed.select("key", "rank", F.inline("pieces"))
+
+
+def _is_later() -> Column:
+    return (F.col("rank") != F.col("earliest")) | F.col("seen_above")
+
+
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """However often a unit occurs, each task sends one row for it, and the join is salted."""
     earliest = (
@@ -113,19 +167,31 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
         .drop("n")
     )
-    repeated = salted_join(units, earliest, _DIGEST, "inner")
-    return repeated.where((F.col("rank") != F.col("earliest")) | F.col("seen_above"))
+    return salted_join(units, earliest, _DIGEST, "inner").where(_is_later())
 
 
-def _spans(repeats: DataFrame, min_words: int) -> DataFrame:
+def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
     """Join neighbouring repeats. No group here is larger than its document."""
     run = F.col("number") - F.row_number().over(Window.partitionBy("key").orderBy("number"))
-    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     return (
         repeats.withColumn("run", run)
         .groupBy("key", "run")
-        .agg(span.alias("span"), F.sum("n_words").alias("n_words"))
-        .where(F.col("n_words") >= min_words)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n"))
+        .where(F.col("n") >= min_words)
+        .select("key", "start", "end")
+    )
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """One sorted array of ``spans`` per key, in which those that overlap or meet are one."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
+    return (
+        spans.withColumn("opens", F.col("start") > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("key", "run")
+        .agg(span.alias("span"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
@@ -137,15 +203,10 @@ def cut_units(texts: pa.Array, unit: Unit) -> pa.ListArray:
     bounds = run_bounds(_unit_heads(words, unit))
     n_words, per_text = np.diff(bounds), np.searchsorted(bounds, words.bounds)
     rows = owners(per_text)
-    normalised = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
     places = scramble(ranges(0, n_words))
     digest_a, digest_b = (
-        row_sums(scramble(hashes[words.codes] + places), bounds).view(np.int64)
-        for hashes in string_hashes(normalised)
+        row_sums(scramble(hashes + places), bounds).view(np.int64) for hashes in word_hashes(words)
     )
-    order = np.lexsort((digest_b, digest_a))
-    seen_above = np.empty(len(rows), bool)
-    seen_above[order] = ~run_heads(digest_a[order], digest_b[order], rows[order])
     text_bounds = words.in_characters(words.text_bounds)
     starts = words.in_characters(words.starts[bounds[:-1]])
     ends = np.minimum(np.append(starts, text_bounds[-1])[1:], text_bounds[rows + 1])
@@ -156,7 +217,7 @@ def cut_units(texts: pa.Array, unit: Unit) -> pa.ListArray:
         start=(starts - text_bounds[rows]).astype(np.int32),
         end=(ends - text_bounds[rows]).astype(np.int32),
         n_words=n_words.astype(np.int32),
-        seen_above=seen_above,
+        seen_above=seen_above(digest_a, digest_b, rows),
     )
     return lists_of(units, per_text)
 

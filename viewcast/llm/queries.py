@@ -19,7 +19,7 @@ from viewcast.llm.secret_scan import find_secrets, labelled_samples
 from viewcast.llm.tables import read_table, read_texts
 from viewcast.sources.workspace import Workspace
 
-# Half of a passage of 50 words, whose first and last sentence may be mixed with other text.
+# Shorter repeats stay: unrelated documents share short lines and sentences.
 MIN_REPEATED_WORDS = 25
 
 
@@ -37,7 +37,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the passages that occur earlier, and where these were."""
-    shortened = remove_repeated_units(read_texts(spark, data_dir), "sentence", MIN_REPEATED_WORDS)
+    texts = read_texts(spark, data_dir)
+    shortened = remove_repeated_units(texts, "sentence", MIN_REPEATED_WORDS, passages=True)
     return shortened.select(
         "doc_id",
         (F.size("removed") > 0).alias("has_repeats"),
