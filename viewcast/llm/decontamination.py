@@ -25,18 +25,23 @@ _SPACE = ord(" ")
 class OverlapSettings:
     """Lengths count folded characters: lower case, with one space between words."""
 
-    # Items are searched as passages of this length, each of which overlaps half of the last.
+    # Any stretch of an item of this length is a passage, and so is all of a shorter item.
     passage_chars: int = 100
     # Shorter items are not searched, because clean texts contain them by chance.
     min_item_chars: int = 32
     error_percent: int = 10
     q: int = 8
-    # About so many passages are broadcast at a time. More take further passes over the corpus.
+    # Items as long as about so many passages together are broadcast at a time. More take further
+    # passes over the corpus.
     block_passages: int = 50_000
+    # So many words in a row are a passage too if they are shorter, filled up to min_item_chars.
+    passage_words: int = 13
 
     def __post_init__(self) -> None:
         if not 1 < self.q <= self.min_item_chars <= self.passage_chars:
             raise ValueError("settings must keep 1 < q <= min_item_chars <= passage_chars")
+        if self.passage_words < 1:
+            raise ValueError("passage_words must be at least 1")
 
 
 def find_overlaps(
@@ -49,10 +54,11 @@ def find_overlaps(
     """Add to each document the places where it holds a passage of a benchmark item.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case, punctuation and spacing are
-    ignored, and a passage matches within its edit budget. The output column replaces any of that
-    name. It is a sorted array of ``item_id``, ``start`` and ``end`` (code points of the original
-    text, end exclusive) and ``edits``: matches of one item that overlap are merged, and report
-    the fewest edits among them.
+    ignored. A passage may begin anywhere in its item, and matches within its edit budget, so the
+    span of a partial quote can take in a few characters around it. The output column replaces any
+    of that name. It is a sorted array of ``item_id``, ``start`` and ``end`` (code points of the
+    original text, end exclusive) and ``edits``: matches of one item that overlap are merged, and
+    report the fewest edits among them.
 
     Rows are searched one by one and whole, so repeated rows get equal results and an empty table
     stays empty. A null or empty text has no overlaps, nor has any text if the benchmark is empty.
@@ -61,7 +67,7 @@ def find_overlaps(
     Other columns pass through.
     """
     text = text_of(text_column)
-    blocks = _passage_blocks(benchmark, settings)
+    blocks = _item_blocks(benchmark, settings)
     if len(blocks) == 1:
         return documents.withColumn(output_column, _overlaps(text, blocks[0], settings))
     digest = F.unhex(F.sha2(text, 256))
@@ -90,19 +96,19 @@ def drop_contaminated(
     return searched.where(F.size(name) == 0).drop(name)
 
 
-def _passage_blocks(benchmark: DataFrame, settings: OverlapSettings) -> list[DataFrame]:
-    """The distinct passages of all items, counted and dealt evenly into blocks."""
-    cut = partial(_cut_items, settings=settings)
-    cuts = apply_kernel(benchmark.sparkSession, cut, text_of("text"), "array<string>")
-    passages, seen = stored_with(
-        benchmark.select(F.col("item_id").cast("bigint"), cuts.alias("passages"))
-        .select("item_id", F.explode("passages").alias("passage"))
+def _item_blocks(benchmark: DataFrame, settings: OverlapSettings) -> list[DataFrame]:
+    """The distinct folded items, measured and dealt evenly into blocks."""
+    folded = apply_kernel(benchmark.sparkSession, _fold_items, text_of("text"), "string")
+    items, seen = stored_with(
+        benchmark.select(F.col("item_id").cast("bigint"), folded.alias("folded"))
+        .where(F.length("folded") >= settings.min_item_chars)
         .distinct(),
-        n=F.count("*"),
+        n_chars=F.sum(F.length("folded")),
     )
-    n_blocks = max(1, -(-seen["n"] // settings.block_passages))
-    block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks))
-    return [passages.where(block == number) for number in range(n_blocks)]
+    block_chars = settings.block_passages * settings.passage_chars
+    n_blocks = max(1, -(-(seen["n_chars"] or 0) // block_chars))
+    block = F.pmod(F.xxhash64("item_id", "folded"), F.lit(n_blocks))
+    return [items.where(block == number) for number in range(n_blocks)]
 
 
 def _overlaps(text: Column, block: DataFrame, settings: OverlapSettings) -> Column:
@@ -110,14 +116,16 @@ def _overlaps(text: Column, block: DataFrame, settings: OverlapSettings) -> Colu
     rows = block.toArrow().sort_by("item_id", null_placement="at_start")
     if not len(rows):
         return F.array().cast(_OVERLAPS)
-    index = PassageIndex.of(rows["passage"].to_pylist(), settings.q, settings.error_percent)
+    folded = rows["folded"].to_pylist()
+    passages = [_passages(item, settings) for item in folded]
+    index = PassageIndex.of(folded, settings.q, settings.error_percent, passages)
     items = rows["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
     shared = spark.sparkContext.broadcast((index, items))
     return apply_kernel(spark, lambda texts: _search(texts, *shared.value), text, _OVERLAPS)
 
 
 def _merged_across_blocks(matches: DataFrame) -> DataFrame:
-    """One sorted array per distinct text, since an item's passages may lie in several blocks."""
+    """One sorted array per distinct text, since the items of one id may lie in several blocks."""
     in_order = Window.partitionBy("key", "item_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merges = {"start": F.min, "end": F.max, "edits": F.min}
@@ -132,15 +140,19 @@ def _merged_across_blocks(matches: DataFrame) -> DataFrame:
     )
 
 
-def _cut_items(texts: pa.Array, settings: OverlapSettings) -> pa.Array:
-    def passages(text: str) -> list[str]:
-        folded, size = fold(text), settings.passage_chars
-        if len(folded) < settings.min_item_chars:
-            return []
-        starts = range(0, len(folded) - size, size // 2)
-        return [*(folded[start : start + size] for start in starts), folded[-size:]]
+def _fold_items(texts: pa.Array) -> pa.Array:
+    return pa.array(map(fold, texts.to_pylist()), pa.string())
 
-    return pa.array(map(passages, texts.to_pylist()), pa.list_(pa.string()))
+
+def _passages(item: str, settings: OverlapSettings) -> np.ndarray:
+    """Rows of the start and the length of every passage of a folded item."""
+    size, n_words = min(settings.passage_chars, len(item)), settings.passage_words
+    starts = np.arange(len(item) - size + 1)
+    by_chars = np.column_stack([starts, np.full_like(starts, size)])
+    words = bounds_of(np.array([len(word) + 1 for word in item.split(" ")]))
+    lengths = np.maximum(words[n_words:] - 1 - words[:-n_words], settings.min_item_chars)
+    by_words = np.column_stack([np.minimum(words[:-n_words], len(item) - lengths), lengths])
+    return np.concatenate([by_chars, by_words[lengths < size]], dtype=np.int32)
 
 
 def _search(texts: pa.Array, index: PassageIndex, items: pa.DictionaryArray) -> pa.Array:
@@ -157,7 +169,7 @@ def _search(texts: pa.Array, index: PassageIndex, items: pa.DictionaryArray) ->
     starts = np.maximum(origins.take(starts, mode="clip") - text_starts[rows], 0)
     ends = np.minimum(origins.take(ends - 1, mode="clip") + 1 - text_starts[rows], lengths[rows])
     rows, numbers, starts, ends, edits = _merged(
-        rows, items.indices.to_numpy()[passages], starts, ends, edits
+        rows, items.indices.to_numpy()[index.items_of(passages)], starts, ends, edits
     )
     found = structs_of(item_id=items.dictionary.take(numbers), start=starts, end=ends, edits=edits)
     return lists_of(found, np.searchsorted(rows, np.arange(len(texts) + 1)))

@@ -1,57 +1,83 @@
-"""Approximate search for many short passages in one long string.
+"""Approximate search for many short passages, which may overlap, in one long string.
 
 A passage of n characters that aligns with k edits keeps at least n + 1 - q(k + 1) of its q-grams,
-and these lie on k + 1 neighbouring diagonals. So q-gram hits are counted in overlapping bands of
-diagonals, and only bands that reach the bound are aligned (Rasmussen, Stoye and Myers, "Efficient
-q-Gram Filters for Finding All ε-Matches over a Given Length", 2006). The filter loses no match.
+and these lie on k + 1 neighbouring diagonals. So the items that hold the passages are indexed
+whole, q-gram hits are counted in a window that slides along overlapping bands of diagonals, and
+only passages that reach the bound are aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram
+Filters for Finding All ε-Matches over a Given Length", 2006). The filter loses no match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from viewcast.llm.arrays import bounds_of, ranges, run_bounds, run_heads, slices_by_weight
+from viewcast.llm.arrays import bounds_of, ranges, run_heads, slices_by_weight
 
-_HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
+_HITS_AT_ONCE = 1 << 17
+_BANDS_AT_ONCE = 1 << 11
+_ROWS_AT_ONCE = 12
 _MAX_SLOT_BITS = 24
 
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Passages as rows of code points, and the places of their q-grams by hash slot."""
+    """Items as one row of code points, their passages by start, and their q-grams by hash slot."""
 
     q: int
-    passages: np.ndarray
+    codes: np.ndarray
+    item_bounds: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
+    # The hits that each passage needs, and the fewest that any passage over each place does.
+    needed: np.ndarray
+    least_needed: np.ndarray
     slot_bits: int
     slot_bounds: np.ndarray
-    place_passages: np.ndarray
-    place_offsets: np.ndarray
+    places: np.ndarray
 
     @classmethod
-    def of(cls, passages: Sequence[str], q: int, error_percent: int) -> PassageIndex:
-        """Index at least one passage, each of ``q`` or more characters and without U+0000.
-
-        A passage may take ``error_percent`` of its length in edits, but never so many that all
-        of its q-grams could be lost.
+    def of(
+        cls,
+        items: Sequence[str],
+        q: int,
+        error_percent: int,
+        passages: Sequence[np.ndarray] | None = None,
+    ) -> PassageIndex:
+        """Index at least one item, none of which holds U+0000.
+
+        ``passages`` has, for each item, rows of a start and a length of ``q`` or more. By default
+        an item is one passage. A passage may take ``error_percent`` of its length in edits, but
+        never so many that all of its q-grams could be lost.
         """
-        codes = np.array(passages, "<U").view("<u4").reshape(len(passages), -1)
-        lengths = np.count_nonzero(codes, axis=1)
+        codes = np.frombuffer("".join(items).encode("utf-32-le"), "<u4")
+        sizes = np.fromiter(map(len, items), np.int64)
+        item_bounds = bounds_of(sizes)
+        if passages is None:
+            passages = [np.array([[0, size]]) for size in sizes]
+        spans = np.concatenate(passages, dtype=np.int32)
+        spans[:, 0] += np.repeat(item_bounds[:-1], list(map(len, passages)))
+        starts, lengths = spans[np.argsort(spans[:, 0], kind="stable")].T.copy()
         budgets = np.minimum(lengths * error_percent // 100, lengths // q - 1)
-        width = codes.shape[1]
-        places = ranges(np.arange(len(codes)) * width, lengths - q + 1)
+        needed = lengths + 1 - q * (budgets + 1)
+        least = _least_over(starts, starts + lengths - q + 1, needed, len(codes))
+        places = ranges(item_bounds[:-1], sizes - q + 1)
         bits = min(len(places).bit_length() + 3, _MAX_SLOT_BITS)
-        slots = _slots(codes.ravel(), q, bits)[places]
+        slots = _slots(codes, q, bits)[places]
         bounds = bounds_of(np.bincount(slots, minlength=1 << bits)).astype(np.int32)
         by_slot = places[np.argsort(slots)].astype(np.int32)
-        return cls(q, codes, lengths, budgets, bits, bounds, *np.divmod(by_slot, width))
+        return cls(
+            q, codes, item_bounds, starts, lengths, budgets, needed, least, bits, bounds, by_slot
+        )
+
+    def items_of(self, passages: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.item_bounds, self.starts[passages], side="right") - 1
 
-    @property
+    @cached_property
     def stripe(self) -> int:
         """More diagonals than any match can drift. A band is two neighbouring stripes."""
         return int(self.budgets.max()) + 1
@@ -67,9 +93,8 @@ class PassageIndex:
 
     def _promising_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passage and the first diagonal of each band with as many hits as a match needs."""
-        width, stripe = self.passages.shape[1], self.stripe
-        needed = self.lengths + 1 - self.q * (self.budgets + 1)
-        n_stripes = (len(text) + width) // stripe + 2
+        width, stripe, n_codes = int(self.lengths.max()), self.stripe, len(self.codes)
+        place_bits = (n_codes + width).bit_length()
         slots = _slots(text, self.q, self.slot_bits)
         firsts = self.slot_bounds.take(slots)
         counts = self.slot_bounds[1:].take(slots) - firsts
@@ -77,38 +102,115 @@ class PassageIndex:
             # Parts overlap by the longest match, so that each match has all its hits in one.
             part = slice(part.start, part.stop + width + stripe)
             positions = np.flatnonzero(counts[part]) + part.start
-            hits = ranges(firsts[positions], counts[positions])
-            diagonals = np.repeat(positions + width, counts[positions]) - self.place_offsets[hits]
-            cells = np.sort(self.place_passages[hits] * np.int64(n_stripes) + diagonals // stripe)
-            bounds = run_bounds(run_heads(cells))
-            cells, in_band = cells[bounds[:-1]], np.diff(bounds)
-            in_band[:-1] += in_band[1:] * (np.diff(cells) == 1)
-            likely = np.flatnonzero(in_band >= needed.min())
-            passages, stripes = np.divmod(cells[likely], n_stripes)
-            enough = in_band[likely] >= needed[passages]
-            yield passages[enough], stripes[enough] * stripe - width
+            places = self.places.take(ranges(firsts[positions], counts[positions]))
+            stripes = (np.repeat(positions + n_codes, counts[positions]) - places) // stripe
+            # A hit counts in two bands. Its last bit is set in the one that its stripe begins.
+            hits = ((stripes << place_bits) + places) << 1
+            hits = np.concatenate([hits + 1, hits - (2 << place_bits)])
+            hits.sort()
+            for passages, bands in self._reaching_bound(hits, place_bits, width):
+                diagonals = bands * stripe - n_codes + self.starts[passages]
+                kept = np.zeros(len(passages), bool)
+                for start in range(0, len(passages), _BANDS_AT_ONCE):
+                    some = slice(start, start + _BANDS_AT_ONCE)
+                    kept[some] = self._enough_trigrams(text, passages[some], diagonals[some])
+                yield passages[kept], diagonals[kept]
+
+    def _reaching_bound(
+        self, hits: np.ndarray, place_bits: int, width: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Slide along hits sorted by band and place, trying each as the first of a passage."""
+        cells, reach = hits >> 1, width - self.q
+        places = cells & ((1 << place_bits) - 1)
+        lasts = np.arange(-1, len(cells) - 1) + self.least_needed.take(places)
+        spreads = cells.take(lasts, mode="clip") - cells
+        dense = np.flatnonzero(spreads <= reach)
+        # The passage starts after the hit before, and near enough to reach the last one needed.
+        free = np.where(dense > 0, cells[dense] - cells[dense - 1] - 1, reach)
+        lowest = places[dense] - np.minimum(free, reach - spreads[dense])
+        firsts = np.searchsorted(self.starts, lowest.astype(np.int32))
+        counts = np.searchsorted(self.starts, places[dense].astype(np.int32), side="right") - firsts
+        in_first_stripe = bounds_of(hits & 1)
+        for some in slices_by_weight(counts, _HITS_AT_ONCE):
+            passages = ranges(firsts[some], counts[some])
+            heads = np.repeat(dense[some], counts[some])
+            last_places = self.starts[passages] + self.lengths[passages] - self.q
+            limits = cells[heads] - places[heads] + last_places
+            tails = heads + self.needed[passages] - 1
+            enough = (tails < len(cells)) & (cells.take(tails, mode="clip") <= limits)
+            passages, heads = passages[enough], heads[enough]
+            stops = np.searchsorted(cells, limits[enough], side="right")
+            # Hits in the second stripe alone are left to the next band.
+            own = in_first_stripe[stops] > in_first_stripe[heads]
+            yield passages[own], cells[heads[own]] >> place_bits
+
+    def _enough_trigrams(
+        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """Whether each band also reaches the bound for q = 3, which one shared word does not.
+
+        A match with a hit in the band's first stripe stays within a stripe on either side of that.
+        Neighbouring passages in one band are compared as one stretch of their item.
+        """
+        starts, lengths, band = self.starts[passages], self.lengths[passages], 3 * self.stripe
+        shifts = diagonals - self.stripe - starts
+        opens = run_heads(shifts, starts // lengths.max())
+        heads = np.flatnonzero(opens)
+        lowest = np.minimum.reduceat(starts, heads)
+        sizes = np.maximum.reduceat(starts + lengths, heads) - lowest + band
+        wanted = self.codes.take(ranges(lowest, sizes), mode="clip")[:-band]
+        around = text.take(ranges(lowest + shifts[heads], sizes), mode="clip")
+        shared = np.zeros(len(wanted) - 2, bool)
+        for diagonal in range(band):
+            same = wanted == around[diagonal : diagonal + len(wanted)]
+            shared |= same[:-2] & same[1:-1] & same[2:]
+        before = bounds_of(shared)
+        firsts = starts + (bounds_of(sizes)[:-1] - lowest)[np.cumsum(opens) - 1]
+        needed = lengths + 1 - 3 * (self.budgets[passages] + 1)
+        return before[firsts + lengths - 2] - before[firsts] >= needed
 
     def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Edit distance of whole passages within their bands, widened by a stripe on each side.
 
         A cell holds ``edits * band + start``, so the minimum carries its starting diagonal along.
+        Edits never fall from row to row, so a passage is given up once it is over its budget.
         """
-        band, width = 4 * self.stripe, self.passages.shape[1]
-        origins, lengths = diagonals - self.stripe, self.lengths[passages]
-        positions = origins + np.arange(width + band)[:, None]
-        inside = (positions >= 0) & (positions < len(text))
-        around = np.where(inside, text.take(positions, mode="clip"), 0)
+        band, origins = 4 * self.stripe, diagonals - self.stripe
         starts = np.arange(band, dtype=np.int32)[:, None]
-        cells, insertions = np.tile(starts, len(passages)), starts * band
-        for row, wanted in enumerate(self.passages[passages].T):
-            moved = cells + (around[row : row + band] != wanted) * np.int32(band)
-            np.minimum(moved[:-1], cells[1:] + band, out=moved[:-1])
-            moved = np.minimum.accumulate(moved - insertions) + insertions
-            cells = np.where(row < lengths, moved, cells)
+        cells = np.tile(starts, len(passages))
+        steps = [1 << bit for bit in range(self.stripe.bit_length())]
+        for top in range(0, int(self.lengths[passages].max()), _ROWS_AT_ONCE):
+            positions = origins + np.arange(top, top + _ROWS_AT_ONCE + band)[:, None]
+            inside = (positions >= 0) & (positions < len(text))
+            around = np.where(inside, text.take(positions, mode="clip"), 0)
+            places, left = self.starts[passages] + top, self.lengths[passages] - top
+            for row in range(_ROWS_AT_ONCE):
+                wanted = self.codes.take(places + row, mode="clip")
+                moved = cells + (around[row : row + band] != wanted) * np.int32(band)
+                np.minimum(moved[:-1], cells[1:] + band, out=moved[:-1])
+                # Doubling steps add up to any run of insertions that a budget allows.
+                for step in steps:
+                    np.minimum(moved[step:], moved[:-step] + step * band, out=moved[step:])
+                cells = np.where(row < left, moved, cells)
+            within = cells.min(axis=0) // band <= self.budgets[passages]
+            passages, origins = passages[within], origins[within]
+            cells = cells.compress(within, axis=1)
+            if not len(passages):
+                break
         edits, start = np.divmod(cells.min(axis=0), band)
-        ends = origins + cells.argmin(axis=0) + lengths
-        found = np.column_stack([passages, origins + start, ends, edits])
-        return found[edits <= self.budgets[passages]]
+        ends = origins + cells.argmin(axis=0) + self.lengths[passages]
+        return np.column_stack([passages, origins + start, ends, edits])
+
+
+def _least_over(starts: np.ndarray, stops: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """For each place, the least value among the ranges that hold it, or 1 if none does."""
+    least = np.ones(size, np.int32)
+    for value in np.unique(values)[::-1]:
+        opened, closed = (
+            np.bincount(edges[values == value], minlength=size + 1) for edges in (starts, stops)
+        )
+        least[np.cumsum(opened - closed)[:-1] > 0] = value
+    return least
 
 
 def _slots(codes: np.ndarray, q: int, bits: int) -> np.ndarray:
