@@ -7,6 +7,7 @@ import textwrap
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose, rows_of
 from tests.support import read_rows
+from viewcast.llm import licence_scan
 from viewcast.llm.licence_rules import CATEGORIES, RULES, SENTENCES
 from viewcast.llm.licence_scan import scan_licences
 from viewcast.llm.queries import licence_report
@@ -94,6 +95,25 @@ def test_wrapping_comment_marks_and_surrounding_text_change_nothing(spark):
     assert dict(zip(CASES, found(spark, texts))) == CASES
 
 
+def test_skipping_what_has_no_cue_changes_no_result(spark, monkeypatch):
+    verbs = "licensed released distributed available published provided shared".split()
+    grants = [f"{verb} under" for verb in [*verbs, "modify it"]]
+    grants += ["governed by", "subject to the terms of", "license identifier", "license"]
+    texts = [
+        *(f"{grant} the GPL v3." for grant in grants),
+        "All advertising materials mentioning features or use of this software must say so.",
+        "Altered source versions must be plainly marked as such.",
+        "Released under the GPLv2. You may use, at your option, any later version.",
+        f'{MIT[0]} The software is provided "as is".',
+        f"{MIT[0]} Terms. {MIT[1]}",
+        " ".join(BSD),
+    ]
+    with_cues = by_id(scan_licences(documents_of(spark, texts)))
+    assert [with_cues[n].licences for n in range(len(grants))] == [["GPL-3.0"]] * len(grants)
+    monkeypatch.setattr(licence_scan, "CUES", ("",))
+    assert with_cues == by_id(scan_licences(documents_of(spark, texts)))
+
+
 def test_sentence_identifiers_are_listed_in_order(spark):
     (row,) = scan_licences(documents_of(spark, [" ".join([HOLDER, *MIT])])).collect()
     assert row.licence_sentences == ["COPYRIGHT", "ALL_RIGHTS", "MIT_GRANT", "MIT_NOTICE", "AS_IS"]

@@ -35,6 +35,12 @@ CUES = (
     "notice",
     "domain",
     "under",
+    "governed",
+    "terms",
+    "advertising",
+    "altered",
+    "later",
+    "provided",
 )
 # A sentence with this that is not known is reported as ``UNKNOWN``.
 LEGAL_WORDING = r"\b(licensed under|license identifier|permission is (hereby )?granted)\b"

@@ -64,14 +64,14 @@ def _has_cue(text: Column) -> Column:
 def _sentence_ids(text: Column) -> Column:
     def identify(sentence: Column) -> Column:
         fitting = [F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES.items()]
-        other = F.when(sentence.rlike(LEGAL_WORDING), UNKNOWN).otherwise(_PROSE)
+        other = F.when(sentence.rlike(LEGAL_WORDING), UNKNOWN)
         return let(F.concat_ws(" ", *fitting), lambda ids: F.when(ids != "", ids).otherwise(other))
 
     def classify(sentence: Column) -> Column:
         known = let(_normalised(sentence), identify)
         # What has no three words, such as the number of a clause, is no sentence.
         is_prose = sentence.rlike(r"\p{L}\P{L}++\p{L}++\P{L}++\p{L}")
-        return F.when(_has_cue(sentence), known).when(is_prose, _PROSE)
+        return F.coalesce(F.when(_has_cue(sentence), known), F.when(is_prose, _PROSE))
 
     return F.array_join(F.transform(F.split(text, _SENTENCE_BREAK), classify), " ")
 
