@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows
+from tests.support import Stopped, assert_same_rows, configured
 from viewcast.checkpoints import shared_folder
 from viewcast.small_tables import small_table
 from viewcast.sources import day_table
@@ -69,6 +69,18 @@ def test_a_day_table_reads_single_days_and_merges_their_pieces(spark, workspace,
     assert (table.read().count(), table.read([]).count()) == (5, 0)
 
 
+def test_days_get_few_files_also_without_adaptive_execution(spark, workspace):
+    table = DayTable(workspace.log("events"), "rows", "seen_on")
+    # Every partition has rows of all 30 days, and half of the rows fall on the first.
+    day = "date_add(DATE '2024-01-01', int(if(id % 60 < 30, id % 60, 0))) AS seen_on"
+    rows = spark.range(0, 2_400, numPartitions=8).selectExpr("id", day)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}), table.log.commit() as commit:
+        table.append(commit, rows)
+    assert_same_rows(table.read(), rows.collect())
+    assert len(table.read().inputFiles()) < 30 + 8
+    assert len(table.read(["2024-01-01"]).inputFiles()) > 1
+
+
 def test_a_keyed_table_equals_a_dictionary_across_compactions(spark, workspace):
     table = KeyedTable(workspace.log("table"), ["key"], ["version"], compact_every=3)
     expected = {}

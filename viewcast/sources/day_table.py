@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewcast.functions.dates import day_of
+from viewcast.operators.joins import row_hash
 from viewcast.sources import filesystem
 from viewcast.sources.workspace import CommitLog, Workspace
 
@@ -45,7 +46,7 @@ class DayTable:
     def write(self, commit: Workspace, rows: DataFrame, replacing: Collection[str]) -> None:
         """As part of a commit, empty the days in ``replacing`` and add the rows."""
         days = {day: held for day, held in self._days().items() if day not in replacing}
-        by_day = rows.withColumn("day", day_of(self.time_column)).hint("rebalance", F.col("day"))
+        by_day = _gathered_by_day(rows.withColumn("day", day_of(self.time_column)))
         by_day.write.partitionBy("day").parquet(commit.path(self.name))
         for folder in filesystem.matching(commit.spark, commit.path(f"{self.name}/day=*")):
             days.setdefault(folder.rpartition("=")[2], []).append(commit.root.rpartition("/")[2])
@@ -63,3 +64,14 @@ class DayTable:
     def _listing(self) -> dict:
         path = self.log.latest().path(f"{self.name}.json")
         return json.loads(filesystem.read_text(self.log.home.spark, path))
+
+
+def _gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Bring each day's rows together, so that it gets few files; a large day takes several tasks.
+
+    Spark ignores a request to rebalance without adaptive execution, which a stateful stream turns
+    off for its batches.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", F.col("day"))
+    return rows.repartitionByRange("day", row_hash(rows))
