@@ -5,11 +5,13 @@ from __future__ import annotations
 import csv
 import os
 import random
+import re
 from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, recorded_plans
+from viewcast.sources import csv_files
 from viewcast.sources.files import read_deliveries, read_facts, read_sightings
 
 DOCUMENT = '{\n"items": [\n{"id": "1", "snippet": {"title": "Music"}}\n]\n}'
@@ -83,6 +85,38 @@ def test_files_of_a_folder_bind_by_their_own_headers_and_split_anywhere(spark, t
         assert_same_rows(read_sightings(spark, str(tmp_path)), expected)
 
 
+@pytest.fixture
+def long_notes(tmp_path) -> str:
+    """A file of 500 records, each of which has three lines of made-up notes."""
+    chance, path = random.Random(0), tmp_path / "notes.csv"
+    notes = ["\n".join(chance.randbytes(200).hex() for _ in range(3)) for _ in range(500)]
+    path.write_text("id,notes\n" + "".join(f'{n},"{note}"\n' for n, note in enumerate(notes)))
+    return str(path)
+
+
+def test_unwanted_fields_are_neither_stored_nor_shuffled(spark, long_notes, tmp_path):
+    scratch = tmp_path / "scratch"
+    with recorded_plans(spark) as plans:
+        rows = csv_files.read_csv(spark, long_notes, {"id": "id"}, str(scratch))
+    assert_same_rows(rows.select("id"), [(str(n),) for n in range(500)])
+    stored = sum(file.stat().st_size for file in scratch.rglob("*.parquet"))
+    assert stored < os.path.getsize(long_notes) / 20
+    counting, parsing = plans
+    assert "SortAggregate" not in counting
+    assert not re.search(r"\b(Exchange|Sort)\b", parsing)
+
+
+def test_records_may_span_arrow_batches_and_splits(spark, long_notes, tmp_path):
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+        "spark.sql.files.maxPartitionBytes": "50000",
+    }
+    with configured(spark, settings), open(long_notes, newline="") as file:
+        headers = {"id": "id", "notes": "notes"}
+        rows = csv_files.read_csv(spark, long_notes, headers, str(tmp_path / "scratch"))
+        assert_same_rows(rows.select(*headers), list(map(tuple, csv.reader(file)))[1:])
+
+
 def test_parquet_without_a_required_column_fails(spark, small_dir):
     categories = f"{small_dir}/video_categories.parquet"
     with pytest.raises(ValueError, match="channel_title, trending_date, likes"):
