@@ -6,6 +6,7 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tests.support import lose_executor_data
@@ -107,3 +108,34 @@ def test_draws_follow_the_seed_and_not_the_layout(rows, large, workspace):
     assert predictions(first, rows) == predictions(again, rows) != predictions(other, rows)
     roots = first.save(workspace).folder.read("trees/data").where("nodeData.id = 0").collect()
     assert [root.nodeData.rawCount for root in roots] == pytest.approx([N_ROWS / 2] * 2, rel=0.1)
+
+
+def test_only_the_smaller_side_of_a_split_is_totalled(large, monkeypatch):
+    reduce, totalled = RDD.reduce, []
+
+    def counting(parts, combine):
+        totals = reduce(parts, combine)
+        totalled.append(totals[0].sum().imag)
+        return totals
+
+    monkeypatch.setattr(RDD, "reduce", counting)
+    BoostedModel.fit(large, 1, PARAMS)
+    root, second, third = totalled
+    assert root == N_ROWS
+    assert max(second, third) <= N_ROWS / 2
+
+
+def test_deep_trees_are_the_same_with_and_without_shortcuts(large, monkeypatch):
+    params = replace(PARAMS, row_share=0.9, max_depth=9, min_leaf_rows=2)
+    # Passes of 51 nodes part some siblings.
+    monkeypatch.setattr(histogram_boosting, "_MOST_TOTALS_BYTES_PER_TASK", 51 * 3 * 4096)
+    quick = BoostedModel.fit(large, 2, params).trees.binned
+    assert max(map(len, quick.trees)) > 256
+    for limit in ("_MOST_COLLECTED_BYTES", "_MOST_COMPARED_SPLITS", "_FEWEST_ROWS_PER_BLOCK"):
+        monkeypatch.setattr(histogram_boosting, limit, 0)
+    assert BoostedModel.fit(large, 2, params).trees.binned == quick
+
+
+def test_training_errors_are_measured_on_the_blocks_alone(model, large):
+    expected = model.rmse_by_round(replace(large, binned=None))
+    assert model.rmse_by_round(replace(large, rows=None)) == pytest.approx(expected, abs=1e-12)
