@@ -139,3 +139,12 @@ def test_deep_trees_are_the_same_with_and_without_shortcuts(large, monkeypatch):
 def test_training_errors_are_measured_on_the_blocks_alone(model, large):
     expected = model.rmse_by_round(replace(large, binned=None))
     assert model.rmse_by_round(replace(large, rows=None)) == pytest.approx(expected, abs=1e-12)
+
+
+def test_held_out_rows_are_measured_in_the_bins_of_the_fit(model, rows, large, monkeypatch):
+    # Values beyond both ends of the fitted range, and values right on a threshold.
+    others = rows.withColumns({"fine": F.col("fine") * 1.3 - 4, "gappy": F.col("gappy") + 0.5})
+    expected = pytest.approx(model.rmse_by_round(FeatureMatrix.of(others, FEATURES)), abs=1e-12)
+    monkeypatch.setattr(matrix_module, "_MOST_UNBINNED_ROWS", 0)
+    assert model.rmse_by_round(replace(large.held_out(others), rows=None)) == expected
+    assert model.rmse_by_round(as_if_large(others)) == expected
