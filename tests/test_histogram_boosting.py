@@ -148,3 +148,16 @@ def test_held_out_rows_are_measured_in_the_bins_of_the_fit(model, rows, large, m
     monkeypatch.setattr(matrix_module, "_MOST_UNBINNED_ROWS", 0)
     assert model.rmse_by_round(replace(large.held_out(others), rows=None)) == expected
     assert model.rmse_by_round(as_if_large(others)) == expected
+
+
+def test_binning_limits_generated_methods_and_restores_the_session(spark, rows, monkeypatch):
+    name, store, limits = "spark.sql.codegen.hugeMethodLimit", binning.checkpointed, set()
+
+    def recording(table):
+        limits.add(spark.conf.get(name))
+        return store(table)
+
+    monkeypatch.setattr(binning, "checkpointed", recording)
+    as_if_large(rows)
+    assert limits == {"8000"}
+    assert spark.conf.get(name, None) is None
