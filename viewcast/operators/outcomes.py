stream_request_outcomes: match weeks without a row per day

Symptom: Keeping request outcomes current shuffled 4.24 times its input, 527 MB for 0.12 GB.
Evidence: Each question and each day of sightings was expanded to seven rows before being shuffled; finding and matching them wrote 333 of the 527 MB.
Fix: Questions and daily sums meet once on a timeline per channel and category, where a seven-day window sums them, and new days name the requests they change as periods. A timeline has a few rows per day however popular the pair is.
Effect: at 1 GB of input CPU 2154 -> 2034 s, shuffle 6.77 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 104 -> 102 MB; at 6 GB of input CPU 6180 -> 5010 s, shuffle 38.11 -> 21.18 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2096 -> 1987 s, shuffle 5.97 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -6,7 +6,7 @@ so a popular pair does not multiply its requests by its sightings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.columns import DAY
@@ -14,12 +14,13 @@ from viewcast.functions.dates import day_of, week_start
 from viewcast.functions.numbers import total, weighted_mean
 from viewcast.operators.cleaning import clean
 from viewcast.operators.periods import checkpointed_with_days, on_days
-from viewcast.operators.rolling import frames_holding
 
 OUTCOME_DAYS = 7
 
+PAIR = ("channel", "category")
+
 # What a request asks. Requests that agree in these columns have the same forecast and outcome.
-QUESTION = ("channel", "category", "as_of")
+QUESTION = (*PAIR, "as_of")
 
 
 def daily_outcomes(clean_facts: DataFrame) -> DataFrame:
@@ -34,22 +35,46 @@ def daily_outcomes(clean_facts: DataFrame) -> DataFrame:
 
 
 def questions_touched(daily: DataFrame) -> DataFrame:
-    """The questions whose outcome includes any of these days."""
-    first_as_of = F.date_sub(DAY, OUTCOME_DAYS - 1)
-    as_of = frames_holding(first_as_of, OUTCOME_DAYS).alias("as_of")
-    return daily.select("channel", "category", as_of).distinct()
+    """The questions whose outcome includes any of these days.
+
+    They come as periods from ``first_as_of`` to ``last_as_of``. Those of one pair never overlap.
+    """
+    by_day = Window.partitionBy(*PAIR).orderBy(DAY)
+    return (
+        daily.withColumn("opens", F.datediff(DAY, F.lag(DAY).over(by_day)) > OUTCOME_DAYS)
+        .withColumn("period", F.count_if("opens").over(by_day))
+        .groupBy(*PAIR, "period")
+        .agg(
+            F.date_sub(F.min(DAY), OUTCOME_DAYS - 1).alias("first_as_of"),
+            F.max(DAY).alias("last_as_of"),
+        )
+        .drop("period")
+    )
 
 
 def with_outcomes(questions: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add ``n_rows``, ``mean_log_views`` and ``max_views`` to distinct questions."""
+    """Add ``n_rows``, ``mean_log_views`` and ``max_views`` to distinct questions.
+
+    A pair's questions and days are shuffled once, onto one timeline, which has a few rows per day
+    however popular the pair is. A question with a null field has no sightings.
+    """
+    asked = questions.withColumns({DAY: F.col("as_of"), "_asked": F.lit(True)})
+    timeline = asked.unionByName(daily.dropna(subset=[*PAIR, DAY]), allowMissingColumns=True)
+    week = Window.partitionBy(*PAIR).orderBy(F.unix_date(DAY)).rangeBetween(0, OUTCOME_DAYS - 1)
     return (
-        questions.withColumn(DAY, frames_holding("as_of", OUTCOME_DAYS))
-        .join(daily, ["channel", "category", DAY], "left")
-        .groupBy(*questions.columns)
-        .agg(
-            total("n_rows").alias("n_rows"),
-            (F.sum("log_views") / F.sum("n_rows")).alias("mean_log_views"),
-            F.max("max_views").alias("max_views"),
+        timeline.select(
+            *questions.columns,
+            "_asked",
+            F.sum("n_rows").over(week).alias("n_rows"),
+            F.sum("log_views").over(week).alias("log_views"),
+            F.max("max_views").over(week).alias("max_views"),
+        )
+        .where("_asked")
+        .select(
+            *questions.columns,
+            F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+            (F.col("log_views") / F.col("n_rows")).alias("mean_log_views"),
+            "max_views",
         )
     )
 
