@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+import random
 import statistics
 from collections import Counter
 from pathlib import Path
@@ -8,6 +10,7 @@ import pytest
 
 from tests.support import assert_same_rows, read_rows, table_of
 from viewcast.operators.exploration import SECTIONS, explore
+from viewcast.operators.ordered import OrderedRows
 from viewcast.operators.statistics import correlations, drift, profile_datasets
 from viewcast.plans.exploration import exploratory_report
 from viewcast.plans.training_data import dataset_profile
@@ -73,6 +76,48 @@ def test_drift_is_zero_for_equal_splits_and_null_without_values(spark):
     )
 
 
+def plain_drift(train: list, validation: list) -> tuple[float, float, float]:
+    sides = [sorted(value for value in side if value is not None) for side in (train, validation)]
+    edges = [sides[0][math.ceil(k * len(sides[0]) / 10) - 1] for k in range(1, 10)]
+    bins = [Counter(sum(edge < value for edge in edges) for value in side) for side in sides]
+    shares = [[(counts[k] + 0.5) / (counts.total() + 5) for k in range(10)] for counts in bins]
+    psi = sum((after - before) * math.log(after / before) for before, after in zip(*shares))
+    return *(sum(side) / len(side) for side in sides), psi
+
+
+def test_drift_is_exact_for_close_tied_and_missing_values(spark):
+    chance = random.Random(0)
+    draws = {
+        "spread": lambda: chance.lognormvariate(0, 5) * chance.choice([-1, 1]),
+        "dense": lambda: chance.uniform(-0.01, 0.01),
+        "close": lambda: 1e6 + chance.random(),
+        "tied": lambda: chance.choice([0.0, -0.0, 0.0, 1.0, 1.0000001, None]),
+        "endless": lambda: chance.choice([math.inf, chance.random(), chance.random()]),
+    }
+    columns = {name: [draw() for _ in range(1503)] for name, draw in draws.items()}
+    rows = zip(["train"] * 1003 + ["validation"] * 500, *columns.values())
+    schema = ", ".join(["split string", *(f"{name} double" for name in columns)])
+    assert_same_rows(
+        drift(small_table(spark, rows, schema).repartition(3), list(columns)),
+        [(name, *plain_drift(values[:1003], values[1003:])) for name, values in columns.items()],
+    )
+    assert drift(small_table(spark, [], schema), list(columns)).collect() == []
+
+
+def test_drift_sorts_single_values_only_near_a_decile(spark, monkeypatch):
+    values, of, sizes = [10 + n / 10_000 for n in range(30_000)], OrderedRows.of, []
+
+    def count_and_order(rows, *arguments):
+        sizes.append(rows.count())
+        return of(rows, *arguments)
+
+    monkeypatch.setattr(OrderedRows, "of", count_and_order)
+    rows = zip(["train", "validation"] * 15_000, values)
+    table = small_table(spark, rows, "split string, views double")
+    assert_same_rows(drift(table, ["views"]), [("views", *plain_drift(values[::2], values[1::2]))])
+    assert sum(sizes) < len(values) / 10
+
+
 def test_exploratory_report_agrees_with_plain_python(spark, odd_dir, workspace):
     report = exploratory_report(spark, odd_dir, workspace.root).collect()
     found = {row[:4]: row.value for row in report}
