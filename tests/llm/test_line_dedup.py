@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, WORD, by_id, documents_of, prose, rows_of
-from tests.support import AS_IF_LARGE, configured, read_rows
+from tests.support import AS_IF_LARGE, configured, read_rows, recorded_plans
+from viewcast.llm import line_dedup
 from viewcast.llm.line_dedup import remove_repeated_units
 from viewcast.llm.queries import MIN_REPEATED_WORDS, repeated_passages
 from viewcast.llm.tables import SCHEMAS
@@ -145,6 +146,51 @@ def test_passages_match_brute_force(spark, min_words, config):
         assert (rows[-n].removed, rows[-n].text) == (spans, without(texts[n], spans))
 
 
+def rows_given_to(monkeypatch, step: str) -> list[int]:
+    """Note how many rows each call of a step gets."""
+    function, sizes = getattr(line_dedup, step), []
+
+    def count_and_call(rows, *arguments):
+        sizes.append(rows.count())
+        return function(rows, *arguments)
+
+    monkeypatch.setattr(line_dedup, step, count_and_call)
+    return sizes
+
+
+def test_only_hot_lines_are_shuffled_for_a_join(spark, monkeypatch):
+    texts = [f"footer\nline {n // 2}\nfooter\n" for n in range(300)]
+    joined = rows_given_to(monkeypatch, "salted_join")
+    with recorded_plans(spark) as plans:
+        rows = by_id(remove_repeated_units(documents_of(spark, texts)))
+    assert [rows[n].removed for n in range(300)] == brute_force(texts, "line", 1)
+    assert joined == [300]
+    assert "rank#" not in "".join(plans)
+
+
+def test_further_copies_of_a_passage_add_no_windows(spark, monkeypatch):
+    passage = prose(60, "passage").split()
+    texts = [" ".join(passage[first : first + 30]) for first in range(0, 30, 3)] * 20
+    compared = rows_given_to(monkeypatch, "_later_occurrences")
+    rows = by_id(remove_repeated_units(documents_of(spark, texts), "sentence", 25, passages=True))
+    assert [rows[n].removed for n in range(200)] == with_passages(texts, 25)
+    assert 0 < compared[-1] <= 10 * 6
+
+
+@pytest.mark.parametrize("rank_column", [None, "age"])
+def test_hot_passages_beside_null_texts_and_shared_ids(spark, rank_column):
+    passage, phrase = prose(45, "hot"), prose(20, "phrase")
+    texts = [f"{prose(4, n)} {passage} {prose(9, n % 150)} {phrase} {n}" for n in range(300)]
+    texts += [None, "", f"{passage} {passage}"]
+    documents = rows_of(spark, [*enumerate(texts), (0, texts[0]), (1, None), (None, passage)])
+    with configured(spark, AS_IF_LARGE):
+        ranked = documents.withColumn("age", F.when(F.col("doc_id") < 200, 1))
+        rows = by_id(remove_repeated_units(ranked, "sentence", 25, rank_column, passages=True))
+    assert rows[None].text == passage
+    for n, spans in enumerate(with_passages(texts, 25)):
+        assert (rows[n].removed, rows[n].text) == (spans, without(texts[n], spans))
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "one"]])
 def test_passages_in_tables_without_a_window(spark, texts):
     rows = by_id(remove_repeated_units(documents_of(spark, texts), min_words=25, passages=True))

line_dedup: shuffle each digest once, and no known repeat

Symptom: Removing repeated passages shuffled 5.77 times its input, 2940 MB for 0.51 GB.
Evidence: Every sentence, segment and window digest was shuffled to be grouped and again to be joined back, and exact copies of segments were still expanded, giving 22.2 million windows.
Fix: Copies are marked in one shuffle of narrower rows, and what is known to repeat is not compared again, which leaves 9.3 million windows. Hot digests still take the salted join. Runs are joined in one sorted pass, so narrower rows do not raise a task's memory.
Effect: at 0.6 GB of input CPU 873 -> 758 s, shuffle 3.10 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 4.44 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 277 -> 134 MB; at 6 GB of input CPU 5783 -> 4594 s, shuffle 46.36 -> 29.90 GB, spill 0.00 -> 0.00 GB, read 55.59 -> 44.89 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 503 -> 415 MB; with hot keys, at 0.6 GB of input CPU 598 -> 512 s, shuffle 1.36 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.68 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 237 -> 134 MB.

@@ -11,13 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewcast.checkpoints import checkpointed
 from viewcast.functions.names import column_named
 from viewcast.llm.arrays import lists_of, owners, ranges, row_sums, run_bounds, scramble, structs_of
 from viewcast.llm.frames import (
     beside,
     one_row_per_id,
+    part_count,
     scratch_folder,
     stored,
+    stored_with,
     text_of,
     unused_name,
     with_fields,
@@ -31,7 +34,7 @@ Unit = Literal["paragraph", "line", "sentence"]
 
 _DIGEST = ["digest_a", "digest_b"]
 _UNITS = (
-    "array<struct<digest_a: bigint, digest_b: bigint, number: int, start: int, end: int,"
+    "array<struct<digest_a: bigint, digest_b: bigint, start: int, end: int,"
     " n_words: int, seen_above: boolean>>"
 )
 _WINDOW_FIELDS = "digest_a: bigint, digest_b: bigint, start: int, end: int, seen_above: boolean"
@@ -40,6 +43,10 @@ _SEGMENTS = f"array<struct<{_WINDOW_FIELDS}, anchor: bigint>>"
 _SPANS = "array<struct<start: int, end: int>>"
 _SENTENCE_END = "[.!?…。！？][\"')\\]”’»]*$"
 
+# A group of pieces is hot if it fills over a quarter of a shuffle partition, or of so many rows.
+_ROWS_PER_PART = 2_000_000
+_SAMPLED_PER_PART = 400
+
 
 def remove_repeated_units(
     documents: DataFrame,
@@ -77,7 +84,7 @@ def remove_repeated_units(
     spark, key = documents.sparkSession, column_named(id_column)
     documents = one_row_per_id(documents, id_column, text_column)
     texts = documents.where(key.isNotNull()).select(
-        key.alias("key"), _rank(key, rank_column).alias("rank"), text_of(text_column).alias("text")
+        key.alias("key"), *_rank(key, rank_column), text_of(text_column).alias("text")
     )
     with scratch_folder(spark) as scratch:
         repeats = _repeated_runs(texts, unit, min_words, scratch)
@@ -99,11 +106,17 @@ def remove_repeated_units(
     return with_fields(joined, result).drop(name)
 
 
-def _rank(key: Column, rank_column: str | None) -> Column:
+def _rank(key: Column, rank_column: str | None) -> list[Column]:
+    """The column ``rank``, unless the key alone puts the documents in order."""
     if rank_column is None:
-        return key
+        return []
     rank = column_named(rank_column)
-    return F.struct(rank.isNull().alias("last"), rank.alias("rank"), key.alias("key"))
+    order = F.struct(rank.isNull().alias("last"), rank.alias("rank"), key.alias("key"))
+    return [order.alias("rank")]
+
+
+def _rank_in(pieces: DataFrame) -> Column:
+    return F.col("rank" if "rank" in pieces.columns else "key")
 
 
 def _repeated_runs(texts: DataFrame, unit: Unit, min_words: int, folder: str) -> DataFrame:
@@ -111,73 +124,114 @@ def _repeated_runs(texts: DataFrame, unit: Unit, min_words: int, folder: str) ->
     spark = texts.sparkSession
     cut = apply_kernel(spark, partial(cut_units, unit=unit), F.col("text"), _UNITS)
     with scratch_folder(spark) as scratch:
-        units = stored(_one_row_each(texts, cut), scratch)
-        return stored(_long_runs(_later_occurrences(units), min_words), folder)
+        repeats = _later_occurrences(_one_row_each(texts, cut), scratch)
+        return stored(_long_runs(repeats, min_words), folder)
 
 
 def _repeated_passages(texts: DataFrame, size: int, folder: str) -> DataFrame:
     """Key, start and end of spans that cover just the windows of ``size`` words seen earlier.
 
-    Equal windows lie in segments of one anchor. Where all of these are alike, the later ones
-    repeat as a whole. Only where they differ, as at the edges of a repeat, is there a row for
+    Equal windows lie in segments of one anchor. A segment that equals an earlier one repeats as a
+    whole. Only where the others share an anchor, as at the edges of a repeat, is there a row for
     each window.
     """
     spark, span = texts.sparkSession, ["key", "start", "end"]
     segments = _shared_segments(texts, size, folder)
-    unsettled = beside(texts, F.col("key"), _merged(segments.where(~F.col("alike"))), "inner")
+    unsettled = beside(texts, F.col("key"), _merged(segments.where(~F.col("later"))), "inner")
     cut = apply_kernel(spark, partial(cut_windows, size=size), F.struct("text", "spans"), _WINDOWS)
     with scratch_folder(spark) as scratch:
-        windows = stored(_one_row_each(unsettled.select("row.*", "spans"), cut), scratch)
-        later = stored(_later_occurrences(windows).select(*span), folder)
-    return segments.where("alike").select(*span).union(later)
+        windows = _one_row_each(unsettled.select("row.*", "spans"), cut)
+        later = stored(_later_occurrences(windows, scratch).select(*span), folder)
+    return segments.where("later").select(*span).union(later)
 
 
 def _shared_segments(texts: DataFrame, size: int, folder: str) -> DataFrame:
-    """The segments that share their anchor. Of those that are all ``alike``, only the later."""
+    """The ``later`` copies of segments, and the first ones whose anchor may have another."""
     spark = texts.sparkSession
     cut = apply_kernel(spark, partial(cut_segments, size=size), F.col("text"), _SEGMENTS)
-    alike = (F.min("digest_a") == F.max("digest_a")) & (F.min("digest_b") == F.max("digest_b"))
     with scratch_folder(spark) as scratch:
-        segments = stored(_one_row_each(texts, cut), scratch)
-        anchors = (
-            segments.groupBy("anchor")
-            .agg(F.min("rank").alias("earliest"), alike.alias("alike"), F.count("*").alias("n"))
-            .where(F.col("n") > 1)
-            .drop("n")
-        )
-        shared = salted_join(segments, anchors, ["anchor"], "inner")
-        wanted = shared.where(~F.col("alike") | _is_later())
-        return stored(wanted.select("key", "start", "end", "alike"), folder)
+        segments = _compared(_one_row_each(texts, cut), "anchor", scratch)
+        wanted = segments.where(F.col("later") | ~F.col("alike"))
+        return stored(wanted.select("key", "start", "end", "later"), folder)
 
 
 def _one_row_each(texts: DataFrame, pieces: Column) -> DataFrame:
-    listed = texts.select("key", "rank", pieces.alias("pieces"))
-    return listed.select("key", "rank", F.inline("pieces"))
+    owner = [name for name in ("key", "rank") if name in texts.columns]
+    return texts.select(*owner, pieces.alias("pieces")).select(*owner, F.inline("pieces"))
+
+
+def _later_occurrences(pieces: DataFrame, folder: str) -> DataFrame:
+    return _compared(pieces, "digest_a", folder).where("later")
+
 
+def _compared(pieces: DataFrame, group: str, folder: str) -> DataFrame:
+    """Mark the ``later`` copies of pieces, and those whose ``group`` is known to be all ``alike``.
 
-def _is_later() -> Column:
-    return (F.col("rank") != F.col("earliest")) | F.col("seen_above")
+    Equal pieces must be of one group. A repeat within a document needs no shuffle, and the other
+    pieces need one. Only hot groups, which would overload a task, go through a join instead.
+    """
+    pieces, seen = stored_with(pieces, folder, n=F.count_if(~F.col("seen_above")))
+    firsts = pieces.where(~F.col("seen_above"))
+    hot = F.broadcast(_hot_groups(firsts, group, seen["n"]))
+    ordinary = _compared_by_sort(firsts.join(hot, group, "left_anti"), group)
+    crowded = _compared_by_join(stored(firsts.join(hot, group, "left_semi"), folder))
+    repeats = pieces.where("seen_above").withColumn("later", F.lit(True))
+    return ordinary.unionByName(crowded.unionByName(repeats).withColumn("alike", F.lit(False)))
+
+
+def _hot_groups(pieces: DataFrame, group: str, n_pieces: int) -> DataFrame:
+    """About four groups per partition at most. The sample steers the balance, not the result."""
+    parts = part_count(pieces.sparkSession, n_pieces, _ROWS_PER_PART)
+    share = min(1.0, _SAMPLED_PER_PART * parts / max(n_pieces, 1))
+    counts = pieces.select(group).sample(fraction=share, seed=0).groupBy(group).count()
+    return checkpointed(counts.where(F.col("count") > _SAMPLED_PER_PART / 4).select(group))
+
+
+def _compared_by_sort(pieces: DataFrame, group: str) -> DataFrame:
+    """Each group is brought to one task."""
+    earliest = F.min(_rank_in(pieces)).over(Window.partitionBy(group, *_DIGEST))
+    return (
+        pieces.repartition(group)
+        .withColumn("later", _is_later(pieces, earliest))
+        .withColumn("alike", F.count_if(~F.col("later")).over(Window.partitionBy(group)) == 1)
+    )
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """However often a unit occurs, each task sends one row for it, and the join is salted."""
+def _compared_by_join(pieces: DataFrame) -> DataFrame:
+    """However often a piece occurs, each task sends one row for it, and the join is salted."""
     earliest = (
-        units.groupBy(*_DIGEST)
-        .agg(F.min("rank").alias("earliest"), F.count("*").alias("n"))
+        pieces.groupBy(*_DIGEST)
+        .agg(F.min(_rank_in(pieces)).alias("earliest"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
         .drop("n")
     )
-    return salted_join(units, earliest, _DIGEST, "inner").where(_is_later())
+    later = _is_later(pieces, F.coalesce("earliest", _rank_in(pieces)))
+    joined = salted_join(pieces, earliest, _DIGEST, "left")
+    return joined.withColumn("later", later).drop("earliest")
+
+
+def _is_later(pieces: DataFrame, earliest: Column) -> Column:
+    return _rank_in(pieces) != earliest
 
 
 def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
-    """Join neighbouring repeats. No group here is larger than its document."""
-    run = F.col("number") - F.row_number().over(Window.partitionBy("key").orderBy("number"))
+    """Join neighbouring repeats, in one sorted pass. No group here is larger than its document."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    edges = {
+        "opens": ~F.lag("end").over(in_order).eqNullSafe(F.col("start")),
+        "closes": ~F.lead("start").over(in_order).eqNullSafe(F.col("end")),
+        "words_so_far": F.sum("n_words").over(in_order),
+    }
+
+    def at_opening(value: Column) -> Column:
+        return F.last(F.when(F.col("opens"), value), ignorenulls=True).over(in_order)
+
+    start = at_opening(F.col("start"))
+    n_words = F.col("words_so_far") - at_opening(F.col("words_so_far") - F.col("n_words"))
     return (
-        repeats.withColumn("run", run)
-        .groupBy("key", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n"))
-        .where(F.col("n") >= min_words)
+        repeats.withColumns(edges)
+        .withColumns({"start": start, "n_words": n_words})
+        .where(F.col("closes") & (F.col("n_words") >= min_words))
         .select("key", "start", "end")
     )
 
@@ -213,7 +267,6 @@ def cut_units(texts: pa.Array, unit: Unit) -> pa.ListArray:
     units = structs_of(
         digest_a=digest_a,
         digest_b=digest_b,
-        number=ranges(0, np.diff(per_text)).astype(np.int32),
         start=(starts - text_bounds[rows]).astype(np.int32),
         end=(ends - text_bounds[rows]).astype(np.int32),
         n_words=n_words.astype(np.int32),
